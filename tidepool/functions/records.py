@@ -20,8 +20,8 @@ from tidepool.schema import INT_FIELDS, MARKERS, SERVED_COLUMNS, contract_name
 
 # JSON white space before the opening brace of an object.
 _OBJECT_START = r"^[ \t\r\n]*\{"
-# JSON white space after the closing brace, to the end of the text.
-_OBJECT_END = r"\}[ \t\r\n]*\z"
+# The four JSON white space characters.
+JSON_SPACE = " \t\r\n"
 _DIGITS = r"^-?[0-9]+\z"
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -38,7 +38,8 @@ def json_object(text: Column) -> Column:
     ``try_parse_json`` refuses malformed text and repeated names; the brace
     tests rule out arrays, scalars, ``null`` and text trailing the object.
     """
-    return F.when(text.rlike(_OBJECT_START) & text.rlike(_OBJECT_END), F.try_parse_json(text))
+    ends_in_brace = F.endswith(F.rtrim(text, F.lit(JSON_SPACE)), F.lit("}"))
+    return F.when(text.rlike(_OBJECT_START) & ends_in_brace, F.try_parse_json(text))
 
 
 def field(obj: Column, name: str) -> Column:
@@ -59,14 +60,14 @@ def string_field(obj: Column, name: str) -> Column:
     return F.try_variant_get(obj, f"$['{name}']", "string")
 
 
-def int32_field(obj: Column, name: str) -> Column:
-    """An integer field under the cleaning rule: a JSON integer, or a string of
-    an optional minus and digits, kept when it fits in 32 bits, else NULL.
+def int32_value(value: Column) -> Column:
+    """An integer field's VARIANT value under the cleaning rule: a JSON
+    integer, or a string of an optional minus and digits, kept when it fits in
+    32 bits, else NULL.
 
     Numbers written with a fraction or exponent (``7.0``, ``1e2``) are not
     integers here; VARIANT keeps them as DECIMAL or DOUBLE, never BIGINT.
     """
-    value = field(obj, name)
     kind = json_type(value)
     as_text = F.try_variant_get(value, "$", "string")
     return (
@@ -75,31 +76,44 @@ def int32_field(obj: Column, name: str) -> Column:
     )
 
 
+def int32_field(obj: Column, name: str) -> Column:
+    """:func:`int32_value` of a top-level field."""
+    return int32_value(field(obj, name))
+
+
 def null_markers(column: Column) -> Column:
     """NULL when the whole value is one of the placeholder strings (exact,
     case-sensitive, untrimmed); the value otherwise."""
     return F.when(~column.isin(*MARKERS), column)
 
 
-def parsed_columns(obj: Column) -> list[Column]:
+def int_values(obj: Column) -> dict[str, Column]:
+    """The VARIANT values of the integer fields, to be computed once in a
+    projection of their own and passed to the column builders below."""
+    return {name: field(obj, name) for name in INT_FIELDS}
+
+
+def parsed_columns(obj: Column, ints: dict[str, Column] | None = None) -> list[Column]:
     """The eleven served columns read from a parsed object, before placeholders
     are nulled, in served order."""
+    ints = ints or int_values(obj)
     out = []
     for col in SERVED_COLUMNS:
         name = contract_name(col)
-        expr = int32_field(obj, name) if name in INT_FIELDS else string_field(obj, name)
+        expr = int32_value(ints[name]) if name in INT_FIELDS else string_field(obj, name)
         out.append(expr.alias(col))
     return out
 
 
-def cleaned_columns(obj: Column) -> list[Column]:
+def cleaned_columns(obj: Column, ints: dict[str, Column] | None = None) -> list[Column]:
     """The eleven served columns after cleaning, in served order: fields read
     permissively, placeholders nulled, ``index`` as ``id_index``."""
+    ints = ints or int_values(obj)
     out = []
     for col in SERVED_COLUMNS:
         name = contract_name(col)
         if name in INT_FIELDS:
-            out.append(int32_field(obj, name).alias(col))
+            out.append(int32_value(ints[name]).alias(col))
         else:
             out.append(null_markers(string_field(obj, name)).alias(col))
     return out

@@ -12,13 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.records import cleaned_columns, json_object, parsed_columns, utf8_text
+from tidepool.functions.records import cleaned_columns, int_values, json_object, parsed_columns, utf8_text
 
 
 def _records(df: DataFrame, text: Column | str, keep: tuple[str, ...], columns) -> DataFrame:
     text = F.col(text) if isinstance(text, str) else text
     parsed = df.select(*keep, json_object(text).alias("_record"))
-    return parsed.select(*keep, *columns(F.col("_record")))
+    record = F.col("_record")
+    ints = {name: f"_v_{name}" for name in int_values(record)}
+    staged = parsed.select(*keep, "_record", *[v.alias(ints[n]) for n, v in int_values(record).items()])
+    return staged.select(*keep, *columns(record, {n: F.col(c) for n, c in ints.items()}))
 
 
 def clean_text(df: DataFrame, text: Column | str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.records import cleaned_columns, field, json_object, json_type, parsed_columns
+from tidepool.functions.records import cleaned_columns, int32_value, int_values, json_object, json_type, parsed_columns
 from tidepool.operators.pins import changed_columns
 from tidepool.schema import CONTRACT_FIELDS, KEY, VALUE_COLUMNS
 
@@ -38,16 +38,18 @@ def judged_objects(lake: DataFrame, keep=("object_key", "run_id", "landed_at"))
     (index present but not a 32-bit integer)."""
     keep = list(keep)
     obj = json_object(F.col("body"))
-    staged = lake.select(*keep, obj.alias("_record"))
     rec = F.col("_record")
-    index = field(rec, "index")
-    cleaned = cleaned_columns(rec)
+    staged = lake.select(*keep, obj.alias("_record")).select(
+        *keep, "_record", *[v.alias(f"_v_{n}") for n, v in int_values(rec).items()]
+    )
+    ints = {n: F.col(f"_v_{n}") for n in int_values(rec)}
+    index = ints["index"]
     reason = (
         F.when(rec.isNull(), F.lit("malformed"))
         .when(index.isNull() | (json_type(index) == "VOID"), F.lit("no_key"))
-        .when(F.col(KEY).isNull(), F.lit("bad_key"))
+        .when(int32_value(index).isNull(), F.lit("bad_key"))
     )
-    return staged.select(*keep, "_record", *cleaned).withColumn("reason", reason).drop("_record")
+    return staged.select(*keep, *cleaned_columns(rec, ints), reason.alias("reason"))
 
 
 def conform_rejects(lake: DataFrame) -> DataFrame:

@@ -134,22 +134,50 @@ def marker_placement(parsed: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows)).where(F.col("rows") > 0)
 
 
+# Characters counted as white space when a value is trimmed: the Unicode
+# white space characters plus the ASCII separators, as Python's str.strip().
+WHITE_SPACE = (
+    " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def near_miss_markers(parsed: DataFrame, min_prefix: int = 10) -> DataFrame:
     """Values that are not exactly a placeholder but, trimmed and lower-cased,
-    equal one or are a prefix of one at least ``min_prefix`` characters long."""
-    long = parsed.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in SERVED_STRING_COLUMNS])
-        ).alias("cv")
-    ).select("cv.column_name", "cv.value")
-    folded = F.lower(F.regexp_replace(F.col("value"), r"(?U)^\s+|\s+$", ""))
-    looks_like = None
-    for m in MARKERS:
-        lm = F.lit(m.lower())
-        c = (folded == lm) | (F.startswith(lm, folded) & (F.char_length(folded) >= min_prefix))
-        looks_like = c if looks_like is None else looks_like | c
+    equal one or are a prefix of one at least ``min_prefix`` characters long.
+
+    The test runs on the wide row and only matching (column, value) pairs are
+    exploded; values longer than the longest placeholder after trimming are
+    ruled out by length before any case folding."""
+    longest = max(len(m) for m in MARKERS)
+    lowered = [m.lower() for m in MARKERS]
+
+    def looks_like(c):
+        trimmed = F.trim(F.col(c), F.lit(WHITE_SPACE))
+        folded = F.lower(trimmed)
+        cond = None
+        for lm in lowered:
+            x = (folded == F.lit(lm)) | (
+                F.startswith(F.lit(lm), folded) & (F.char_length(folded) >= min_prefix)
+            )
+            cond = x if cond is None else cond | x
+        return (
+            F.col(c).isNotNull()
+            & ~F.col(c).isin(*MARKERS)
+            & (F.char_length(trimmed) <= longest)
+            & cond
+        )
+
+    hits = F.array(
+        *[
+            F.when(looks_like(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+            for c in SERVED_STRING_COLUMNS
+        ]
+    )
     return (
-        long.where(F.col("value").isNotNull() & ~F.col("value").isin(*MARKERS) & looks_like)
+        parsed.select(F.explode(F.array_compact(hits)).alias("cv"))
+        .select("cv.column_name", "cv.value")
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("rows"))
     )

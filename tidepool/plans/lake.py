@@ -22,7 +22,7 @@ from tidepool.sources import fs
 from tidepool.sources.keyed import VersionedTable
 from tidepool.sources.lake import read_lake, write_run, write_runs
 from tidepool.session import fresh_dir
-from tidepool.sources.tables import read_table, table_path
+from tidepool.sources.tables import read_table, spread, table_path
 from tidepool.sources.topic import Topic
 from tidepool.schema import KEY
 
@@ -162,7 +162,7 @@ def compact(spark: SparkSession, objects: DataFrame, lake_root: str, max_records
 # ---------------------------------------------------------------- reports over the tables
 
 def _lake(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "lake_objects")
+    return spread(read_table(spark, root, "lake_objects"))
 
 
 def _served(spark: SparkSession, root: str) -> DataFrame:
@@ -234,7 +234,7 @@ def topic_lake_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Pin keys seen on only one side of topic and lake, with their row count
     on that side. Each side is reduced to one row per key before the join."""
     topic_keys = (
-        clean_messages(read_table(spark, root, "pin_messages"), keep=())
+        clean_messages(spread(read_table(spark, root, "pin_messages")), keep=())
         .where(F.col(KEY).isNotNull())
         .groupBy(KEY)
         .agg(F.count(F.lit(1)).alias("t"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import pins, topic
 from tidepool.operators.clean import clean_messages, parse_messages
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, spread
 from tidepool.operators.topic import ARRIVAL_ORDER
 
 
@@ -23,12 +23,12 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaned(spark: SparkSession, root: str, keep=ARRIVAL_ORDER) -> DataFrame:
     """Cleaned topic records with their message position."""
-    return clean_messages(messages(spark, root), keep=keep)
+    return clean_messages(spread(messages(spark, root)), keep=keep)
 
 
 def parsed(spark: SparkSession, root: str, keep=ARRIVAL_ORDER) -> DataFrame:
     """Topic records read with the cleaning rules, placeholders kept."""
-    return parse_messages(messages(spark, root), keep=keep)
+    return parse_messages(spread(messages(spark, root)), keep=keep)
 
 
 def clean_records(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +41,7 @@ def partition_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_throughput(spark: SparkSession, root: str) -> DataFrame:
-    return topic.hourly_throughput(messages(spark, root))
+    return topic.hourly_throughput(spread(messages(spark, root)))
 
 
 def late_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +71,7 @@ def served_as_of(spark: SparkSession, root: str, cutoff: dt.datetime | None = No
     """The keyed table as it would have stood at ``cutoff``, from the topic."""
     cutoff = cutoff or dt.datetime(2026, 11, 15, tzinfo=dt.timezone.utc)
     msgs = messages(spark, root).where(F.col("timestamp") <= F.lit(cutoff))
-    return pins.latest_per_key(clean_messages(msgs, keep=ARRIVAL_ORDER))
+    return pins.latest_per_key(clean_messages(spread(msgs), keep=ARRIVAL_ORDER))
 
 
 def new_pins_per_day(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.functions.contract import rejection_reasons
+from tidepool.functions.contract import with_reasons
 from tidepool.functions.records import utf8_text
 from tidepool.functions.timeparts import utc_date
 from tidepool.operators.clean import clean_messages
@@ -137,9 +137,8 @@ def validate_quarantine(messages: DataFrame, path: str, checkpoint: str, trigger
     """Check every message against the strict record contract and write the
     failing ones, with their reasons, to a quarantine table (exactly-once
     file sink). A NULL value is malformed."""
-    text = utf8_text(F.col("value"))
-    reasons = F.when(text.isNull(), F.array(F.lit("malformed"))).otherwise(rejection_reasons(text))
-    failing = messages.select("partition", "offset", reasons.alias("reasons")).where(F.size("reasons") > 0)
+    judged = with_reasons(messages.select("partition", "offset", "value"), utf8_text(F.col("value")))
+    failing = judged.select("partition", "offset", "reasons").where(F.size("reasons") > 0)
     return _start(failing.writeStream.format("parquet"), checkpoint, trigger, path)
 
 
