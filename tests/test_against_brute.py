@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import brute
-from conftest import DATASETS, data_root, spark_rows, table_rows
+from helpers import DATASETS, data_root, spark_rows, table_rows
 from tidepool.plans import intake, lake, monitoring, served, topic
 
 _CACHE: dict = {}
