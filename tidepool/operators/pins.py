@@ -265,28 +265,18 @@ def version_history(records: DataFrame) -> DataFrame:
     order = list(ARRIVAL_ORDER)
     rows = keyed(records).select(KEY, *order, _values().alias("vals"))
     rows = with_neighbors(
-        rows, [KEY], order, hour_block("timestamp"), "vals", prev_name="prev", position_name="pos"
+        rows, [KEY], order, hour_block("timestamp"), "vals", prev_name="prev", position_name="pos", count_name="total"
     )
     starts = rows.where(F.col("prev").isNull() | ~F.col("prev.v").eqNullSafe(F.col("vals"))).drop("prev")
     starts = starts.withColumn("start", F.struct(F.col("timestamp").alias("ts"), F.col("pos").alias("pos")))
     starts = with_neighbors(
         starts, [KEY], order, hour_block("timestamp"), "start", next_name="next", position_name="version"
     )
-    totals = keyed(records).groupBy(KEY).agg(F.count(F.lit(1)).alias("total"))
-    out = starts.join(totals, KEY)
-    return out.select(
+    return starts.select(
         KEY,
         F.col("version").cast("int").alias("version"),
         F.col("timestamp").alias("valid_from"),
         F.col("next.v.ts").alias("valid_to"),
-        F.coalesce(F.col("next.v.pos"), F.col("total") + 1).alias("_end"),
-        F.col("pos"),
-        "vals",
-    ).select(
-        KEY,
-        "version",
-        "valid_from",
-        "valid_to",
-        (F.col("_end") - F.col("pos")).cast("long").alias("messages"),
+        (F.coalesce(F.col("next.v.pos"), F.col("total") + 1) - F.col("pos")).cast("long").alias("messages"),
         *[F.col(f"vals.{c}").alias(c) for c in VALUE_COLUMNS],
     )

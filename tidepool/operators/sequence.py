@@ -48,9 +48,11 @@ def with_neighbors(
     prev_name: str | None = None,
     next_name: str | None = None,
     position_name: str | None = None,
+    count_name: str | None = None,
 ) -> DataFrame:
-    """Add the previous and/or next row's ``value`` within each key, and the
-    1-based position of the row in its key, following ``order``.
+    """Add the previous and/or next row's ``value`` within each key, the
+    1-based position of the row in its key, following ``order``, and the
+    number of rows of its key.
 
     The previous and next values are wrapped in a one-field struct ``v`` so a
     missing neighbour (NULL struct) is told apart from a NULL value.
@@ -80,6 +82,7 @@ def with_neighbors(
         F.coalesce(
             F.sum("_rows").over(w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_before"),
+        F.sum("_rows").over(Window.partitionBy(*keys)).alias("_key_rows"),
     )
     out = d.join(blocks, [*keys, _BLOCK])
     adds = {}
@@ -89,8 +92,12 @@ def with_neighbors(
         adds[next_name] = F.coalesce("_next_in", "_next_block")
     if position_name:
         adds[position_name] = (F.col("_before") + F.col("_pos_in")).cast("long")
+    if count_name:
+        adds[count_name] = F.col("_key_rows").cast("long")
     out = out.withColumns(adds) if adds else out
-    return out.drop("_box", "_prev_in", "_next_in", "_pos_in", "_prev_block", "_next_block", "_before", _BLOCK)
+    return out.drop(
+        "_box", "_prev_in", "_next_in", "_pos_in", "_prev_block", "_next_block", "_before", "_key_rows", _BLOCK
+    )
 
 
 def with_prior_max(

@@ -13,6 +13,7 @@ train.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,8 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.schema import KEY
+from tidepool.session import fresh_dir
 from tidepool.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 TEXT_COLUMNS = ("title", "tag_list")
 
 
@@ -91,7 +95,21 @@ def fill_missing(served: DataFrame) -> tuple[DataFrame, float | None]:
     return cm.predict(served.where(F.col("category").isNull())), cm.held_out_accuracy
 
 
+def run_fill(spark: SparkSession, served: DataFrame, out_path: str) -> float | None:
+    """Train, write the predictions for rows without a category to
+    ``out_path/predictions`` and the held-out accuracy to ``out_path/report``
+    (JSON). Returns the accuracy."""
+    predictions, accuracy = fill_missing(served)
+    predictions.write.mode("errorifexists").parquet(f"{out_path}/predictions")
+    spark.createDataFrame([(accuracy,)], "held_out_accuracy double").coalesce(1).write.json(f"{out_path}/report")
+    log.info("category model held-out accuracy: %s", accuracy)
+    return accuracy
+
+
 def category_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Fill in missing categories of served_pins; predictions and the
+    accuracy report go to a fresh folder under the checkpoint root."""
     served = read_table(spark, root, "served_pins").withColumn(KEY, F.col(KEY).cast("int"))
-    predictions, _ = fill_missing(served)
-    return predictions
+    out = fresh_dir(spark, "category-fill")
+    run_fill(spark, served, out)
+    return spark.read.parquet(f"{out}/predictions")

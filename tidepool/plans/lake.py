@@ -210,8 +210,18 @@ def schema_drift(spark: SparkSession, root: str) -> DataFrame:
     return lake_ops.schema_drift(_lake(spark, root))
 
 
+def quarantine_malformed(lake: DataFrame, rejects_path: str) -> None:
+    """Write every object whose body is not one JSON object, with its body
+    and the reason, to a rejects folder (one folder per run)."""
+    reasons = lake.select("object_key", "run_id", "landed_at", "body", lake_ops.body_problem(F.col("body")).alias("reason"))
+    reasons.where(F.col("reason").isNotNull()).write.mode("errorifexists").partitionBy("run_id").parquet(rejects_path)
+
+
 def malformed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return lake_ops.malformed_objects(_lake(spark, root))
+    """Quarantine malformed objects into a fresh rejects folder and list them."""
+    rejects = fresh_dir(spark, "lake-malformed")
+    quarantine_malformed(_lake(spark, root), rejects)
+    return spark.read.parquet(rejects).select("object_key", "run_id", "reason")
 
 
 def run_inventory(spark: SparkSession, root: str) -> DataFrame:

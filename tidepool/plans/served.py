@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tidepool.functions.contract import encode_record
 from tidepool.plans.lake import served_after_load
 from tidepool.schema import CONTRACT_FIELDS, KEY
+from tidepool.session import fresh_dir
+from tidepool.sources.topic import Topic
 
 # The analysts' standing question: how the served pins spread over
 # categories, with distinct unique ids and downloads.
@@ -65,4 +67,10 @@ def served_media_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def served_republish(spark: SparkSession, root: str) -> DataFrame:
-    return republish(served_after_load(spark, root))
+    """Publish the served table after the load as keyless messages to a new
+    file-backed topic (under the session's checkpoint root) and return each
+    key with its message value."""
+    rows = republish(served_after_load(spark, root))
+    topic = Topic("pin_republish", path=fresh_dir(spark, "republish-topic"))
+    topic.write(rows.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value")))
+    return rows

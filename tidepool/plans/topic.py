@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import pins, topic
 from tidepool.operators.clean import clean_messages, parse_messages
-from tidepool.sources.tables import read_table, spread
+from tidepool.sources.tables import read_table, spread, table_path
+from tidepool.sources.topic import Topic
 from tidepool.operators.topic import ARRIVAL_ORDER
 
 
@@ -56,11 +57,11 @@ def range_replay(spark: SparkSession, root: str, ranges=None) -> DataFrame:
     """Replay given per-partition offset ranges. Without ``ranges``, each
     partition is replayed from its first offset + 1000 to its first + 2000
     (one small aggregate, one row per topic partition, gives the starts)."""
-    msgs = messages(spark, root)
+    source = Topic("pin_events", path=table_path(root, "pin_messages"))
     if ranges is None:
-        firsts = msgs.groupBy("partition").agg(F.min("offset").alias("m")).collect()
+        firsts = messages(spark, root).groupBy("partition").agg(F.min("offset").alias("m")).collect()
         ranges = {r["partition"]: (r["m"] + 1000, r["m"] + 2000) for r in firsts}
-    return topic.replay_range(msgs, ranges)
+    return topic.replay_range(source.read(spark, ranges), ranges)
 
 
 def size_quantiles(spark: SparkSession, root: str) -> DataFrame:
