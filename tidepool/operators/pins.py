@@ -231,8 +231,12 @@ def approx_hot_keys(records: DataFrame, share: float = 0.01, error: float = 0.00
     )
 
 
-def approx_distinct_per_category(records: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct non-NULL keys per category (HyperLogLog++)."""
+def approx_distinct_per_category(records: DataFrame, rsd: float = 0.0075) -> DataFrame:
+    """Approximate distinct non-NULL keys per category (HyperLogLog++).
+
+    ``rsd`` 0.0075 gives 2^15 registers per group: a standard error near
+    0.6%, so a 2% bound holds at about 3.5 standard errors, with a fixed
+    32 KB register array per group and task whatever the data size."""
     return records.groupBy("category").agg(
         F.approx_count_distinct(KEY, rsd).cast("double").alias("pins_est")
     )
