@@ -2,10 +2,11 @@
 
 A Spark ML pipeline: the title and tag list are tokenised (words of both, plus
 each whole tag as one token), hashed into term counts, weighted by inverse
-document frequency and fed to a multinomial logistic regression. The free-text
-description is left out: it is mostly prose unrelated to the category and
-lowered held-out accuracy. Training and scoring are distributed Spark jobs;
-only the fitted model (a weight matrix of fixed size) lives on the driver.
+document frequency and fed to a multinomial naive Bayes model, which trains
+in one aggregation pass. The free-text description is left out: it is mostly
+prose unrelated to the category and lowered held-out accuracy. Training and
+scoring are distributed Spark jobs; only the fitted model (a weight matrix
+of fixed size) lives on the driver.
 
 Rows with ``id_index % 5 = 0`` are held out for evaluation and never used to
 train.
@@ -17,7 +18,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ class CategoryModel:
         return self.model.transform(_text(rows)).select(KEY, F.col("predicted").alias("predicted_category"))
 
 
-def train(served: DataFrame, features: int = 1 << 14, reg: float = 0.01, iterations: int = 30) -> CategoryModel:
+def train(served: DataFrame, features: int = 1 << 14, smoothing: float = 0.5) -> CategoryModel:
     """Fit on labelled rows outside the held-out fifth; report accuracy on the
     held-out labelled rows (exact, case-sensitive category match).
 
@@ -73,7 +74,7 @@ def train(served: DataFrame, features: int = 1 << 14, reg: float = 0.01, iterati
         stages=[
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
             IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=iterations),
+            NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
         ]
     )
