@@ -82,37 +82,40 @@ def upsert(served: DataFrame, cands: DataFrame) -> DataFrame:
     candidate replaces the served row whole (NULLs included); keys without a
     candidate keep their row.
 
-    Served rows and candidates go through one aggregation keyed on
-    ``id_index``, ordered by (source, landed_at, object_key) with the lake
-    above the table: a single shuffle, and partial aggregation absorbs hot
-    keys.
+    Only the candidates are shuffled (to pick one winner per key, with
+    partial aggregation absorbing hot keys). The served table is filtered by
+    an anti join on the winners' keys: when AQE measures those keys small
+    enough it broadcasts them and the served table streams through without a
+    shuffle; otherwise both sides are hash-partitioned on the key.
     """
-    current = served.select(
-        F.col(KEY).cast("int").alias(KEY),
-        _values().alias("v"),
-        F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("string").alias("k")).alias("o"),
-    )
-    incoming = cands.select(
-        KEY,
-        _values().alias("v"),
-        F.struct(F.lit(1).alias("src"), F.col("landed_at").alias("at"), F.col("object_key").alias("k")).alias("o"),
-    )
-    best = current.unionByName(incoming).groupBy(KEY).agg(F.max_by("v", "o").alias("v"))
-    return best.select(KEY, *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS])
+    win = winners(cands)
+    current = served.select(F.col(KEY).cast("int").alias(KEY), *VALUE_COLUMNS)
+    kept = current.join(win.select(KEY), KEY, "left_anti")
+    return kept.unionByName(win)
 
 
 def change_log(served: DataFrame, cands: DataFrame) -> DataFrame:
     """For each key with a winning candidate: 'insert', 'update' (with the
-    changed columns in served order) or 'unchanged'."""
+    changed columns in served order) or 'unchanged'.
+
+    The winners are the preserved side and the small one: an inner join
+    finds the served rows they touch (the winners can be broadcast), and the
+    winners without a match are found against those matches only, so the
+    served table is never the build side nor shuffled when the winners are
+    small."""
     win = winners(cands).select(KEY, _values().alias("n"))
-    cur = served.select(F.col(KEY).cast("int").alias(KEY), _values().alias("s"), F.lit(True).alias("_served"))
-    j = win.join(cur, KEY, "left")
+    cur = served.select(F.col(KEY).cast("int").alias(KEY), _values().alias("s"))
+    matched = win.join(cur, KEY)
     diff = changed_columns("s", "n")
-    return j.select(
+    updates = matched.select(
         KEY,
-        F.when(F.col("_served").isNull(), "insert").when(F.size(diff) > 0, "update").otherwise("unchanged").alias("action"),
-        F.when(F.col("_served").isNull(), F.array().cast("array<string>")).otherwise(diff).alias("changed_columns"),
+        F.when(F.size(diff) > 0, "update").otherwise("unchanged").alias("action"),
+        diff.alias("changed_columns"),
+    )
+    inserts = win.join(matched.select(KEY), KEY, "left_anti").select(
+        KEY, F.lit("insert").alias("action"), F.array().cast("array<string>").alias("changed_columns")
     )
+    return updates.unionByName(inserts)
 
 
 _KIND_COLUMNS = ("strings", "integers", "other_numbers", "booleans", "nulls", "objects_nested", "arrays")
