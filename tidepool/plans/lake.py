@@ -102,7 +102,7 @@ def run_daily_load(
     judged = lake_ops.judged_objects(lake).persist()
     try:
         judged.where(F.col("reason").isNotNull()).select("object_key", "run_id", "reason").write.mode(
-            "overwrite"
+            "errorifexists"
         ).parquet(quarantine_path)
         cands = judged.where(F.col("reason").isNull()).drop("reason")
         return table.commit(lake_ops.upsert(table.read(), cands))
@@ -117,7 +117,7 @@ def run_full_rebuild(spark: SparkSession, lake_root: str, table_path: str, quara
     judged = lake_ops.judged_objects(lake).persist()
     try:
         judged.where(F.col("reason").isNotNull()).select("object_key", "run_id", "reason").write.mode(
-            "overwrite"
+            "errorifexists"
         ).parquet(quarantine_path)
         cands = judged.where(F.col("reason").isNull()).drop("reason")
         return VersionedTable(spark, table_path).commit(lake_ops.winners(cands))

@@ -25,7 +25,7 @@ from tidepool.functions.timeparts import utc_date
 from tidepool.operators.clean import clean_messages
 from tidepool.plans.lake import landable
 from tidepool.schema import KEY, SERVED_COLUMNS, VALUE_COLUMNS
-from tidepool.streaming.sinks import KeyedLog, SnapshotTable
+from tidepool.streaming.sinks import KeyedLog, SnapshotTable, write_attempt
 
 
 def _start(writer, checkpoint: str, trigger: dict | None, path: str | None = None) -> StreamingQuery:
@@ -53,13 +53,14 @@ def keyed_upsert(
     """Upsert cleaned messages into the keyed table: per key, the message with
     the greatest (timestamp, partition, offset) wins over the whole stream,
     whatever the batch boundaries; a late message never replaces a newer one.
-    Keyless rows go to ``quarantine``, one folder per epoch."""
+    Keyless rows go to ``quarantine``, one folder per epoch (read them with
+    :func:`tidepool.streaming.sinks.committed_epochs`)."""
     cleaned = clean_messages(messages, keep=("timestamp", "partition", "offset"))
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.where(F.col(KEY).isNull()).write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/epoch={epoch_id:012d}")
+        write_attempt(batch.where(F.col(KEY).isNull()), quarantine, epoch_id)
         order = F.struct("timestamp", "partition", "offset")
         best = (
             batch.where(F.col(KEY).isNotNull())

@@ -1,19 +1,22 @@
-"""Sinks for micro-batch jobs, all safe to replay.
+"""Sinks for micro-batch jobs, all safe to replay and none deleting files.
 
 Structured Streaming delivers a micro-batch at least once to ``foreachBatch``:
 after a failure the same ``epoch_id`` comes again with the same rows. Every
-sink here writes an epoch into its own folder, replacing that folder, so a
-replay rewrites the same files instead of adding rows.
+write here goes to a new folder ``epoch=<id>/attempt=<uuid>``; readers use
+only attempts whose write completed (``_SUCCESS``) and, within an epoch,
+only one of them. A replay therefore adds no rows, a half-written attempt is
+never read, and nothing written before is removed.
 
 * :class:`SnapshotTable` keeps only the newest batch (replace semantics).
-* :class:`KeyedLog` is a keyed table as a base version plus per-epoch change
-  files; readers take the greatest version of each key. A micro-batch writes
-  only its own rows, so the cost of a batch does not grow with the table, and
+* :class:`KeyedLog` is a keyed table as a base plus per-epoch change files;
+  readers take the greatest version of each key. A micro-batch writes only
+  its own rows, so its cost does not grow with the table, and
   :meth:`KeyedLog.compact` folds changes into a new base from time to time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +25,28 @@ from pyspark.sql import functions as F
 from tidepool.sources import fs
 
 
-def _epoch_dir(root: str, epoch_id: int) -> str:
-    return f"{root.rstrip('/')}/epoch={epoch_id:012d}"
+def write_attempt(rows: DataFrame, root: str, epoch_id: int) -> str:
+    """Write one attempt of an epoch into its own new folder."""
+    path = f"{root.rstrip('/')}/epoch={epoch_id:012d}/attempt={uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def committed_epochs(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(epoch, folder of one completed attempt) for every epoch under
+    ``root``, oldest first."""
+    root = root.rstrip("/")
+    out = []
+    for name in fs.list_dirs(spark, root):
+        if not name.startswith("epoch="):
+            continue
+        done = [
+            a for a in fs.list_dirs(spark, f"{root}/{name}")
+            if a.startswith("attempt=") and fs.exists(spark, f"{root}/{name}/{a}/_SUCCESS")
+        ]
+        if done:
+            out.append((int(name.split("=", 1)[1]), f"{root}/{name}/{done[0]}"))
+    return sorted(out)
 
 
 class SnapshotTable:
@@ -33,18 +56,12 @@ class SnapshotTable:
         self.spark, self.path = spark, path.rstrip("/")
 
     def replace(self, rows: DataFrame, epoch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(_epoch_dir(self.path, epoch_id))
-
-    def epochs(self) -> list[str]:
-        return [
-            n for n in fs.list_dirs(self.spark, self.path)
-            if n.startswith("epoch=") and fs.exists(self.spark, f"{self.path}/{n}/_SUCCESS")
-        ]
+        write_attempt(rows, self.path, epoch_id)
 
     def read(self) -> DataFrame | None:
         """Rows of the newest complete batch, or None before the first one."""
-        done = self.epochs()
-        return self.spark.read.parquet(f"{self.path}/{done[-1]}") if done else None
+        done = committed_epochs(self.spark, self.path)
+        return self.spark.read.parquet(done[-1][1]) if done else None
 
 
 class KeyedLog:
@@ -69,23 +86,24 @@ class KeyedLog:
         return f"{self.path}/changes"
 
     def seed(self, rows: DataFrame) -> None:
-        """Write the starting table (done once, before the stream starts)."""
-        rows.select(*self.keys, *self.columns).write.mode("overwrite").parquet(self.base_path)
+        """Write the starting table (once, before the stream starts)."""
+        rows.select(*self.keys, *self.columns).write.mode("errorifexists").parquet(self.base_path)
 
     def write(self, rows: DataFrame, order: Column, epoch_id: int) -> None:
-        """Write one micro-batch of changes; replaying the epoch replaces it."""
-        rows.select(*self.keys, *self.columns, order.alias("_order")).write.mode("overwrite").parquet(
-            _epoch_dir(self.changes_path, epoch_id)
-        )
+        """Write one micro-batch of changes; a replayed epoch is written as a
+        new attempt and read only once."""
+        write_attempt(rows.select(*self.keys, *self.columns, order.alias("_order")), self.changes_path, epoch_id)
 
     def _parts(self) -> list[DataFrame]:
         parts = []
+        values = F.struct(*[F.col(c) for c in self.columns]).alias("_v")
         if fs.exists(self.spark, f"{self.base_path}/_SUCCESS"):
             base = self.spark.read.parquet(self.base_path)
-            parts.append(base.select(*self.keys, F.struct(*[F.col(c) for c in self.columns]).alias("_v"), F.lit(0).alias("_src"), F.lit(None).alias("_o")))
-        if fs.exists(self.spark, self.changes_path):
-            ch = self.spark.read.parquet(self.changes_path)
-            parts.append(ch.select(*self.keys, F.struct(*[F.col(c) for c in self.columns]).alias("_v"), F.lit(1).alias("_src"), F.col("_order").alias("_o")))
+            parts.append(base.select(*self.keys, values, F.lit(0).alias("_src"), F.lit(None).alias("_o")))
+        changes = [p for _, p in committed_epochs(self.spark, self.changes_path)]
+        if changes:
+            ch = self.spark.read.parquet(*changes)
+            parts.append(ch.select(*self.keys, values, F.lit(1).alias("_src"), F.col("_order").alias("_o")))
         return parts
 
     def read(self) -> DataFrame | None:
@@ -102,7 +120,7 @@ class KeyedLog:
         return best.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in self.columns])
 
     def compact(self, version: int) -> str:
-        """Write the merged table as a new base folder ``base-<version>`` for
+        """Write the merged table as a new folder ``base-<version>`` for
         readers that want no merge; the change files stay as the record."""
         out = f"{self.path}/base-{version}"
         merged = self.read()
@@ -112,6 +130,7 @@ class KeyedLog:
 
 
 def write_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str], mode: str = "overwrite") -> None:
-    """Replace (or append to) a relational table through JDBC; the driver jar
-    must be on the classpath."""
+    """Replace (or append to) a relational table through JDBC, the snapshot
+    semantics of a relational serving store; the driver jar must be on the
+    classpath."""
     rows.write.jdbc(url, table, mode=mode, properties=properties)
