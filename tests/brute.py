@@ -167,7 +167,7 @@ def body_problem(body):
     return "not_object"
 
 
-def lake_judged(lake_rows):
+def lake_assessed(lake_rows):
     """(object_key, run_id, landed_at, cleaned row, reason) per object."""
     out = []
     for r in lake_rows:
@@ -188,7 +188,7 @@ def lake_judged(lake_rows):
 def upsert(served_rows, lake_rows):
     table = {int(r["id_index"]): {c: r[c] for c in VALUES} for r in served_rows}
     best = {}
-    for key, _run, landed, row, reason in lake_judged(lake_rows):
+    for key, _run, landed, row, reason in lake_assessed(lake_rows):
         if reason is None:
             k = row["id_index"]
             if k not in best or (landed, key) > best[k][0]:

@@ -112,7 +112,7 @@ def test_lake_malformed_and_rejects(spark, ds):
     exp_malformed = {r["object_key"]: brute.body_problem(r["body"]) for r in rows if brute.body_problem(r["body"])}
     got = {r[0]: r[2] for r in spark_rows(lake.malformed_quarantine(spark, root))}
     assert got == exp_malformed
-    exp_rejects = {k: reason for k, _run, _at, _row, reason in brute.lake_judged(rows) if reason}
+    exp_rejects = {k: reason for k, _run, _at, _row, reason in brute.lake_assessed(rows) if reason}
     got = {r[0]: r[2] for r in spark_rows(lake.conform_rejects(spark, root))}
     assert got == exp_rejects
 
@@ -321,7 +321,7 @@ def test_late_messages(spark, ds):
 def test_topic_lake_reconcile(spark, ds):
     root, load = ds
     t = Counter(row["id_index"] for *_x, row in brute.messages_cleaned(load("pin_messages")) if row["id_index"] is not None)
-    lk = Counter(row["id_index"] for _k, _r, _a, row, _why in brute.lake_judged(load("lake_objects")) if row["id_index"] is not None)
+    lk = Counter(row["id_index"] for _k, _r, _a, row, _why in brute.lake_assessed(load("lake_objects")) if row["id_index"] is not None)
     expected = {k: (True, False, n) for k, n in t.items() if k not in lk}
     expected.update({k: (False, True, n) for k, n in lk.items() if k not in t})
     got = {r[0]: tuple(r[1:]) for r in spark_rows(lake.topic_lake_reconcile(spark, root))}

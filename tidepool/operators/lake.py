@@ -32,7 +32,7 @@ def malformed_objects(lake: DataFrame) -> DataFrame:
     )
 
 
-def judged_objects(lake: DataFrame, keep=("object_key", "run_id", "landed_at")) -> DataFrame:
+def assessed_objects(lake: DataFrame, keep=("object_key", "run_id", "landed_at")) -> DataFrame:
     """Every object cleaned, with ``reason`` NULL when it can be served,
     otherwise 'malformed', 'no_key' (index missing or JSON null) or 'bad_key'
     (index present but not a 32-bit integer)."""
@@ -54,7 +54,7 @@ def judged_objects(lake: DataFrame, keep=("object_key", "run_id", "landed_at"))
 
 def conform_rejects(lake: DataFrame) -> DataFrame:
     """Objects that cannot become a served row, with the reason."""
-    return judged_objects(lake, keep=("object_key", "run_id")).where(F.col("reason").isNotNull()).select(
+    return assessed_objects(lake, keep=("object_key", "run_id")).where(F.col("reason").isNotNull()).select(
         "object_key", "run_id", "reason"
     )
 
@@ -62,7 +62,7 @@ def conform_rejects(lake: DataFrame) -> DataFrame:
 def candidates(lake: DataFrame) -> DataFrame:
     """Servable objects: cleaned rows with a key, and their version order
     (landed_at, then object_key)."""
-    return judged_objects(lake).where(F.col("reason").isNull()).drop("reason")
+    return assessed_objects(lake).where(F.col("reason").isNull()).drop("reason")
 
 
 def _values() -> Column:

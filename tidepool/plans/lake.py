@@ -58,9 +58,9 @@ def land_topic(
     records per file; other messages go to the rejects folder of the run.
     Earlier runs are never overwritten. Returns the run id."""
     run_id = run_id or f"run-{dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H-%M-%SZ}-{uuid.uuid4().hex[:6]}"
-    judged = landable(topic.read(spark)).persist()
+    assessed = landable(topic.read(spark)).persist()
     try:
-        landed = judged.where("landed").select(
+        landed = assessed.where("landed").select(
             F.format_string("%s/%d/%d", F.lit(run_id), F.col("partition"), F.col("offset")).alias("object_key"),
             F.current_timestamp().alias("landed_at"),
             "body",
@@ -69,10 +69,10 @@ def land_topic(
             "timestamp",
         )
         write_run(landed, lake_root, run_id)
-        rejected = judged.where(~F.col("landed")).select("partition", "offset", "timestamp", "rejected_value")
+        rejected = assessed.where(~F.col("landed")).select("partition", "offset", "timestamp", "rejected_value")
         rejected.write.mode("errorifexists").parquet(f"{rejects_root.rstrip('/')}/run_id={run_id}")
     finally:
-        judged.unpersist()
+        assessed.unpersist()
     return run_id
 
 
@@ -99,30 +99,30 @@ def run_daily_load(
     if runs is not None:
         lake = lake.where(F.col("run_id").isin(*runs))
     table = VersionedTable(spark, table_path)
-    judged = lake_ops.judged_objects(lake).persist()
+    assessed = lake_ops.assessed_objects(lake).persist()
     try:
-        judged.where(F.col("reason").isNotNull()).select("object_key", "run_id", "reason").write.mode(
+        assessed.where(F.col("reason").isNotNull()).select("object_key", "run_id", "reason").write.mode(
             "errorifexists"
         ).parquet(quarantine_path)
-        cands = judged.where(F.col("reason").isNull()).drop("reason")
+        cands = assessed.where(F.col("reason").isNull()).drop("reason")
         return table.commit(lake_ops.upsert(table.read(), cands))
     finally:
-        judged.unpersist()
+        assessed.unpersist()
 
 
 def run_full_rebuild(spark: SparkSession, lake_root: str, table_path: str, quarantine_path: str) -> int:
     """Rebuild the keyed table from the whole lake, starting empty. The new
     version becomes visible only once completely written."""
     lake = read_lake(spark, lake_root)
-    judged = lake_ops.judged_objects(lake).persist()
+    assessed = lake_ops.assessed_objects(lake).persist()
     try:
-        judged.where(F.col("reason").isNotNull()).select("object_key", "run_id", "reason").write.mode(
+        assessed.where(F.col("reason").isNotNull()).select("object_key", "run_id", "reason").write.mode(
             "errorifexists"
         ).parquet(quarantine_path)
-        cands = judged.where(F.col("reason").isNull()).drop("reason")
+        cands = assessed.where(F.col("reason").isNull()).drop("reason")
         return VersionedTable(spark, table_path).commit(lake_ops.winners(cands))
     finally:
-        judged.unpersist()
+        assessed.unpersist()
 
 
 def run_date(run_id: str) -> str:
@@ -251,7 +251,7 @@ def topic_lake_reconcile(spark: SparkSession, root: str) -> DataFrame:
     )
     lake_obj = _lake(spark, root)
     lake_keys = (
-        lake_ops.judged_objects(lake_obj, keep=())
+        lake_ops.assessed_objects(lake_obj, keep=())
         .where(F.col(KEY).isNotNull())
         .groupBy(KEY)
         .agg(F.count(F.lit(1)).alias("l"))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some reports return, over the
+"""Result SQL (DuckDB dialect) stating what some reports return, over the
 tables registered as views under their own names. Tests compare each report
 with its statement."""
 

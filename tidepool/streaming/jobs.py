@@ -88,9 +88,9 @@ def lake_archive(
     """Land every message that is one JSON object as one line of JSON, in a
     folder per UTC date of its own timestamp (late messages included); other
     messages go to ``rejects``. Two exactly-once file sinks on one source."""
-    judged = landable(messages).withColumn("date", utc_date(F.col("timestamp")))
-    landed = judged.where("landed").select("date", "partition", "offset", "timestamp", "body")
-    rejected = judged.where(~F.col("landed")).select("date", "partition", "offset", "timestamp", "rejected_value")
+    assessed = landable(messages).withColumn("date", utc_date(F.col("timestamp")))
+    landed = assessed.where("landed").select("date", "partition", "offset", "timestamp", "body")
+    rejected = assessed.where(~F.col("landed")).select("date", "partition", "offset", "timestamp", "rejected_value")
     cp = checkpoint.rstrip("/")
     q1 = _start(landed.writeStream.format("json").partitionBy("date"), f"{cp}/archive", trigger, archive)
     q2 = _start(rejected.writeStream.format("parquet").partitionBy("date"), f"{cp}/rejects", trigger, rejects)
@@ -138,8 +138,8 @@ def validate_quarantine(messages: DataFrame, path: str, checkpoint: str, trigger
     """Check every message against the strict record contract and write the
     failing ones, with their reasons, to a quarantine table (exactly-once
     file sink). A NULL value is malformed."""
-    judged = with_reasons(messages.select("partition", "offset", "value"), utf8_text(F.col("value")))
-    failing = judged.select("partition", "offset", "reasons").where(F.size("reasons") > 0)
+    assessed = with_reasons(messages.select("partition", "offset", "value"), utf8_text(F.col("value")))
+    failing = assessed.select("partition", "offset", "reasons").where(F.size("reasons") > 0)
     return _start(failing.writeStream.format("parquet"), checkpoint, trigger, path)
 
 
