@@ -183,3 +183,31 @@ def test_take_first_n(spark):
     assert len(take_first_n(msgs, 10).collect()) == 4
     with pytest.raises(ValueError):
         take_first_n(msgs, -1)
+
+
+@pytest.mark.parametrize(
+    "text,index,title",
+    [
+        (body(extra=1), 7, "A title"),
+        (body(title=_MISSING), 7, None),
+        (body(index="7"), None, "A title"),
+        (body(index=1.5), None, "A title"),
+        (body(index=True), None, "A title"),
+        (body(index=3000000000), None, "A title"),
+        (body(title=12), 7, "12"),
+        (body(title="No Title Data Available"), 7, "No Title Data Available"),
+    ],
+)
+def test_plain_schema_reading(spark, text, index, title):
+    from tidepool.operators.clean import read_with_schema
+
+    row = read_with_schema(spark.createDataFrame([(text,)], "t string"), "t").first()
+    assert (row["index"], row["title"]) == (index, title)
+
+
+@pytest.mark.parametrize("text", ['{"category": "x"', "[1, 2]", "", None])
+def test_plain_schema_reading_of_non_objects(spark, text):
+    from tidepool.operators.clean import read_with_schema
+
+    row = read_with_schema(spark.createDataFrame([(text,)], "t string"), "t").first()
+    assert all(v is None for v in row)

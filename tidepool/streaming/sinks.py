@@ -11,7 +11,8 @@ never read, and nothing written before is removed.
 * :class:`KeyedLog` is a keyed table as a base plus per-epoch change files;
   readers take the greatest version of each key. A micro-batch writes only
   its own rows, so its cost does not grow with the table, and
-  :meth:`KeyedLog.compact` folds changes into a new base from time to time.
+  :meth:`KeyedLog.compact` folds the changes so far into a compacted table
+  that readers start from.
 """
 
 from __future__ import annotations
@@ -94,38 +95,68 @@ class KeyedLog:
         new attempt and read only once."""
         write_attempt(rows.select(*self.keys, *self.columns, order.alias("_order")), self.changes_path, epoch_id)
 
+    def _compacted(self) -> tuple[int, str] | None:
+        """(last epoch folded in, folder) of the newest completed compaction."""
+        done = []
+        for name in fs.list_dirs(self.spark, self.path):
+            if name.startswith("compacted-") and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                done.append((int(name.split("-", 1)[1]), f"{self.path}/{name}"))
+        return max(done) if done else None
+
     def _parts(self) -> list[DataFrame]:
         parts = []
         values = F.struct(*[F.col(c) for c in self.columns]).alias("_v")
-        if fs.exists(self.spark, f"{self.base_path}/_SUCCESS"):
+        compacted = self._compacted()
+        since = -1
+        if compacted is not None:
+            since, folder = compacted
+            base = self.spark.read.parquet(folder)
+            parts.append(base.select(*self.keys, values, F.col("_src"), F.col("_order").alias("_o")))
+        elif fs.exists(self.spark, f"{self.base_path}/_SUCCESS"):
             base = self.spark.read.parquet(self.base_path)
             parts.append(base.select(*self.keys, values, F.lit(0).alias("_src"), F.lit(None).alias("_o")))
-        changes = [p for _, p in committed_epochs(self.spark, self.changes_path)]
+        changes = [p for e, p in committed_epochs(self.spark, self.changes_path) if e > since]
         if changes:
             ch = self.spark.read.parquet(*changes)
             parts.append(ch.select(*self.keys, values, F.lit(1).alias("_src"), F.col("_order").alias("_o")))
         return parts
 
     def read(self) -> DataFrame | None:
-        """One row per key: its greatest version. A partial aggregate, so a
-        key with many changes is combined before the shuffle."""
+        """One row per key: its greatest version. Readers start from the newest
+        compaction and merge only the change epochs after it. A partial
+        aggregate, so a key with many changes is combined before the shuffle."""
+        best = self._merged()
+        if best is None:
+            return None
+        return best.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in self.columns])
+
+    def _merged(self) -> DataFrame | None:
         parts = self._parts()
         if not parts:
             return None
         if len(parts) == 2:
             o_type = parts[1].schema["_o"].dataType
-            parts[0] = parts[0].withColumn("_o", F.lit(None).cast(o_type))
+            parts[0] = parts[0].withColumn("_o", F.col("_o").cast(o_type))
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        best = rows.groupBy(*self.keys).agg(F.max_by("_v", F.struct("_src", "_o")).alias("_v"))
-        return best.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in self.columns])
-
-    def compact(self, version: int) -> str:
-        """Write the merged table as a new folder ``base-<version>`` for
-        readers that want no merge; the change files stay as the record."""
-        out = f"{self.path}/base-{version}"
-        merged = self.read()
-        if merged is not None:
-            merged.write.mode("errorifexists").parquet(out)
+        return rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct("_v", "_src", "_o"), F.struct("_src", "_o")).alias("_w")
+        ).select(*self.keys, F.col("_w._v").alias("_v"), F.col("_w._src").alias("_src"), F.col("_w._o").alias("_o"))
+
+    def compact(self) -> str | None:
+        """Fold every committed change epoch into a new folder
+        ``compacted-<last epoch>`` (with each key's winning source and order
+        kept, so later changes still compare correctly). Readers switch to it once it
+        is complete; nothing is deleted. Returns the folder, or None when
+        there is nothing to fold."""
+        epochs = committed_epochs(self.spark, self.changes_path)
+        if not epochs:
+            return None
+        last = epochs[-1][0]
+        merged = self._merged()
+        out = f"{self.path}/compacted-{last:012d}"
+        merged.select(
+            *self.keys, *[F.col(f"_v.{c}").alias(c) for c in self.columns], "_src", F.col("_o").alias("_order")
+        ).write.mode("errorifexists").parquet(out)
         return out
 
 
