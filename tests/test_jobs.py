@@ -121,3 +121,16 @@ def test_served_sql_overview(spark):
     served = lake.served_after_load(spark, root)
     rows = run_sql(spark, served, CATEGORY_OVERVIEW_SQL).collect()
     assert sum(r["pins"] for r in rows) == served.count()
+
+
+def test_reads_one_object_per_file_lake(spark, tmp_path):
+    from tidepool.sources.lake import read_object_files
+
+    # Made-up objects in the one-record-per-file layout <root>/<run>/<n>.json.
+    root = tmp_path / "pin_json"
+    bodies = {("run-a", 0): '{"index": 1}', ("run-a", 1): '{"index": 2}\n', ("run-b", 0): "not json"}
+    for (run, n), text in bodies.items():
+        (root / run).mkdir(parents=True, exist_ok=True)
+        (root / run / f"{n}.json").write_text(text)
+    rows = {r["object_key"]: (r["run_id"], r["body"], r["landed_at"] is not None) for r in read_object_files(spark, str(root)).collect()}
+    assert rows == {f"pin_json/{run}/{n}.json": (run, text, True) for (run, n), text in bodies.items()}
