@@ -447,3 +447,12 @@ def test_exposition_lines(spark, ds):
         assert labels == f'datname="{d}",relname="{r}",schemaname="{s}"'
         v = float(value)
         assert repr(v) == value or (v == int(v) and str(int(v)) == value)
+
+
+def test_incremental_after_date(spark, ds):
+    root, load = ds
+    newer = [r for r in load("lake_objects") if r["run_id"][4:14] > "2026-11-20"]
+    table, _ = brute.upsert(load("served_pins"), newer)
+    expected = {(k, *norm_row(v, brute.VALUES)) for k, v in table.items()}
+    got = {(r[0], *[parsed_text(x) if isinstance(x, str) else x for x in r[1:]]) for r in spark_rows(lake.incremental_after(spark, root))}
+    assert got == expected

@@ -76,10 +76,6 @@ def int32_value(value: Column) -> Column:
     )
 
 
-def int32_field(obj: Column, name: str) -> Column:
-    """:func:`int32_value` of a top-level field."""
-    return int32_value(field(obj, name))
-
 
 def null_markers(column: Column) -> Column:
     """NULL when the whole value is one of the placeholder strings (exact,

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.records import cleaned_columns, int32_value, int_values, json_object, json_type, parsed_columns
+from tidepool.functions.records import cleaned_columns, int32_value, int_values, json_object, json_type
 from tidepool.operators.pins import changed_columns
 from tidepool.schema import CONTRACT_FIELDS, KEY, VALUE_COLUMNS
 
@@ -24,13 +24,6 @@ def body_problem(body: Column) -> Column:
     )
 
 
-def malformed_objects(lake: DataFrame) -> DataFrame:
-    """Objects whose body is not one JSON object, with the reason."""
-    return (
-        lake.select("object_key", "run_id", body_problem(F.col("body")).alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
-
 
 def assessed_objects(lake: DataFrame, keep=("object_key", "run_id", "landed_at")) -> DataFrame:
     """Every object cleaned, with ``reason`` NULL when it can be served,
@@ -197,9 +190,3 @@ def preview(lake: DataFrame, n: int = 20) -> DataFrame:
     staged = lake.select("object_key", obj.alias("_record")).where(F.col("_record").isNotNull())
     rows = staged.select("object_key", *cleaned_columns(F.col("_record")))
     return rows.orderBy(F.col(KEY).asc_nulls_last(), F.col("object_key")).limit(n)
-
-
-def parsed_objects(lake: DataFrame) -> DataFrame:
-    """Valid objects read with the cleaning rules, placeholders kept."""
-    obj = json_object(F.col("body"))
-    return lake.select(*parsed_columns(obj))

@@ -125,10 +125,6 @@ def run_full_rebuild(spark: SparkSession, lake_root: str, table_path: str, quara
         assessed.unpersist()
 
 
-def run_date(run_id: str) -> str:
-    """The date part of a run id such as ``run-2026-11-05T08-00-00Z-3f5ba5``."""
-    return run_id[4:14]
-
 
 def run_incremental_load(
     spark: SparkSession, lake_root: str, table_path: str, quarantine_root: str, ledger_path: str

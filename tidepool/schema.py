@@ -74,10 +74,6 @@ MARKER_HOME = {
 MARKERS = tuple(MARKER_HOME)
 
 
-def served_name(field: str) -> str:
-    """Served column name of a contract field."""
-    return KEY if field == "index" else field
-
 
 def contract_name(column: str) -> str:
     """Contract field name of a served column."""
