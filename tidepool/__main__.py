@@ -71,6 +71,7 @@ REPORTS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments and run one report."""
     parser = argparse.ArgumentParser(prog="python -m tidepool", description=__doc__.splitlines()[0])
     parser.add_argument("report", nargs="?")
     parser.add_argument("tables_root", nargs="?")

@@ -64,6 +64,7 @@ STATS_COLUMNS = ("snapshot_at", *TABLE, *SAMPLE_COLUMNS)
 
 
 def distinct_stats(stats: DataFrame) -> DataFrame:
+    """Scrapes with exact repeats removed."""
     return stats.select(*STATS_COLUMNS).dropDuplicates()
 
 
@@ -107,6 +108,7 @@ def replica_lag(status: DataFrame) -> Column:
 
 
 def replica_lag_metrics(status: DataFrame) -> DataFrame:
+    """One lag sample per distinct (instance, scrape)."""
     d = status.select("instance", "in_recovery", "as_of", "last_replay").dropDuplicates()
     return d.select(
         "instance", "as_of", F.lit(LAG_METRIC).alias("metric"), F.lit("gauge").alias("kind"), replica_lag(d).alias("value")
@@ -165,6 +167,7 @@ def latest_scrape(stats: DataFrame) -> DataFrame:
 
 
 def dead_tuples(stats: DataFrame) -> DataFrame:
+    """Dead-row fraction and last maintenance per table from its latest scrape."""
     latest = latest_scrape(stats)
     total = F.col("n_live_tup") + F.col("n_dead_tup")
     return latest.select(

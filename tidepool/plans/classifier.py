@@ -47,15 +47,19 @@ def _text(df: DataFrame) -> DataFrame:
 
 
 def is_held_out(key) -> F.Column:
+    """Rows kept out of training for evaluation: ``id_index % 5 = 0``."""
     return F.pmod(key, F.lit(5)) == 0
 
 
 @dataclass
 class CategoryModel:
+    """A fitted category model and its held-out accuracy."""
+
     model: PipelineModel
     held_out_accuracy: float | None
 
     def predict(self, rows: DataFrame) -> DataFrame:
+        """id_index and predicted_category of every row."""
         return self.model.transform(_text(rows)).select(KEY, F.col("predicted").alias("predicted_category"))
 
 

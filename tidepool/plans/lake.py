@@ -171,10 +171,12 @@ def served_after_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Lake objects the daily load cannot serve, with the reason (malformed, no_key, bad_key)."""
     return lake_ops.conform_rejects(_lake(spark, root))
 
 
 def full_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed table rebuilt from the whole lake, starting empty."""
     return lake_ops.winners(lake_ops.candidates(_lake(spark, root)))
 
 
@@ -203,6 +205,7 @@ def landing_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level field inventory of the lake with JSON type counts, against the contract."""
     return lake_ops.schema_drift(_lake(spark, root))
 
 
@@ -221,18 +224,22 @@ def malformed_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing run: objects, bytes, distinct and malformed bodies, landing time range."""
     return lake_ops.run_inventory(_lake(spark, root))
 
 
 def duplicate_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Bodies landed more than once, with copies, runs and the first object holding them."""
     return lake_ops.duplicate_bodies(_lake(spark, root))
 
 
 def change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Per key touched by the daily load: insert, update (with changed columns) or unchanged."""
     return lake_ops.change_log(_served(spark, root), lake_ops.candidates(_lake(spark, root)))
 
 
 def preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first 20 cleaned lake records by id_index, as shown before a load writes."""
     return lake_ops.preview(_lake(spark, root))
 
 

@@ -30,6 +30,7 @@ def run_sql(spark: SparkSession, served: DataFrame, query: str = CATEGORY_OVERVI
 
 
 def category_counts(served: DataFrame) -> DataFrame:
+    """Served pins per category value (NULL is its own group)."""
     return served.groupBy("category").agg(F.count(F.lit(1)).alias("pins"))
 
 
@@ -55,14 +56,17 @@ def republish(served: DataFrame) -> DataFrame:
 
 
 def served_sql(spark: SparkSession, root: str) -> DataFrame:
+    """The standing analyst query over the served table after the daily load."""
     return run_sql(spark, served_after_load(spark, root))
 
 
 def served_category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Served pins per category after the daily load."""
     return category_counts(served_after_load(spark, root))
 
 
 def served_media_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Media type and download mix per category after the daily load, with subtotals."""
     return media_mix(served_after_load(spark, root))
 
 
