@@ -456,3 +456,18 @@ def test_incremental_after_date(spark, ds):
     expected = {(k, *norm_row(v, brute.VALUES)) for k, v in table.items()}
     got = {(r[0], *[parsed_text(x) if isinstance(x, str) else x for x in r[1:]]) for r in spark_rows(lake.incremental_after(spark, root))}
     assert got == expected
+
+
+def test_served_null_profile(spark, ds):
+    root, load = ds
+    table = _served_table(root, load)
+    got = {r[0]: tuple(r[1:]) for r in spark_rows(served.served_null_profile(spark, root))}
+    strings = [c for c in brute.VALUES if c != "downloaded"]
+    rows = [dict(v, id_index=k) for k, v in table.items()]
+    for c in brute.SERVED:
+        vals = [r[c] for r in rows]
+        markers = sum(1 for v in vals if v in brute.MARKERS) if c in strings else 0
+        nulls = sum(1 for v in vals if v is None) + markers
+        empty = sum(1 for v in vals if v == "") if c in strings else 0
+        assert got[c] == (nulls, empty, markers), c
+        assert markers == 0

@@ -55,6 +55,7 @@ REPORTS = {
     "served_category_counts": served.served_category_counts,
     "served_media_mix": served.served_media_mix,
     "served_republish": served.served_republish,
+    "served_null_profile": served.served_null_profile,
     "category_classifier": classifier.category_classifier,
     "table_stats_metrics": monitoring.table_stats_metrics,
     "replica_lag_metrics": monitoring.replica_lag_metrics,

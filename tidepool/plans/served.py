@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.contract import encode_record
+from tidepool.operators.pins import null_profile
 from tidepool.plans.lake import served_after_load
 from tidepool.schema import CONTRACT_FIELDS, KEY
 from tidepool.session import fresh_dir
@@ -78,3 +79,11 @@ def served_republish(spark: SparkSession, root: str) -> DataFrame:
     topic = Topic("pin_republish", path=fresh_dir(spark, "republish-topic"))
     topic.write(rows.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value")))
     return rows
+
+
+def served_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Data-quality profile of the served table after the daily load: per
+    served column, NULL values, empty strings and exact placeholders still
+    present. Cleaning guarantees the last count is 0; a non-zero value means
+    a row reached the table without the shared cleaning."""
+    return null_profile(served_after_load(spark, root))
