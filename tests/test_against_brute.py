@@ -471,3 +471,83 @@ def test_served_null_profile(spark, ds):
         empty = sum(1 for v in vals if v == "") if c in strings else 0
         assert got[c] == (nulls, empty, markers), c
         assert markers == 0
+
+
+def test_hourly_throughput(spark, ds):
+    root, load = ds
+    per = defaultdict(lambda: [0, 0, 0, 0])
+    for m in load("pin_messages"):
+        ts = m["timestamp"]
+        hour = ts.replace(minute=0, second=0, microsecond=0)
+        v = m["value"]
+        per[hour][0] += 1
+        per[hour][1] += len(v) if v is not None else 0
+        per[hour][2] += v is None
+        per[hour][3] += v is not None and brute.strict_object(brute.decode(v)) is None
+    got = {r[0]: tuple(r[1:]) for r in spark_rows(topic.hourly_throughput(spark, root))}
+    assert got == {h: tuple(x) for h, x in per.items()}
+
+
+def _lag(r):
+    if not r["in_recovery"]:
+        return 0.0
+    if r["last_replay"] is None:
+        return 0.0
+    return max(0.0, (r["as_of"] - r["last_replay"]) / dt.timedelta(seconds=1))
+
+
+def test_replica_lag_quantiles_rank_error(spark, ds):
+    import math
+
+    root, load = ds
+    rows = {tuple(sorted(r.items())): r for r in load("replica_status")}.values()
+    per = defaultdict(list)
+    for r in rows:
+        if r["in_recovery"]:
+            per[(r["instance"], r["as_of"].date())].append(_lag(r))
+    got = {(r[0], r[1]): r[2:] for r in spark_rows(monitoring.replica_lag_quantiles(spark, root))}
+    assert set(got) == set(per)
+    for key, lags in per.items():
+        lags.sort()
+        n = len(lags)
+
+        def at(q):
+            return lags[min(max(math.ceil(q * n), 1), n) - 1]
+
+        for q, v in zip((0.5, 0.95, 0.99), got[key]):
+            assert at(q - 0.01) - 1e-6 <= v <= at(q + 0.01) + 1e-6
+
+
+def test_exposition_matches_latest_samples(spark, ds):
+    root, load = ds
+    rows = {tuple(sorted(r.items())): r for r in load("table_stats")}.values()
+    latest = {}
+    for r in rows:
+        k = (r["datname"], r["schemaname"], r["relname"])
+        if k not in latest or r["snapshot_at"] > latest[k]["snapshot_at"]:
+            latest[k] = r
+    times = ["last_vacuum", "last_autovacuum", "last_analyze", "last_autoanalyze"]
+    cols = [
+        "seq_scan", "seq_tup_read", "idx_scan", "idx_tup_fetch", "n_tup_ins", "n_tup_upd", "n_tup_del",
+        "n_tup_hot_upd", "n_live_tup", "n_dead_tup", "n_mod_since_analyze", *times,
+        "vacuum_count", "autovacuum_count", "analyze_count", "autoanalyze_count",
+    ]
+
+    def esc(s):
+        return s.replace("\\", "\\\\").replace('"', '\\"').replace("\n", "\\n")
+
+    def fmt(v):
+        return str(int(v)) if v == int(v) and abs(v) < 1e15 else repr(v)
+
+    expected = {}
+    for (d, s, rel), r in latest.items():
+        for c in cols:
+            v = r[c]
+            if c in times:
+                v = 0.0 if v is None else (v - dt.datetime(1970, 1, 1)) / dt.timedelta(seconds=1)
+            if v is None:
+                continue
+            metric = "pg_stat_user_tables_" + c
+            expected[(d, s, rel, metric)] = f'{metric}{{datname="{esc(d)}",relname="{esc(rel)}",schemaname="{esc(s)}"}} {fmt(float(v))}'
+    got = {tuple(r[:4]): r[4] for r in spark_rows(monitoring.exposition(spark, root))}
+    assert got == expected
