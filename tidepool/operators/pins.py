@@ -267,15 +267,12 @@ def version_history(records: DataFrame) -> DataFrame:
     work for a very busy key is spread over many tasks.
     """
     order = list(ARRIVAL_ORDER)
-    rows = keyed(records).select(KEY, *order, _values().alias("vals"))
-    rows = with_neighbors(
-        rows, [KEY], order, hour_block("timestamp"), "vals", prev_name="prev", position_name="pos", count_name="total"
-    )
+    rows = keyed(records).select(KEY, *order, _values().alias("vals"), hour_block("timestamp").alias("_hour"))
+    rows = with_neighbors(rows, [KEY], order, "_hour", "vals", prev_name="prev", position_name="pos", count_name="total")
     starts = rows.where(F.col("prev").isNull() | ~F.col("prev.v").eqNullSafe(F.col("vals"))).drop("prev")
     starts = starts.withColumn("start", F.struct(F.col("timestamp").alias("ts"), F.col("pos").alias("pos")))
-    starts = with_neighbors(
-        starts, [KEY], order, hour_block("timestamp"), "start", next_name="next", position_name="version"
-    )
+    # Same block column: this scan reuses the first one's partitioning.
+    starts = with_neighbors(starts, [KEY], order, "_hour", "start", next_name="next", position_name="version")
     return starts.select(
         KEY,
         F.col("version").cast("int").alias("version"),

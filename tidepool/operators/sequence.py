@@ -43,7 +43,7 @@ def with_neighbors(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | str,
     value: str,
     prev_name: str | None = None,
     next_name: str | None = None,
@@ -56,27 +56,32 @@ def with_neighbors(
 
     The previous and next values are wrapped in a one-field struct ``v`` so a
     missing neighbour (NULL struct) is told apart from a NULL value.
+
+    ``block`` may name a column of ``df``; it is then kept in the output, and
+    a later scan over the same column reuses this one's partitioning instead
+    of shuffling again.
     """
     keys, order = list(keys), list(order)
-    d = df.withColumn(_BLOCK, block)
+    blk = block if isinstance(block, str) else _BLOCK
+    d = df if isinstance(block, str) else df.withColumn(_BLOCK, block)
     ordered = F.struct(*_cols(order))
     boxed = F.struct(F.col(value).alias("v"))
-    w_in = Window.partitionBy(*keys, _BLOCK).orderBy(*_cols(order))
+    w_in = Window.partitionBy(*keys, blk).orderBy(*_cols(order))
     d = (
         d.withColumn("_box", boxed)
         .withColumn("_prev_in", F.lag("_box").over(w_in))
         .withColumn("_next_in", F.lead("_box").over(w_in))
         .withColumn("_pos_in", F.row_number().over(w_in))
     )
-    blocks = d.groupBy(*keys, _BLOCK).agg(
+    blocks = d.groupBy(*keys, blk).agg(
         F.min_by("_box", ordered).alias("_first"),
         F.max_by("_box", ordered).alias("_last"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    w_b = Window.partitionBy(*keys).orderBy(_BLOCK)
+    w_b = Window.partitionBy(*keys).orderBy(blk)
     blocks = blocks.select(
         *keys,
-        _BLOCK,
+        blk,
         F.lag("_last").over(w_b).alias("_prev_block"),
         F.lead("_first").over(w_b).alias("_next_block"),
         F.coalesce(
@@ -84,7 +89,7 @@ def with_neighbors(
         ).alias("_before"),
         F.sum("_rows").over(Window.partitionBy(*keys)).alias("_key_rows"),
     )
-    out = d.join(blocks, [*keys, _BLOCK])
+    out = d.join(blocks, [*keys, blk])
     adds = {}
     if prev_name:
         adds[prev_name] = F.coalesce("_prev_in", "_prev_block")
@@ -95,9 +100,8 @@ def with_neighbors(
     if count_name:
         adds[count_name] = F.col("_key_rows").cast("long")
     out = out.withColumns(adds) if adds else out
-    return out.drop(
-        "_box", "_prev_in", "_next_in", "_pos_in", "_prev_block", "_next_block", "_before", "_key_rows", _BLOCK
-    )
+    temporary = ["_box", "_prev_in", "_next_in", "_pos_in", "_prev_block", "_next_block", "_before", "_key_rows"]
+    return out.drop(*temporary, *([] if isinstance(block, str) else [_BLOCK]))
 
 
 def with_prior_max(

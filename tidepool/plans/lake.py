@@ -190,7 +190,7 @@ def compaction_run(spark: SparkSession, root: str) -> DataFrame:
     """Compact the landed objects into a fresh lake folder (under the
     session's checkpoint root) and read the compacted lake back."""
     out = fresh_dir(spark, "lake-compacted")
-    compact(spark, _lake(spark, root), out)
+    compact(spark, read_table(spark, root, "lake_objects"), out)
     return read_lake(spark, out).select("object_key", "run_id", "landed_at", "body")
 
 
