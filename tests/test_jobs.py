@@ -134,3 +134,14 @@ def test_reads_one_object_per_file_lake(spark, tmp_path):
         (root / run / f"{n}.json").write_text(text)
     rows = {r["object_key"]: (r["run_id"], r["body"], r["landed_at"] is not None) for r in read_object_files(spark, str(root)).collect()}
     assert rows == {f"pin_json/{run}/{n}.json": (run, text, True) for (run, n), text in bodies.items()}
+
+
+def test_publishing_twice_continues_offsets(spark, tmp_path):
+    topic = Topic("pins", path=str(tmp_path / "topic"))
+    rows = spark.createDataFrame([(None, b'{"a": 1}')] * 5, "key binary, value binary")
+    topic.write(rows)
+    first = max(r["offset"] for r in topic.read(spark).collect())
+    topic.write(rows)
+    offsets = sorted(r["offset"] for r in topic.read(spark).collect())
+    assert len(offsets) == 10 and len(set(offsets)) == 10
+    assert min(o for o in offsets if o > first) > first
