@@ -140,8 +140,9 @@ def test_publishing_twice_continues_offsets(spark, tmp_path):
     topic = Topic("pins", path=str(tmp_path / "topic"))
     rows = spark.createDataFrame([(None, b'{"a": 1}')] * 5, "key binary, value binary")
     topic.write(rows)
-    first = max(r["offset"] for r in topic.read(spark).collect())
+    first = {r["offset"] for r in topic.read(spark).collect()}
     topic.write(rows)
-    offsets = sorted(r["offset"] for r in topic.read(spark).collect())
+    offsets = [r["offset"] for r in topic.read(spark).collect()]
     assert len(offsets) == 10 and len(set(offsets)) == 10
-    assert min(o for o in offsets if o > first) > first
+    later = set(offsets) - first
+    assert len(later) == 5 and min(later) > max(first)
