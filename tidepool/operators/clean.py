@@ -12,29 +12,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.records import cleaned_columns, int_values, json_object, parsed_columns, utf8_text
+from tidepool.functions.records import text_columns, text_record, utf8_text
 from tidepool.schema import STREAM_RECORD_SCHEMA
 
 
-def _records(df: DataFrame, text: Column | str, keep: tuple[str, ...], columns) -> DataFrame:
+def _records(df: DataFrame, text: Column | str, keep: tuple[str, ...], null_placeholders: bool) -> DataFrame:
     text = F.col(text) if isinstance(text, str) else text
-    parsed = df.select(*keep, json_object(text).alias("_record"))
-    record = F.col("_record")
-    ints = {name: f"_v_{name}" for name in int_values(record)}
-    staged = parsed.select(*keep, "_record", *[v.alias(ints[n]) for n, v in int_values(record).items()])
-    return staged.select(*keep, *columns(record, {n: F.col(c) for n, c in ints.items()}))
+    staged = df.select(*keep, text_record(text).alias("_record"))
+    return staged.select(*keep, *text_columns(F.col("_record"), null_placeholders))
 
 
 def clean_text(df: DataFrame, text: Column | str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Columns ``keep`` followed by the eleven cleaned served columns read from
     the JSON text in ``text``. One output row per input row: text that is not
     one JSON object with unique names gives NULL fields."""
-    return _records(df, text, tuple(keep), cleaned_columns)
+    return _records(df, text, tuple(keep), True)
 
 
 def parse_text(df: DataFrame, text: Column | str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Like :func:`clean_text` but before placeholders are nulled."""
-    return _records(df, text, tuple(keep), parsed_columns)
+    return _records(df, text, tuple(keep), False)
 
 
 def clean_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.records import cleaned_columns, int32_value, int_values, json_object, json_type
+from tidepool.functions.records import int32_text, json_object, json_type, text_columns, text_record
 from tidepool.operators.pins import changed_columns
 from tidepool.schema import CONTRACT_FIELDS, KEY, VALUE_COLUMNS
 
@@ -30,19 +30,14 @@ def assessed_objects(lake: DataFrame, keep=("object_key", "run_id", "landed_at")
     otherwise 'malformed', 'no_key' (index missing or JSON null) or 'bad_key'
     (index present but not a 32-bit integer)."""
     keep = list(keep)
-    obj = json_object(F.col("body"))
+    staged = lake.select(*keep, text_record(F.col("body")).alias("_record"))
     rec = F.col("_record")
-    staged = lake.select(*keep, obj.alias("_record")).select(
-        *keep, "_record", *[v.alias(f"_v_{n}") for n, v in int_values(rec).items()]
-    )
-    ints = {n: F.col(f"_v_{n}") for n in int_values(rec)}
-    index = ints["index"]
     reason = (
         F.when(rec.isNull(), F.lit("malformed"))
-        .when(index.isNull() | (json_type(index) == "VOID"), F.lit("no_key"))
-        .when(int32_value(index).isNull(), F.lit("bad_key"))
+        .when(rec["index"].isNull(), F.lit("no_key"))
+        .when(int32_text(rec["index"]).isNull(), F.lit("bad_key"))
     )
-    return staged.select(*keep, *cleaned_columns(rec, ints), reason.alias("reason"))
+    return staged.select(*keep, *text_columns(rec), reason.alias("reason"))
 
 
 def conform_rejects(lake: DataFrame) -> DataFrame:
@@ -186,7 +181,6 @@ def duplicate_bodies(lake: DataFrame) -> DataFrame:
 def preview(lake: DataFrame, n: int = 20) -> DataFrame:
     """First ``n`` valid objects by id_index (NULL last), then object_key,
     cleaned, before any dedup. A top-n: each task keeps n rows."""
-    obj = json_object(F.col("body"))
-    staged = lake.select("object_key", obj.alias("_record")).where(F.col("_record").isNotNull())
-    rows = staged.select("object_key", *cleaned_columns(F.col("_record")))
+    staged = lake.select("object_key", text_record(F.col("body")).alias("_record")).where(F.col("_record").isNotNull())
+    rows = staged.select("object_key", *text_columns(F.col("_record")))
     return rows.orderBy(F.col(KEY).asc_nulls_last(), F.col("object_key")).limit(n)

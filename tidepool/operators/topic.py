@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.records import json_object, utf8_text
+from tidepool.functions.records import single_object, utf8_text
 from tidepool.functions.timeparts import seconds_between, utc_hour
 from tidepool.operators.sequence import offset_block, with_prior_max
 
@@ -53,7 +53,7 @@ def hourly_throughput(messages: DataFrame) -> DataFrame:
     """Per UTC hour with messages: count, bytes, NULL values and values that
     are not one JSON object with unique names."""
     text = utf8_text(F.col("value"))
-    malformed = F.col("value").isNotNull() & json_object(text).isNull()
+    malformed = F.col("value").isNotNull() & ~single_object(text)
     return (
         messages.groupBy(utc_hour(F.col("timestamp")).alias("hour"))
         .agg(

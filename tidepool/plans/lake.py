@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.records import json_object, utf8_text
+from tidepool.functions.records import single_object, utf8_text
 from tidepool.operators import lake as lake_ops
 from tidepool.operators.clean import clean_messages
 from tidepool.sources import fs
@@ -35,7 +35,7 @@ def landable(messages: DataFrame) -> DataFrame:
     names. Line breaks can only sit between JSON tokens (inside strings they
     are escaped), so folding them into spaces keeps the object intact."""
     text = utf8_text(F.col("value"))
-    ok = json_object(text).isNotNull()
+    ok = single_object(text)
     return messages.select(
         "partition",
         "offset",
