@@ -85,7 +85,10 @@ def test_cleaning_object_values_give_json_text(spark):
 
 @pytest.mark.parametrize(
     "text",
-    ['{"category": "x"', "[1, 2]", "", "null", "<html>error</html>", None, '{"a": 1, "a": 2}', '{"a": 1} trailing', "12"],
+    [
+        '{"category": "x"', "[1, 2]", "", "null", "<html>error</html>", None, '{"a": 1, "a": 2}', '{"a": 1} trailing', "12",
+        "{'index': 7}", '{"index": NaN}', '{"title": "a\tb", "index": 7}', '{"index": 07}', '{"index": 7,}',
+    ],
 )
 def test_cleaning_non_objects_give_null_rows(spark, text):
     row = clean_one(spark, text)

@@ -7,7 +7,7 @@ Two readings of a record exist:
 
 * the *cleaning* reading (batch load and stream load): permissive, a bad field
   gives NULL and never rejects the row. It only needs each field as text, so
-  the fields are read as text by one ``from_json`` (:func:`text_record`);
+  the fields are read as text by one ``from_json`` (:func:`with_text_record`);
 * the *contract* reading (intake): strict about JSON types, so the body is
   parsed into a VARIANT and each field's type is inspected
   (:func:`json_object`, :func:`field`, :func:`json_type`; see
@@ -16,7 +16,7 @@ Two readings of a record exist:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.schema import CONTRACT_FIELDS, INT_FIELDS, MARKERS, SERVED_COLUMNS, contract_name
@@ -74,27 +74,50 @@ def null_markers(column: Column) -> Column:
 # eleven fields as text with ``from_json`` and checking validity apart is about
 # 1.6 times faster than building a VARIANT and reading typed fields from it.
 
-# The eleven contract fields, all read as text.
-TEXT_RECORD_DDL = ", ".join(f"`{f}` string" for f in CONTRACT_FIELDS)
-# Control characters; inside a JSON string they are invalid, and the key
-# listing parser lets them pass, so such texts are checked strictly.
-_CONTROL = r"[\x00-\x1f]"
-
-
-def single_object(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object with no repeated
-    top-level name. Texts with control characters are checked by the strict
-    VARIANT parser; the rest by listing the top-level names."""
-    keys = F.json_object_keys(text)
+# The eleven contract fields, all read as text, plus the column where a text
+# that fails to parse is kept.
+TEXT_RECORD_DDL = ", ".join(f"`{f}` string" for f in CONTRACT_FIELDS) + ", `_corrupt_record` string"
+# Strict JSON for from_json: no single quotes, no NaN or Infinity; raw control
+# characters inside strings, leading zeros and comments are refused by default.
+STRICT_JSON = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+
+def _valid(text: Column, parsed: Column, keys: Column) -> Column:
+    """One object (braces around it), parsed without error by the strict
+    ``from_json``, listed by ``json_object_keys`` with unique top-level names.
+    Each parser refuses what the other lets pass (raw control characters;
+    single quotes), so together they accept strict JSON only."""
     braces = text.rlike(_OBJECT_START) & F.endswith(F.rtrim(text, F.lit(JSON_SPACE)), F.lit("}"))
     unique = keys.isNotNull() & (F.size(keys) == F.size(F.array_distinct(keys)))
-    return braces & F.when(text.rlike(_CONTROL), F.try_parse_json(text).isNotNull()).otherwise(unique)
+    return braces & parsed["_corrupt_record"].isNull() & unique
 
 
-def text_record(text: Column) -> Column:
-    """Struct of the eleven fields as text when ``text`` is one JSON object
-    with unique names, else NULL."""
-    return F.when(single_object(text), F.from_json(text, TEXT_RECORD_DDL))
+def single_object(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON object with no repeated
+    top-level name."""
+    parsed = F.from_json(text, "`_corrupt_record` string", STRICT_JSON)
+    return _valid(text, parsed, F.json_object_keys(text))
+
+
+def with_text_record(df: DataFrame, text: Column, keep=(), name: str = "_record") -> DataFrame:
+    """Columns ``keep`` and ``name``: the eleven fields as text when ``text``
+    is one JSON object with unique names, else NULL. The text is parsed once
+    (``from_json``) and its top-level names listed once; both are computed in
+    a projection of their own and the validity test refers to them."""
+    keep = list(keep)
+    staged = df.select(
+        *keep,
+        text.alias("_text"),
+        F.from_json(text, TEXT_RECORD_DDL, STRICT_JSON).alias("_parsed"),
+        F.json_object_keys(text).alias("_keys"),
+    )
+    valid = _valid(F.col("_text"), F.col("_parsed"), F.col("_keys"))
+    return staged.select(*keep, F.when(valid, F.col("_parsed")).alias(name))
 
 
 def int32_text(value: Column) -> Column:
@@ -105,7 +128,8 @@ def int32_text(value: Column) -> Column:
 
 
 def text_columns(record: Column, null_placeholders: bool = True) -> list[Column]:
-    """The eleven served columns from :func:`text_record`, in served order."""
+    """The eleven served columns from the record of :func:`with_text_record`,
+    in served order."""
     out = []
     for col in SERVED_COLUMNS:
         name = contract_name(col)

@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.records import text_columns, text_record, utf8_text
+from tidepool.functions.records import text_columns, utf8_text, with_text_record
 from tidepool.schema import STREAM_RECORD_SCHEMA
 
 
 def _records(df: DataFrame, text: Column | str, keep: tuple[str, ...], null_placeholders: bool) -> DataFrame:
     text = F.col(text) if isinstance(text, str) else text
-    staged = df.select(*keep, text_record(text).alias("_record"))
+    staged = with_text_record(df, text, keep)
     return staged.select(*keep, *text_columns(F.col("_record"), null_placeholders))
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.records import int32_text, json_object, json_type, text_columns, text_record
+from tidepool.functions.records import int32_text, json_object, json_type, text_columns, with_text_record
 from tidepool.operators.pins import changed_columns
 from tidepool.schema import CONTRACT_FIELDS, KEY, VALUE_COLUMNS
 
@@ -30,7 +30,7 @@ def assessed_objects(lake: DataFrame, keep=("object_key", "run_id", "landed_at")
     otherwise 'malformed', 'no_key' (index missing or JSON null) or 'bad_key'
     (index present but not a 32-bit integer)."""
     keep = list(keep)
-    staged = lake.select(*keep, text_record(F.col("body")).alias("_record"))
+    staged = with_text_record(lake, F.col("body"), keep)
     rec = F.col("_record")
     reason = (
         F.when(rec.isNull(), F.lit("malformed"))
@@ -181,6 +181,6 @@ def duplicate_bodies(lake: DataFrame) -> DataFrame:
 def preview(lake: DataFrame, n: int = 20) -> DataFrame:
     """First ``n`` valid objects by id_index (NULL last), then object_key,
     cleaned, before any dedup. A top-n: each task keeps n rows."""
-    staged = lake.select("object_key", text_record(F.col("body")).alias("_record")).where(F.col("_record").isNotNull())
+    staged = with_text_record(lake, F.col("body"), ["object_key"]).where(F.col("_record").isNotNull())
     rows = staged.select("object_key", *text_columns(F.col("_record")))
     return rows.orderBy(F.col(KEY).asc_nulls_last(), F.col("object_key")).limit(n)
