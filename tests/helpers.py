@@ -8,15 +8,15 @@ import pyarrow.parquet as pq
 
 from tidepool.session import local_session
 
-# The scale folders the tests run on: the regular small tables and the copy
-# with nulls, repeated rows and repeated keys.
-DATASETS = ["sf0.01", "odd"]
-
-
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+# The table sets the tests run on: the regular small tables and, where it is
+# present, the copy with nulls, repeated rows and repeated keys.
+DATASETS = ["sf0.01"] + (["odd"] if (data_root() / "odd").is_dir() else [])
+
+
 def make_session():
     s = local_session("tidepool-tests", cores="4", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
