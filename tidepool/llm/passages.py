@@ -7,7 +7,7 @@ hash. Phrases selected by different texts are confirmed as recurring.
 
 Documents are dealt to shards together with the recurring phrases they hold.
 Each shard compiles its phrases into an Aho-Corasick automaton and streams its
-documents through it. Only windows around located phrases can recur; they are
+documents through it. Only windows whose selected phrase is located can recur; they are
 digested, and the smallest document of each digest keeps its words. A shard's
 size does not depend on how many shards there are, so the work grows with the
 text.
@@ -37,31 +37,31 @@ def word_starts(joined: bytes) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(np.frombuffer(joined + b" ", np.uint8) == 32) + 1])
 
 
-def selected_phrases(joined: bytes, words: int) -> list[bytes]:
-    """The phrases with the lowest hash in some window of ``words`` words."""
+def lowest_phrases(joined: bytes, words: int) -> np.ndarray:
+    """For each window of ``words`` words the first word of its phrase with the
+    lowest hash."""
     at = word_starts(joined)
     if len(at) <= words:
-        return []
-    spans = list(zip(at[:-PHRASE_WORDS].tolist(), (at[PHRASE_WORDS:] - 1).tolist()))
+        return np.zeros(0, np.int64)
+    spans = zip(at[:-PHRASE_WORDS].tolist(), (at[PHRASE_WORDS:] - 1).tolist())
     hashes = np.array([xxhash.xxh64_intdigest(joined[a:b]) for a, b in spans], np.uint64)
     lowest = np.lib.stride_tricks.sliding_window_view(hashes, words - PHRASE_WORDS + 1).argmin(1)
-    chosen = np.unique(lowest + np.arange(len(lowest)))
-    return sorted({joined[slice(*spans[i])] for i in chosen})
+    return lowest + np.arange(len(lowest))
 
 
-def windows_near(joined: bytes, phrases: ahocorasick.Automaton, words: int) -> np.ndarray:
-    """First words of the windows that hold a phrase of the automaton, whose
-    entries stand between spaces and have their length as value."""
+def selected_phrases(joined: bytes, words: int) -> list[bytes]:
+    """The phrases with the lowest hash in some window of ``words`` words."""
     at = word_starts(joined)
-    count = len(at) - words
-    if count <= 0:
-        return np.zeros(0, np.int64)
-    ends = np.array([end + 1 - size for end, size in phrases.iter(f" {joined.decode('latin-1')} ")], np.int64)
-    first = np.searchsorted(at, ends)
-    step = np.zeros(count + 1, np.int64)
-    np.add.at(step, np.clip(first + PHRASE_WORDS - words, 0, count), 1)
-    np.add.at(step, np.clip(first + 1, 0, count), -1)
-    return np.flatnonzero(np.cumsum(step)[:count] > 0)
+    return sorted({joined[at[i] : at[i + PHRASE_WORDS] - 1] for i in np.unique(lowest_phrases(joined, words))})
+
+
+def recurring_windows(joined: bytes, phrases: ahocorasick.Automaton, words: int) -> np.ndarray:
+    """First words of the windows whose selected phrase is in the automaton,
+    whose entries stand between spaces and have their length as value."""
+    at = word_starts(joined)
+    found = np.array([end + 1 - size for end, size in phrases.iter(f" {joined.decode('latin-1')} ")], np.int64)
+    located = np.searchsorted(at, found)
+    return np.flatnonzero(np.isin(lowest_phrases(joined, words), located)) if len(located) else located
 
 
 def _summary(words: int):
@@ -100,7 +100,7 @@ def _located(words: int):
             for doc_id, text in zip(texts["doc_id"], texts["text"]):
                 joined = b" ".join((text.as_py() or "").encode().split())
                 key = (doc_id.as_py(), hashlib.sha256(joined).hexdigest())
-                starts = windows_near(joined, automaton, words) if key in owners else ()
+                starts = recurring_windows(joined, automaton, words) if key in owners else ()
                 owners.discard(key)
                 if len(starts):
                     at = word_starts(joined)
