@@ -166,7 +166,9 @@ def repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
     windows = located.select("doc_id", F.xxhash64("sha").alias("text_key"), F.explode(F.arrays_zip("starts", "digests")).alias("w")).select(
         "doc_id", "text_key", F.col("w.starts").cast("int").alias("start"), F.col("w.digests").alias("digest")
     )
-    owner = windows.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").drop("last")
+    # Stored, so that the join below deals out both sides anew and can split a
+    # passage that very many documents share.
+    owner = stored(windows.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").drop("last"), "owners")
     repeated = windows.join(owner, "digest").where("owner < doc_id").groupBy("doc_id", "text_key").agg(F.collect_list("start").alias("at"))
     cut = (
         located.select("doc_id", "sha", "words", F.xxhash64("sha").alias("text_key"))
