@@ -103,6 +103,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     classes.update({word: i for i, word in enumerate(own)})
     # Each ending also holds the words never seen, with the mass of one prior.
     mass[OWN_CLASSES:] = np.maximum(mass[OWN_CLASSES:], 0) + PRIOR
+    mass = np.maximum(mass, 1e-9)
     return Vocabulary(tokens, words, known, classes, mass)
 
 
@@ -137,7 +138,8 @@ class LogBilinear:
         odds = np.log(NOISE * self.noise).astype(np.float32)
         real = (hidden * self.out[target]).sum(1) + self.bias[target] - odds[target]
         fake = hidden @ self.out[noise].T + self.bias[noise] - odds[noise]
-        up, down = 1 / (1 + np.exp(np.clip(real, -30, 30))), -1 / (1 + np.exp(-np.clip(fake, -30, 30)))
+        # Logistic errors, as 1 - s(x) and -s(x) with s(x) = (1 + tanh(x / 2)) / 2.
+        up, down = 0.5 - 0.5 * np.tanh(0.5 * real), -0.5 - 0.5 * np.tanh(0.5 * fake)
         back = up[:, None] * self.out[target] + down @ self.out[noise]
         add_rows(near, context[:, 0], back)
         add_rows(far, context[:, 1], back)
@@ -147,7 +149,9 @@ class LogBilinear:
         add_rows(bias, noise, down.sum(0))
         grad /= len(target)
         squares += grad * grad
-        self.flat += RATE * grad / np.sqrt(squares + 1e-12)
+        grad *= np.float32(RATE)
+        grad /= np.sqrt(squares + np.float32(1e-12))
+        self.flat += grad
 
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Log scores of a class after the last word (with bias) and after the
@@ -159,18 +163,16 @@ class LogBilinear:
         return near, far, np.log(np.maximum(total, 1e-300)) + tops[0] + tops[1].T
 
 
-def sequences(texts: list[bytes], classes: Classes) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """Context pairs (last word, the one before) and targets of all texts, and
-    the number of targets of each. Before a text stand two ends."""
-    end, context, target, sizes = classes[END], [np.zeros((0, 2), np.int64)], [np.zeros(0, np.int64)], []
-    for text in texts:
-        words = spaced_words(text)
+def sequences(texts: list[list[bytes]], classes: Classes) -> tuple[np.ndarray, np.ndarray]:
+    """Context pairs (last word, the one before) and targets of all texts, given
+    as words. Before a text stand two ends."""
+    end, context, target = classes[END], [np.zeros((0, 2), np.int64)], [np.zeros(0, np.int64)]
+    for words in texts:
         s = np.full(len(words) + 3, end, np.int64)
         s[2:-1] = np.fromiter(map(classes.__getitem__, words), np.int64, len(words))
         context.append(np.stack([s[1:-1], s[:-2]], 1))
         target.append(s[2:])
-        sizes.append(len(words) + 1)
-    return np.concatenate(context), np.concatenate(target), sizes
+    return np.concatenate(context), np.concatenate(target)
 
 
 def train(docs: DataFrame, vocab: Vocabulary) -> LogBilinear:
@@ -186,7 +188,7 @@ def train(docs: DataFrame, vocab: Vocabulary) -> LogBilinear:
             classes, noise, flat = shared.value
             own, rng, squares, seen = LogBilinear(noise, flat), np.random.default_rng(i), np.zeros_like(flat), 0
             for batch in batches:
-                pairs, target, _ = sequences(utf8(batch.column(0)), classes)
+                pairs, target = sequences(list(map(spaced_words, utf8(batch.column(0)))), classes)
                 order = rng.permutation(len(target))
                 for at in range(0, len(order), BATCH):
                     step = order[at : at + BATCH]
@@ -225,10 +227,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         known, classes, inside, (near, far, norm) = shared.value
         rows = []
         for text in utf8(texts):
-            context, target, sizes = sequences([text], classes)
+            words = spaced_words(text)
+            context, target = sequences([words], classes)
             last, before = context.T
             model = float((near[last, target] + far[before, target] - norm[last, before]).sum(dtype=float)) / np.log(10)
-            words = [*spaced_words(text), END]
+            words.append(END)
             n = np.fromiter(map(known.get, words, [0] * len(words)), np.float64, len(words))
             frequent = np.log10(n[n > 0] + PRIOR).sum()
             rare = [w for w, c in zip(words, n.tolist()) if not c]
