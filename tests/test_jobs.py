@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_root, spark_rows
@@ -146,3 +147,44 @@ def test_publishing_twice_continues_offsets(spark, tmp_path):
     assert len(offsets) == 10 and len(set(offsets)) == 10
     later = set(offsets) - first
     assert len(later) == 5 and min(later) > max(first)
+
+
+def test_daily_load_can_be_repeated_with_the_same_arguments(spark, tmp_path):
+    root, places = str(data_root() / "sf0.01"), [str(tmp_path / n) for n in ("lake", "table", "rejects")]
+    write_runs(read_table(spark, root, "lake_objects"), places[0])
+    first = lake.run_daily_load(spark, *places)
+    rows = VersionedTable(spark, places[1]).read().count()
+    assert lake.run_daily_load(spark, *places) == first + 1
+    assert VersionedTable(spark, places[1]).read().count() == rows
+
+
+def test_incremental_load_waits_for_a_run_that_is_still_landing(spark, tmp_path):
+    root = str(data_root() / "sf0.01")
+    lake_root, table, rejects, ledger = (str(tmp_path / n) for n in ("lake", "table", "rejects", "ledger"))
+    objects = read_table(spark, root, "lake_objects")
+    runs = sorted(r[0] for r in objects.select("run_id").distinct().collect())[:2]
+    write_runs(objects.where(F.col("run_id").isin(*runs)), lake_root)
+    marker = tmp_path / "lake" / f"run_id={runs[1]}" / "_SUCCESS"
+    marker.unlink()
+    assert lake.run_incremental_load(spark, lake_root, table, rejects, ledger) == runs[:1]
+    marker.touch()
+    assert lake.run_incremental_load(spark, lake_root, table, rejects, ledger) == runs[1:]
+    assert lake.run_incremental_load(spark, lake_root, table, rejects, ledger) == []
+
+
+def test_quarantine_of_a_clean_lake_is_empty(spark, tmp_path):
+    rows = [("a/1.json", "a", None, '{"index": 1}')]
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, "object_key string, run_id string, landed_at timestamp, body string").write.parquet(str(folder / "lake_objects.parquet"))
+    assert lake.malformed_quarantine(spark, str(folder)).collect() == []
+
+
+def test_work_folder_must_be_shared_on_a_cluster():
+    from types import SimpleNamespace
+
+    from tidepool.session import checkpoint_root
+
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="spark://host:7077")
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: default), sparkContext=context)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)

@@ -71,8 +71,8 @@ def null_markers(column: Column) -> Column:
 # The cleaning rules only need each field as text: a JSON string's content, or
 # any other value's JSON text, and for the two integer fields digit text
 # (written as a JSON integer or as a digit string, both accepted). Reading the
-# eleven fields as text with ``from_json`` and checking validity apart is about
-# 1.6 times faster than building a VARIANT and reading typed fields from it.
+# eleven fields as text with ``from_json`` and checking validity apart is faster
+# than building a VARIANT and reading typed fields from it.
 
 # The eleven contract fields, all read as text, plus the column where a text
 # that fails to parse is kept.

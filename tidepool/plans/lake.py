@@ -20,9 +20,9 @@ from tidepool.operators import lake as lake_ops
 from tidepool.operators.clean import clean_messages
 from tidepool.sources import fs
 from tidepool.sources.keyed import VersionedTable
-from tidepool.sources.lake import read_lake, write_run, write_runs
+from tidepool.sources.lake import finished_runs, read_lake, read_object_files, write_run, write_runs
 from tidepool.session import fresh_dir
-from tidepool.sources.tables import read_table, spread, table_path
+from tidepool.sources.tables import read_table, table_path
 from tidepool.sources.topic import Topic
 from tidepool.schema import KEY
 
@@ -83,19 +83,27 @@ def landed_records(spark: SparkSession, lake_root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- keyed loads
 
+def new_folder(root: str) -> str:
+    """An unused folder under ``root``, named by the time of the load."""
+    return f"{root.rstrip('/')}/load-{dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H-%M-%SZ}-{uuid.uuid4().hex[:6]}"
+
+
 def run_daily_load(
     spark: SparkSession,
     lake_root: str,
     table_path: str,
-    quarantine_path: str,
+    quarantine_root: str,
     runs: list[str] | None = None,
+    one_file_per_record: bool = False,
 ) -> int:
     """The daily batch load: read the lake (fixed schema, only the given run
     folders when ``runs`` is set), clean every object, quarantine unparsable
     and keyless ones, and upsert the rest into the keyed table as a new
-    version. Running it again on the same lake gives the same table.
+    version. Running it again on the same lake gives the same table; each load
+    writes its rejects to a new folder under ``quarantine_root``. A lake of plain
+    JSON files with one record each is read with ``one_file_per_record``.
     Returns the committed table version."""
-    lake = read_lake(spark, lake_root)
+    lake = read_object_files(spark, lake_root) if one_file_per_record else read_lake(spark, lake_root)
     if runs is not None:
         lake = lake.where(F.col("run_id").isin(*runs))
     table = VersionedTable(spark, table_path)
@@ -103,14 +111,14 @@ def run_daily_load(
     try:
         assessed.where(F.col("reason").isNotNull()).select("object_key", "run_id", "reason").write.mode(
             "errorifexists"
-        ).parquet(quarantine_path)
+        ).parquet(new_folder(quarantine_root))
         cands = assessed.where(F.col("reason").isNull()).drop("reason")
         return table.commit(lake_ops.upsert(table.read(), cands))
     finally:
         assessed.unpersist()
 
 
-def run_full_rebuild(spark: SparkSession, lake_root: str, table_path: str, quarantine_path: str) -> int:
+def run_full_rebuild(spark: SparkSession, lake_root: str, table_path: str, quarantine_root: str) -> int:
     """Rebuild the keyed table from the whole lake, starting empty. The new
     version becomes visible only once completely written."""
     lake = read_lake(spark, lake_root)
@@ -118,7 +126,7 @@ def run_full_rebuild(spark: SparkSession, lake_root: str, table_path: str, quara
     try:
         assessed.where(F.col("reason").isNotNull()).select("object_key", "run_id", "reason").write.mode(
             "errorifexists"
-        ).parquet(quarantine_path)
+        ).parquet(new_folder(quarantine_root))
         cands = assessed.where(F.col("reason").isNull()).drop("reason")
         return VersionedTable(spark, table_path).commit(lake_ops.winners(cands))
     finally:
@@ -129,18 +137,19 @@ def run_full_rebuild(spark: SparkSession, lake_root: str, table_path: str, quara
 def run_incremental_load(
     spark: SparkSession, lake_root: str, table_path: str, quarantine_root: str, ledger_path: str
 ) -> list[str]:
-    """Upsert only lake runs not loaded before. Loaded run ids are kept in a
+    """Upsert only lake runs not loaded before; a run that is still being landed
+    waits for a later load. Loaded run ids are kept in a
     ledger (one small file per load, written after the table version); a
     restarted or repeated load finds nothing new and changes nothing.
     Returns the runs loaded now."""
     seen = set()
-    for name in fs.list_dirs(spark, ledger_path):
-        seen.update(spark.read.parquet(f"{ledger_path}/{name}").toPandas()["run_id"])
-    present = [n.split("=", 1)[1] for n in fs.list_dirs(spark, lake_root) if n.startswith("run_id=")]
-    new = sorted(r for r in present if r not in seen)
+    if fs.exists(spark, ledger_path):
+        ledger = spark.read.schema("run_id string").option("recursiveFileLookup", "true").parquet(ledger_path)
+        seen = {r["run_id"] for r in ledger.collect()}
+    new = sorted(set(finished_runs(spark, lake_root)) - seen)
     if not new:
         return []
-    run_daily_load(spark, lake_root, table_path, f"{quarantine_root.rstrip('/')}/{uuid.uuid4().hex[:12]}", runs=new)
+    run_daily_load(spark, lake_root, table_path, quarantine_root, runs=new)
     spark.createDataFrame([(r,) for r in new], "run_id string").write.parquet(
         f"{ledger_path.rstrip('/')}/load-{uuid.uuid4().hex[:12]}"
     )
@@ -158,7 +167,7 @@ def compact(spark: SparkSession, objects: DataFrame, lake_root: str, max_records
 # ---------------------------------------------------------------- reports over the tables
 
 def _lake(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "lake_objects"))
+    return read_table(spark, root, "lake_objects")
 
 
 def _served(spark: SparkSession, root: str) -> DataFrame:
@@ -220,7 +229,7 @@ def malformed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine malformed objects into a fresh rejects folder and list them."""
     rejects = fresh_dir(spark, "lake-malformed")
     quarantine_malformed(_lake(spark, root), rejects)
-    return spark.read.parquet(rejects).select("object_key", "run_id", "reason")
+    return spark.read.schema("object_key string, reason string, run_id string").parquet(rejects).select("object_key", "run_id", "reason")
 
 
 def run_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -247,7 +256,7 @@ def topic_lake_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Pin keys seen on only one side of topic and lake, with their row count
     on that side. Each side is reduced to one row per key before the join."""
     topic_keys = (
-        clean_messages(spread(read_table(spark, root, "pin_messages")), keep=())
+        clean_messages(read_table(spark, root, "pin_messages"), keep=())
         .where(F.col(KEY).isNotNull())
         .groupBy(KEY)
         .agg(F.count(F.lit(1)).alias("t"))

@@ -2,12 +2,13 @@
 
 Jobs that write intermediate tables or streaming checkpoints put them under
 the folder the cluster names in ``spark.checkpoint.dir``, which every executor
-can reach. Only when that setting is absent (a laptop, a unit test) is a
-private folder created and registered as the checkpoint directory.
+can reach. Only a local session (a laptop, a unit test) may leave that setting
+out and gets a private folder; on a cluster its absence is an error.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -37,6 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    master = spark.sparkContext.master
+    if not re.match(r"local(\[|$)", master):
+        raise RuntimeError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
     local = tempfile.mkdtemp(prefix="tidepool-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

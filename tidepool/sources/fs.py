@@ -18,6 +18,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it exists."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        fs.create(p).close()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote, with what is in it."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)

@@ -14,13 +14,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table; column pruning and filters reach the parquet scan."""
     return spark.read.parquet(table_path(root, name))
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan gives fewer input
-    partitions than that (a small table stored as one row group), so per-row
-    work such as JSON parsing runs in parallel. Large inputs already have more
-    splits than cores and are left alone (no extra shuffle)."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidepool.sources.lake import JSON_OPTIONS
 from tidepool.functions.contract import with_reasons
 from tidepool.functions.records import utf8_text
 from tidepool.functions.timeparts import utc_date
@@ -92,7 +93,7 @@ def lake_archive(
     landed = assessed.where("landed").select("date", "partition", "offset", "timestamp", "body")
     rejected = assessed.where(~F.col("landed")).select("date", "partition", "offset", "timestamp", "rejected_value")
     cp = checkpoint.rstrip("/")
-    q1 = _start(landed.writeStream.format("json").partitionBy("date"), f"{cp}/archive", trigger, archive)
+    q1 = _start(landed.writeStream.format("json").options(**JSON_OPTIONS).partitionBy("date"), f"{cp}/archive", trigger, archive)
     q2 = _start(rejected.writeStream.format("parquet").partitionBy("date"), f"{cp}/rejects", trigger, rejects)
     return [q1, q2]
 

@@ -1,11 +1,11 @@
-"""Sinks for micro-batch jobs, all safe to replay and none deleting files.
+"""Sinks for micro-batch jobs, all safe to replay.
 
 Structured Streaming delivers a micro-batch at least once to ``foreachBatch``:
 after a failure the same ``epoch_id`` comes again with the same rows. Every
 write here goes to a new folder ``epoch=<id>/attempt=<uuid>``; readers use
 only attempts whose write completed (``_SUCCESS``) and, within an epoch,
 only one of them. A replay therefore adds no rows, a half-written attempt is
-never read, and nothing written before is removed.
+never read.
 
 * :class:`SnapshotTable` keeps only the newest batch (replace semantics).
 * :class:`KeyedLog` is a keyed table as a base plus per-epoch change files;
@@ -51,13 +51,17 @@ def committed_epochs(spark: SparkSession, root: str) -> list[tuple[int, str]]:
 
 
 class SnapshotTable:
-    """A table replaced by every non-empty micro-batch."""
+    """A table replaced by every non-empty micro-batch. Of the batches that
+    this object wrote, the newest two stay: readers may still be on the last."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
+        self._written: list[str] = []
 
     def replace(self, rows: DataFrame, epoch_id: int) -> None:
-        write_attempt(rows, self.path, epoch_id)
+        self._written.append(write_attempt(rows, self.path, epoch_id))
+        while len(self._written) > 2:
+            fs.delete(self.spark, self._written.pop(0))
 
     def read(self) -> DataFrame | None:
         """Rows of the newest complete batch, or None before the first one."""
@@ -74,7 +78,8 @@ class KeyedLog:
     below every change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], compact_every: int = 50):
+        self.compact_every = compact_every
         self.spark, self.path = spark, path.rstrip("/")
         self.keys, self.columns = list(keys), list(columns)
 
@@ -92,15 +97,18 @@ class KeyedLog:
 
     def write(self, rows: DataFrame, order: Column, epoch_id: int) -> None:
         """Write one micro-batch of changes; a replayed epoch is written as a
-        new attempt and read only once."""
+        new attempt and read only once. Every ``compact_every`` epochs the
+        changes so far are folded, so readers merge a bounded number."""
         write_attempt(rows.select(*self.keys, *self.columns, order.alias("_order")), self.changes_path, epoch_id)
+        if (epoch_id + 1) % self.compact_every == 0:
+            self.compact()
 
     def _compacted(self) -> tuple[int, str] | None:
         """(last epoch folded in, folder) of the newest completed compaction."""
         done = []
         for name in fs.list_dirs(self.spark, self.path):
             if name.startswith("compacted-") and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                done.append((int(name.split("-", 1)[1]), f"{self.path}/{name}"))
+                done.append((int(name.split("-")[1]), f"{self.path}/{name}"))
         return max(done) if done else None
 
     def _parts(self) -> list[DataFrame]:
@@ -144,16 +152,18 @@ class KeyedLog:
 
     def compact(self) -> str | None:
         """Fold every committed change epoch into a new folder
-        ``compacted-<last epoch>`` (with each key's winning source and order
+        ``compacted-<last epoch>-<id>`` (with each key's winning source and order
         kept, so later changes still compare correctly). Readers switch to it once it
         is complete; nothing is deleted. Returns the folder, or None when
         there is nothing to fold."""
         epochs = committed_epochs(self.spark, self.changes_path)
         if not epochs:
             return None
-        last = epochs[-1][0]
+        last, done = epochs[-1][0], self._compacted()
+        if done and done[0] >= last:
+            return None
         merged = self._merged()
-        out = f"{self.path}/compacted-{last:012d}"
+        out = f"{self.path}/compacted-{last:012d}-{uuid.uuid4().hex[:12]}"
         merged.select(
             *self.keys, *[F.col(f"_v.{c}").alias(c) for c in self.columns], "_src", F.col("_o").alias("_order")
         ).write.mode("errorifexists").parquet(out)
