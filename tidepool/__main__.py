@@ -71,8 +71,35 @@ REPORTS = {
 }
 
 
+# Jobs on given locations, with what each location is for.
+JOBS = {
+    "daily-load": (lake.run_daily_load, ["lake", "table", "rejects"]),
+    "incremental-load": (lake.run_incremental_load, ["lake", "table", "rejects", "ledger"]),
+    "full-rebuild": (lake.run_full_rebuild, ["lake", "table", "rejects"]),
+}
+
+
+def run_job(name: str, argv: list[str]) -> int:
+    """Run one load on the locations given and print what it returns."""
+    job, places = JOBS[name]
+    parser = argparse.ArgumentParser(prog=f"python -m tidepool {name}", description=job.__doc__)
+    for place in places:
+        parser.add_argument(place)
+    if job is lake.run_daily_load:
+        parser.add_argument("--one-file-per-record", action="store_true", help="the lake holds plain JSON files")
+    args = vars(parser.parse_args(argv))
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.builder.appName(f"tidepool-{name}").getOrCreate()
+    print(job(spark, *[args.pop(place) for place in places], **args))
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
-    """Parse arguments and run one report."""
+    """Parse arguments and run one report or job."""
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] in JOBS:
+        return run_job(argv[0], argv[1:])
     parser = argparse.ArgumentParser(prog="python -m tidepool", description=__doc__.splitlines()[0])
     parser.add_argument("report", nargs="?")
     parser.add_argument("tables_root", nargs="?")
