@@ -54,3 +54,8 @@ def test_cutoff_filter_reaches_the_scan(spark):
 def test_served_report_reads_only_needed_columns(spark):
     p = plan(lake.served_after_load(spark, root()).groupBy("category").count())
     assert "ReadSchema: struct<id_index:bigint,category:string>" in p
+
+
+def test_loads_scan_the_lake_at_most_once(spark):
+    for df in (lake.served_after_load(spark, root()), lake.change_log(spark, root())):
+        assert plan(df).count("body:string") <= 1

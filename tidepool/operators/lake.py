@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.records import int32_text, json_object, json_type, text_columns, with_text_record
 from tidepool.operators.pins import changed_columns
 from tidepool.schema import CONTRACT_FIELDS, KEY, VALUE_COLUMNS
+from tidepool.session import stored
 
 
 def body_problem(body: Column) -> Column:
@@ -71,12 +72,13 @@ def upsert(served: DataFrame, cands: DataFrame) -> DataFrame:
     candidate keep their row.
 
     Only the candidates are shuffled (to pick one winner per key, with
-    partial aggregation absorbing hot keys). The served table is filtered by
+    partial aggregation absorbing hot keys), and the winners are stored, so the
+    lake is read and parsed once. The served table is filtered by
     an anti join on the winners' keys: when AQE measures those keys small
     enough it broadcasts them and the served table streams through without a
     shuffle; otherwise both sides are hash-partitioned on the key.
     """
-    win = winners(cands)
+    win = stored(winners(cands), "winners")
     current = served.select(F.col(KEY).cast("int").alias(KEY), *VALUE_COLUMNS)
     kept = current.join(win.select(KEY), KEY, "left_anti")
     return kept.unionByName(win)
@@ -84,26 +86,15 @@ def upsert(served: DataFrame, cands: DataFrame) -> DataFrame:
 
 def change_log(served: DataFrame, cands: DataFrame) -> DataFrame:
     """For each key with a winning candidate: 'insert', 'update' (with the
-    changed columns in served order) or 'unchanged'.
-
-    The winners are the preserved side and the small one: an inner join
-    finds the served rows they touch (the winners can be broadcast), and the
-    winners without a match are found against those matches only, so the
-    served table is never the build side nor shuffled when the winners are
-    small."""
+    changed columns in served order) or 'unchanged'. One pass over the lake
+    and one over the served table."""
     win = winners(cands).select(KEY, _values().alias("n"))
     cur = served.select(F.col(KEY).cast("int").alias(KEY), _values().alias("s"))
-    matched = win.join(cur, KEY)
-    diff = changed_columns("s", "n")
-    updates = matched.select(
-        KEY,
-        F.when(F.size(diff) > 0, "update").otherwise("unchanged").alias("action"),
-        diff.alias("changed_columns"),
-    )
-    inserts = win.join(matched.select(KEY), KEY, "left_anti").select(
-        KEY, F.lit("insert").alias("action"), F.array().cast("array<string>").alias("changed_columns")
-    )
-    return updates.unionByName(inserts)
+    new = F.col("s").isNull()
+    diff = F.when(new, F.array().cast("array<string>")).otherwise(changed_columns("s", "n"))
+    action = F.when(new, "insert").when(F.size("changed_columns") > 0, "update").otherwise("unchanged")
+    joined = win.join(cur, KEY, "left").select(KEY, "s", diff.alias("changed_columns"))
+    return joined.select(KEY, action.alias("action"), "changed_columns")
 
 
 _KIND_COLUMNS = ("strings", "integers", "other_numbers", "booleans", "nulls", "objects_nested", "arrays")
@@ -111,16 +102,16 @@ _KIND_COLUMNS = ("strings", "integers", "other_numbers", "booleans", "nulls", "o
 
 def _kind(value: Column, body: Column, name: Column) -> Column:
     """JSON type of a top-level value. VARIANT drops trailing fraction zeros
-    (``7.0`` becomes DECIMAL(1,0)), so only for whole decimals is the raw
-    number text read back (with ``from_json``, evaluated in that branch only)
-    to see whether it was written with a '.' or an exponent."""
+    (``7.0`` becomes DECIMAL(1,0)) and holds very long integers as DOUBLE, so
+    for these two the number text is read back (with ``from_json``, evaluated in
+    that branch only) to see whether it has a '.' or an exponent."""
     t = json_type(value)
     raw = F.from_json(body, "map<string,string>")[name]
     return (
         F.when(t == "STRING", "strings")
         .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integers")
-        .when(t.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.when(raw.rlike(r"^-?[0-9]+\z"), "integers").otherwise("other_numbers"))
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "other_numbers")
+        .when(t.rlike(r"^(DECIMAL\([0-9]+,0\)|DOUBLE)$"), F.when(raw.rlike(r"^-?[0-9]+\z"), "integers").otherwise("other_numbers"))
+        .when(t.startswith("DECIMAL") | (t == "FLOAT"), "other_numbers")
         .when(t == "BOOLEAN", "booleans")
         .when(t == "VOID", "nulls")
         .when(t.startswith("OBJECT"), "objects_nested")
@@ -130,13 +121,11 @@ def _kind(value: Column, body: Column, name: Column) -> Column:
 
 def schema_drift(lake: DataFrame) -> DataFrame:
     """Per top-level field name of valid objects: objects holding it and the
-    count per JSON type; ``in_contract`` marks the eleven contract names."""
-    obj = json_object(F.col("body"))
-    valid = lake.select(obj.alias("o"), "body").where(F.col("o").isNotNull())
-    fields = valid.select(
-        F.explode(F.try_variant_get("o", "$", "map<string,variant>")).alias("field", "value"), "body"
-    )
-    typed = fields.select("field", _kind(F.col("value"), F.col("body"), F.col("field")).alias("kind"))
+    count per JSON type; ``in_contract`` marks the eleven contract names. Types
+    are found before a body is split into its fields, so no body is copied."""
+    values = F.map_entries(F.try_variant_get(json_object(F.col("body")), "$", "map<string,variant>"))
+    kinds = F.transform(values, lambda e: F.struct(e["key"].alias("field"), _kind(e["value"], F.col("body"), e["key"]).alias("kind")))
+    typed = lake.select(F.inline(kinds))
     counts = typed.groupBy("field").agg(
         F.count(F.lit(1)).alias("objects"),
         *[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in _KIND_COLUMNS],

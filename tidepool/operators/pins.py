@@ -8,12 +8,11 @@ so a pin key carrying a large share of the topic does not become one task.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.timeparts import utc_date
-from tidepool.operators.sequence import hour_block, with_neighbors
+from tidepool.operators.sequence import in_even_blocks, with_neighbors
 from tidepool.operators.topic import ARRIVAL_ORDER
 from tidepool.schema import KEY, MARKER_HOME, MARKERS, SERVED_COLUMNS, SERVED_STRING_COLUMNS, VALUE_COLUMNS
 
@@ -193,41 +192,27 @@ def hot_keys(records: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def _misra_gries(capacity: int):
-    """Function summarising one partition's keys with ``capacity`` Misra-Gries
-    counters. Each estimate undercounts its key by at most
-    (rows seen) / (capacity + 1). Batches are counted with pandas, so no
-    per-row Python loop runs. Built as a closure so workers need no import of
-    this package."""
-    key = KEY
-
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[key].dropna().astype("int64").value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({key: counters.index.astype("int32"), "count": counters.values.astype("int64")})
-
-    return summarize
-
-
-def approx_hot_keys(records: DataFrame, share: float = 0.01, error: float = 0.0005) -> DataFrame:
+def approx_hot_keys(records: DataFrame, share: float = 0.01, tracked: int = 10_000, groups: int = 1024) -> DataFrame:
     """Heavy keys in one pass with bounded memory per task.
 
-    Every partition keeps a Misra-Gries summary of ``1/error`` counters, so the
-    summed estimate of a key undercounts it by at most ``error`` of all rows.
-    Keys whose estimate exceeds ``share - error`` are returned; with the
-    defaults that includes every key above 1% and none below 0.95%.
+    Each sketch tracks ``tracked`` keys and overstates a count by at most
+    0.03% of all rows, so every key above ``share`` is returned and none more
+    than that below it. Sketches of the tasks are first merged in ``groups``
+    groups, so the last step merges a fixed number of them however many tasks
+    read the topic.
     """
-    capacity = int(1 / error)
-    total = records.agg(F.count(F.lit(1))).scalar()
-    summaries = records.select(KEY).mapInPandas(_misra_gries(capacity), schema=f"{KEY} int, count long")
-    est = summaries.groupBy(KEY).agg(F.sum("count").alias("est"))
-    return est.where(F.col("est") > F.lit(share - error) * total).select(
-        KEY, F.col("est").cast("double").alias("messages_est")
+    sketch = F.expr(f"approx_top_k_accumulate({KEY}, {tracked}) FILTER (WHERE {KEY} IS NOT NULL)")
+    group = F.pmod(F.spark_partition_id(), F.lit(groups))
+    merged = (
+        records.select(KEY, group.alias("g"))
+        .groupBy("g")
+        .agg(sketch.alias("s"), F.count(F.lit(1)).alias("n"))
+        .groupBy(F.lit(1))
+        .agg(F.expr(f"approx_top_k_combine(s, {tracked})").alias("s"), F.sum("n").alias("total"))
+    )
+    top = merged.select("total", F.inline(F.expr(f"approx_top_k_estimate(s, {int(2 / share)})")).alias("item", "count"))
+    return top.where(F.col("count") > F.lit(share) * F.col("total")).select(
+        F.col("item").alias(KEY), F.col("count").cast("double").alias("messages_est")
     )
 
 
@@ -263,21 +248,23 @@ def version_history(records: DataFrame) -> DataFrame:
     """Every version of every pin: a version starts at a key's first message
     and wherever the ten value columns change from the previous message.
 
-    Neighbours are found per (key, hour) and stitched across hours, so the
-    work for a very busy key is spread over many tasks.
+    Neighbours are found within even ranges of the ordered rows and stitched
+    across their borders, so the work for a very busy key, even one busy within
+    a single hour, is spread over many tasks. Versions are compared by digest.
     """
     order = list(ARRIVAL_ORDER)
-    rows = keyed(records).select(KEY, *order, _values().alias("vals"), hour_block("timestamp").alias("_hour"))
-    rows = with_neighbors(rows, [KEY], order, "_hour", "vals", prev_name="prev", position_name="pos", count_name="total")
-    starts = rows.where(F.col("prev").isNull() | ~F.col("prev.v").eqNullSafe(F.col("vals"))).drop("prev")
+    digest = F.sha2(F.to_json(_values(), {"ignoreNullFields": "false"}), 256)
+    rows = in_even_blocks(keyed(records).select(KEY, *order, *VALUE_COLUMNS, digest.alias("digest")), [KEY, *order])
+    rows = with_neighbors(rows, [KEY], order, "block", "digest", prev_name="prev", position_name="pos", count_name="total")
+    starts = rows.where(F.col("prev").isNull() | (F.col("prev.v") != F.col("digest"))).drop("prev", "digest")
     starts = starts.withColumn("start", F.struct(F.col("timestamp").alias("ts"), F.col("pos").alias("pos")))
     # Same block column: this scan reuses the first one's partitioning.
-    starts = with_neighbors(starts, [KEY], order, "_hour", "start", next_name="next", position_name="version")
+    starts = with_neighbors(starts, [KEY], order, "block", "start", next_name="next", position_name="version")
     return starts.select(
         KEY,
         F.col("version").cast("int").alias("version"),
         F.col("timestamp").alias("valid_from"),
         F.col("next.v.ts").alias("valid_to"),
         (F.coalesce(F.col("next.v.pos"), F.col("total") + 1) - F.col("pos")).cast("long").alias("messages"),
-        *[F.col(f"vals.{c}").alias(c) for c in VALUE_COLUMNS],
+        *VALUE_COLUMNS,
     )

@@ -5,8 +5,8 @@ one task. On the topic one pin key (or one topic partition) can carry a large
 share of all messages, so that task would do a large share of the job alone.
 
 These helpers split each key's ordered rows into *blocks* (a caller-chosen
-column that rises with the order, such as an offset range or an hour of event
-time). Each block is scanned by its own window, a one-row-per-block summary is
+column that rises with the order, such as an offset range, or the even ranges
+that :func:`in_even_blocks` makes). Each block is scanned by its own window, a one-row-per-block summary is
 scanned per key to carry values across block borders, and the two are joined
 back. The per-key window then only sees one row per block, and the heavy work
 is spread over (key, block) groups.
@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import stored
+
 _BLOCK = "_block"
 
 
@@ -29,9 +31,12 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
-def hour_block(ts: str) -> Column:
-    """Hour of event time since the epoch, a block column for time-ordered keys."""
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(3_600_000_000))
+def in_even_blocks(df: DataFrame, order: Sequence[str], name: str = "block") -> DataFrame:
+    """``df`` with a block column of about equally many rows a block, however
+    its keys and times are spread. ``order`` starts with the keys. The rows are
+    stored, because another run could draw the borders elsewhere."""
+    ranged = df.repartitionByRange(*_cols(order))
+    return stored(ranged.withColumn(name, F.spark_partition_id()), "ordered-rows")
 
 
 def offset_block(offset: str, size: int = 1 << 20) -> Column:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.records import single_object, utf8_text
 from tidepool.functions.timeparts import seconds_between, utc_hour
-from tidepool.operators.sequence import offset_block, with_prior_max
+from tidepool.operators.sequence import in_even_blocks, offset_block, with_neighbors, with_prior_max
 
 # Messages are ordered by producer time, then partition, then offset.
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
+HOUR_MICROS = 3_600_000_000
 
 
 def _value_bytes():
@@ -85,18 +86,25 @@ def late_messages(messages: DataFrame, block_size: int = 1 << 20) -> DataFrame:
 
 def take_first_n(messages: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` messages by timestamp, partition and offset, numbered
-    from 0. ``n`` larger than the topic gives every message."""
+    from 0. ``n`` larger than the topic gives every message.
+
+    Counts per hour tell how far the topic must be read. These messages are
+    numbered in even ranges, so a large ``n`` does not end in one task."""
     if n < 0:
         raise ValueError(f"n must not be negative, got {n}")
-    first = messages.orderBy(*ARRIVAL_ORDER).limit(n)
-    # At most n rows reach this window, so one task is enough.
-    w = Window.orderBy(*ARRIVAL_ORDER)
-    return first.select(
-        (F.row_number().over(w) - 1).cast("int").alias("n"),
-        "partition",
-        "offset",
-        "timestamp",
-        utf8_text(F.col("value")).alias("value"),
+    hour = F.floor(F.unix_micros("timestamp") / F.lit(HOUR_MICROS))
+    hours = messages.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("rows"))
+    before = F.sum("rows").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    last = hours.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < n).agg(F.max("hour")).first()[0]
+    reached = F.col("timestamp").isNull()
+    if last is not None:
+        reached |= F.col("timestamp") < F.timestamp_micros(F.lit((last + 1) * HOUR_MICROS))
+    first = messages.where(reached).select("partition", "offset", "timestamp", utf8_text(F.col("value")).alias("value"))
+    numbered = with_neighbors(in_even_blocks(first, ARRIVAL_ORDER), [], ARRIVAL_ORDER, "block", "offset", position_name="n")
+    return (
+        numbered.where(F.col("n") <= n)
+        .select((F.col("n") - 1).cast("int").alias("n"), "partition", "offset", "timestamp", "value")
+        .orderBy("n")
     )
 
 

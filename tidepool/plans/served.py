@@ -74,11 +74,12 @@ def served_media_mix(spark: SparkSession, root: str) -> DataFrame:
 def served_republish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the served table after the load as keyless messages to a new
     file-backed topic (under the session's checkpoint root) and return each
-    key with its message value."""
+    key with its message value, as read back from the topic."""
     rows = republish(served_after_load(spark, root))
     topic = Topic("pin_republish", path=fresh_dir(spark, "republish-topic"))
     topic.write(rows.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value")))
-    return rows
+    value = F.col("value").cast("string")
+    return topic.read(spark).select(F.get_json_object(value, "$.index").cast("int").alias(KEY), value.alias("value"))
 
 
 def served_null_profile(spark: SparkSession, root: str) -> DataFrame:

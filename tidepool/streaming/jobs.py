@@ -98,43 +98,44 @@ def lake_archive(
     return [q1, q2]
 
 
-def dedup_retries(messages: DataFrame, kept: KeyedLog, nulls: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Keep, for every distinct value, its earliest message by (timestamp,
-    partition, offset); messages with a NULL value are all kept.
-
-    The earliest message per value digest is streaming aggregation state
-    (checkpointed, so it survives restarts). Each batch emits the digests it
-    changed (update mode) and the sink replaces them in a table keyed by
-    digest, the later epoch winning.
+def dedup_retries(messages: DataFrame, first: KeyedLog, archive: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Find, for every distinct value, its earliest message by (timestamp,
+    partition, offset). :func:`without_retries` reads the result.
+
+    The state (checkpointed, so it survives restarts) and the table ``first``
+    hold a digest and a position per value; the messages themselves are appended
+    to ``archive``. Each batch emits the digests it changed (update mode) and
+    the sink replaces them, the later epoch winning.
     """
     cp = checkpoint.rstrip("/")
-    first = F.struct("timestamp", "partition", "offset")
-    with_value = messages.where(F.col("value").isNotNull())
     earliest = (
-        with_value.select(F.sha2(F.col("value"), 256).alias("digest"), first.alias("o"), "value")
-        .groupBy("digest")
-        .agg(F.min_by(F.struct("o", "value"), "o").alias("m"))
-        .select(
-            "digest",
-            F.col("m.o.partition").alias("partition"),
-            F.col("m.o.offset").alias("offset"),
-            F.col("m.o.timestamp").alias("timestamp"),
-            utf8_text(F.col("m.value")).alias("value"),
-        )
+        messages.where(F.col("value").isNotNull())
+        .groupBy(F.sha2("value", 256).alias("digest"))
+        .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("o"))
+        .select("digest", "o.partition", "o.offset")
     )
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         if not batch.isEmpty():
-            kept.write(batch, F.lit(epoch_id), epoch_id)
+            first.write(batch, F.lit(epoch_id), epoch_id)
 
-    q1 = _start(earliest.writeStream.outputMode("update").foreachBatch(upsert), f"{cp}/kept", trigger)
-    null_rows = messages.where(F.col("value").isNull()).select(
-        "partition", "offset", "timestamp", F.lit(None).cast("string").alias("value")
-    )
-    q2 = _start(null_rows.writeStream.format("parquet"), f"{cp}/nulls", trigger, nulls)
+    q1 = _start(earliest.writeStream.outputMode("update").foreachBatch(upsert), f"{cp}/first", trigger)
+    rows = messages.select("partition", "offset", "timestamp", utf8_text(F.col("value")).alias("value"))
+    q2 = _start(rows.writeStream.format("parquet"), f"{cp}/archive", trigger, archive)
     return [q1, q2]
 
 
+def without_retries(archive: DataFrame, first: DataFrame | None) -> DataFrame:
+    """The archived messages without those whose value repeats an earlier one;
+    messages with a NULL value all stay. A message read twice counts once."""
+    nulls = archive.where(F.col("value").isNull())
+    if first is None:
+        return nulls
+    position = ["partition", "offset"]
+    kept = archive.where(F.col("value").isNotNull()).join(first.select(*position), position, "left_semi")
+    return kept.dropDuplicates(position).unionByName(nulls)
+
+
 def validate_quarantine(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Check every message against the strict record contract and write the
     failing ones, with their reasons, to a quarantine table (exactly-once
