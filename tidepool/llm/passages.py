@@ -148,9 +148,9 @@ def repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
     first = base.groupBy("sha").agg(F.min("doc_id").alias("first_id"))
     recurring = (
         base.where("doc_id is not null")
-        .select("sha", shard, F.explode("phrases").alias("phrase"))
+        .select(F.xxhash64("sha").alias("text_key"), shard, F.explode("phrases").alias("phrase"))
         .groupBy("phrase")
-        .agg(F.min("sha").alias("a"), F.max("sha").alias("b"), F.collect_set("shard").alias("shards"))
+        .agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"), F.collect_set("shard").alias("shards"))
         .where("a < b")
         .select(F.explode("shards").alias("shard"), "phrase", F.lit(None).cast("bigint").alias("doc_id"), F.lit(None).cast("string").alias("sha"))
     )
