@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.text import spaced_words, stored, utf8
+from tidepool.llm.text import spaced_words, utf8
+from tidepool.session import stored
 from tidepool.sources.tables import read_table
 
 OWN_CLASSES = 1000

@@ -1,11 +1,8 @@
-"""Words of a text, on its UTF-8 bytes, and intermediate tables."""
+"""Words of a text, on its UTF-8 bytes."""
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from tidepool.session import fresh_dir
 
 # Lower-cases A-Z; every ASCII byte that is no letter or digit becomes a space.
 _WORD_BYTES = bytes(
@@ -26,11 +23,3 @@ def spaced_words(text: bytes) -> list[bytes]:
 def plain_text(text: bytes) -> bytes:
     """The text with A-Z lower-cased and ASCII punctuation turned into spaces."""
     return text.translate(_WORD_BYTES)
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back, so later
-    steps neither recompute it nor depend on the executors that made it."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
