@@ -13,6 +13,9 @@ import argparse
 import sys
 
 from tidepool.plans import classifier, intake, lake, monitoring, served, topic
+from tidepool.sources.topic import Topic
+from tidepool.streaming import jobs
+from tidepool.streaming.sinks import JdbcTable, SnapshotTable
 
 REPORTS = {
     "clean_records": topic.clean_records,
@@ -79,6 +82,12 @@ JOBS = {
 }
 
 
+STREAMS = {
+    "stream-snapshot": "Replace a table by each batch of cleaned messages.",
+    "stream-history": "Append every cleaned message to a table.",
+}
+
+
 def run_job(name: str, argv: list[str]) -> int:
     """Run one load on the locations given and print what it returns."""
     job, places = JOBS[name]
@@ -95,11 +104,40 @@ def run_job(name: str, argv: list[str]) -> int:
     return 0
 
 
+def run_stream(name: str, argv: list[str]) -> int:
+    """Clean the messages of a topic as they arrive, until stopped."""
+    parser = argparse.ArgumentParser(prog=f"python -m tidepool {name}", description=STREAMS[name])
+    parser.add_argument("topic", help="topic name with --servers, otherwise a folder of message files")
+    parser.add_argument("target", help="folder of the table, or a jdbc: address with --table")
+    parser.add_argument("checkpoint", help="folder that remembers what was read")
+    parser.add_argument("--servers", help="Kafka bootstrap servers")
+    parser.add_argument("--table", help="relational table to replace")
+    parser.add_argument("--once", action="store_true", help="stop when all that is there has been read")
+    args = parser.parse_args(argv)
+    if args.target.startswith("jdbc:") and (name != "stream-snapshot" or not args.table):
+        parser.error("a jdbc: address needs stream-snapshot and --table")
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.builder.appName(f"tidepool-{name}").getOrCreate()
+    source = Topic(args.topic, args.servers, None if args.servers else args.topic)
+    trigger = {"availableNow": True} if args.once else None
+    messages = source.read_stream(spark)
+    if name == "stream-history":
+        query = jobs.append_history(messages, args.target, args.checkpoint, trigger)
+    else:
+        table = JdbcTable(args.target, args.table) if args.table else SnapshotTable(spark, args.target)
+        query = jobs.snapshot_load(messages, table, args.checkpoint, trigger)
+    query.awaitTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse arguments and run one report or job."""
     argv = sys.argv[1:] if argv is None else argv
     if argv and argv[0] in JOBS:
         return run_job(argv[0], argv[1:])
+    if argv and argv[0] in STREAMS:
+        return run_stream(argv[0], argv[1:])
     parser = argparse.ArgumentParser(prog="python -m tidepool", description=__doc__.splitlines()[0])
     parser.add_argument("report", nargs="?")
     parser.add_argument("tables_root", nargs="?")

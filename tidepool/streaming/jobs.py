@@ -26,7 +26,7 @@ from tidepool.functions.timeparts import utc_date
 from tidepool.operators.clean import clean_messages
 from tidepool.plans.lake import landable
 from tidepool.schema import KEY, SERVED_COLUMNS, VALUE_COLUMNS
-from tidepool.streaming.sinks import KeyedLog, SnapshotTable, write_attempt
+from tidepool.streaming.sinks import JdbcTable, KeyedLog, SnapshotTable, write_attempt
 
 
 def _start(writer, checkpoint: str, trigger: dict | None, path: str | None = None) -> StreamingQuery:
@@ -36,7 +36,7 @@ def _start(writer, checkpoint: str, trigger: dict | None, path: str | None = Non
     return writer.start(path) if path else writer.start()
 
 
-def snapshot_load(messages: DataFrame, snapshot: SnapshotTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def snapshot_load(messages: DataFrame, snapshot: SnapshotTable | JdbcTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Clean each micro-batch and make it the whole snapshot table. An empty
     batch leaves the table as it is."""
     cleaned = clean_messages(messages, keep=()).select(*SERVED_COLUMNS)

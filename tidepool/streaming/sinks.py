@@ -7,7 +7,8 @@ only attempts whose write completed (``_SUCCESS``) and, within an epoch,
 only one of them. A replay therefore adds no rows, a half-written attempt is
 never read.
 
-* :class:`SnapshotTable` keeps only the newest batch (replace semantics).
+* :class:`SnapshotTable` keeps only the newest batch (replace semantics);
+  :class:`JdbcTable` does the same in a relational database.
 * :class:`KeyedLog` is a keyed table as a base plus per-epoch change files;
   readers take the greatest version of each key. A micro-batch writes only
   its own rows, so its cost does not grow with the table, and
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,3 +177,16 @@ def write_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str]
     semantics of a relational serving store; the driver jar must be on the
     classpath."""
     rows.write.jdbc(url, table, mode=mode, properties=properties)
+
+
+@dataclass(frozen=True)
+class JdbcTable:
+    """A relational table replaced by every non-empty micro-batch. A replayed
+    batch replaces the table with the same rows."""
+
+    url: str
+    table: str
+    properties: dict[str, str] = field(default_factory=dict)
+
+    def replace(self, rows: DataFrame, epoch_id: int) -> None:
+        write_jdbc(rows, self.url, self.table, self.properties)
