@@ -108,19 +108,18 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(tokens, words, known, classes, mass)
 
 
-def add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add each row of ``values`` to a row of ``table``; rows may repeat."""
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order]
-    first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-    table[rows[first]] += np.add.reduceat(values[order], first, axis=0)
+def row_sums(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Table of ``size`` rows with the sum of the ``values`` of each row number."""
+    cells = rows[:, None] * values.shape[1] + np.arange(values.shape[1])
+    return np.bincount(cells.ravel(), values.ravel(), size * values.shape[1])
 
 
 class LogBilinear:
     """Parameters as one array: two context tables, the class table, biases."""
 
     def __init__(self, noise: np.ndarray, flat: np.ndarray | None = None):
-        self.noise, size = noise, len(noise)
+        self.noise, self.mass, size = noise, np.cumsum(noise), len(noise)
+        self.odds = np.log(NOISE * noise).astype(np.float32)
         if flat is None:
             start = np.random.default_rng(1).normal(0, 0.1, (3, size, DIMS))
             flat = np.concatenate([start.ravel(), np.log(noise)])
@@ -131,27 +130,36 @@ class LogBilinear:
     def learn(self, context: np.ndarray, target: np.ndarray, rng: np.random.Generator, squares: np.ndarray) -> None:
         """One step of noise-contrastive estimation, with AdaGrad rates. The
         noise words are shared by the examples of the step."""
-        grad = np.zeros_like(self.flat)
-        near, far, out = grad[: -len(self.noise)].reshape(3, len(self.noise), DIMS)
-        bias = grad[-len(self.noise) :]
-        noise = np.searchsorted(np.cumsum(self.noise), rng.random(NOISE)).clip(0, len(self.noise) - 1)
-        hidden = self.near[context[:, 0]] + self.far[context[:, 1]]
-        odds = np.log(NOISE * self.noise).astype(np.float32)
-        real = (hidden * self.out[target]).sum(1) + self.bias[target] - odds[target]
-        fake = hidden @ self.out[noise].T + self.bias[noise] - odds[noise]
-        # Logistic errors, as 1 - s(x) and -s(x) with s(x) = (1 + tanh(x / 2)) / 2.
-        up, down = 0.5 - 0.5 * np.tanh(0.5 * real), -0.5 - 0.5 * np.tanh(0.5 * fake)
-        back = up[:, None] * self.out[target] + down @ self.out[noise]
-        add_rows(near, context[:, 0], back)
-        add_rows(far, context[:, 1], back)
-        add_rows(out, target, up[:, None] * hidden)
-        add_rows(out, noise, down.T @ hidden)
-        add_rows(bias, target, up)
-        add_rows(bias, noise, down.sum(0))
+        size = len(self.noise)
+        noise = np.searchsorted(self.mass, rng.random(NOISE)).clip(0, size - 1)
+        hidden = self.near.take(context[:, 0], 0)
+        hidden += self.far.take(context[:, 1], 0)
+        real, fake, shift = self.out.take(target, 0), self.out.take(noise, 0), self.bias - self.odds
+        # Logistic errors, 1 - s(x) of the targets and -s(x) of the noise words.
+        # Large arrays are changed in place: new ones cost more than the sums.
+        up = 1 / (1 + np.exp(np.minimum(np.einsum("ij,ij->i", hidden, real) + shift[target], 80)))
+        down = hidden @ -fake.T
+        down -= shift[noise]
+        np.minimum(down, 80, out=down)
+        np.exp(down, out=down)
+        down += 1
+        np.divide(-1, down, out=down)
+        back = down @ fake
+        real *= up[:, None]
+        back += real
+        push = down.T @ hidden
+        hidden *= up[:, None]
+        rows = np.concatenate([context[:, 0], size + context[:, 1], 2 * size + target, 2 * size + noise])
+        grad = np.empty_like(self.flat)
+        grad[:-size] = row_sums(rows, np.concatenate([back, back, hidden, push]), 3 * size)
+        grad[-size:] = np.bincount(target, up, size) + np.bincount(noise, down.sum(0), size)
         grad /= len(target)
-        squares += grad * grad
+        step = grad * grad
+        squares += step
+        np.add(squares, np.float32(1e-12), out=step)
+        np.sqrt(step, out=step)
         grad *= np.float32(RATE)
-        grad /= np.sqrt(squares + np.float32(1e-12))
+        grad /= step
         self.flat += grad
 
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
