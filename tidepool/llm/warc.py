@@ -29,6 +29,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 PAGE_URN = "<urn:page:%s>"
 MAX_READ = 8 << 20
 MAX_GAP = 64 << 10
+TASK_BYTES = 32 << 20
 
 INDEX = "page_id bigint, url string, digest string, file string, offset bigint, length bigint"
 RECORD = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
@@ -123,7 +124,8 @@ RECORD_SCHEMA = pa.schema(
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records of the given index rows, parsed. Rows are sorted by file and
     offset; ranges at most ``MAX_GAP`` apart are read at once, up to
-    ``MAX_READ`` bytes."""
+    ``MAX_READ`` bytes. A task gets about ``TASK_BYTES`` of records, whose index
+    rows alone would look too small to share out."""
 
     def read(batches):
         files, root = fs.FileSystem.from_uri(folder)
@@ -145,7 +147,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         if ranges:
             yield fetch(name, ranges)
 
-    places = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    tasks = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0] // TASK_BYTES + 1
+    places = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return places.mapInArrow(read, RECORD)
 
 
