@@ -115,7 +115,14 @@ def test_passages_match_window_by_window(docs):
             gone = set(range(30000))
         kept = " ".join(w for i, w in enumerate(words) if i not in gone)
         want.append((doc_id, len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest()))
-    assert sorted(map(repr, want)) == sorted(repr(tuple(r)) for r in passages.repeated_passages(docs).collect())
+    out = passages.repeated_passages(docs)
+    assert out.columns == [*docs.columns, "n_words", "removed"]
+    assert sorted(map(repr, docs.collect())) == sorted(map(repr, out.select(*docs.columns).collect()))
+    found = [
+        (r["doc_id"], r["n_words"], sum(b - a + 1 for a, b in r["removed"]), hashlib.sha256(r["kept"].encode()).hexdigest())
+        for r in out.withColumn("kept", passages.kept_words("text", "removed")).collect()
+    ]
+    assert sorted(map(repr, want)) == sorted(map(repr, found))
 
 
 def test_bpe_equals_the_reference_library():

@@ -23,7 +23,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tidepool.llm.contamination import merge_spans
 from tidepool.llm.text import utf8
 from tidepool.session import stored
 from tidepool.sources.tables import read_table
@@ -84,7 +86,7 @@ def _summary(words: int):
 
 def _located(words: int):
     """The work of a shard: texts with windows that may recur."""
-    schema = pa.schema([("doc_id", pa.int64()), ("sha", pa.string()), ("words", pa.binary()), ("starts", pa.list_(pa.int64())), ("digests", pa.list_(pa.binary()))])
+    schema = pa.schema([("doc_id", pa.int64()), ("sha", pa.string()), ("starts", pa.list_(pa.int64())), ("digests", pa.list_(pa.binary()))])
 
     def locate(texts: pa.Table, known: pa.Table) -> pa.Table:
         automaton = ahocorasick.Automaton()
@@ -107,34 +109,29 @@ def _located(words: int):
                     at = word_starts(joined)
                     spans = zip(at[starts].tolist(), (at[starts + words] - 1).tolist())
                     digests = [hashlib.blake2b(joined[a:b], digest_size=16).digest() for a, b in spans]
-                    rows.append({"doc_id": key[0], "sha": key[1], "words": joined, "starts": starts.tolist(), "digests": digests})
+                    rows.append({"doc_id": key[0], "sha": key[1], "starts": starts.tolist(), "digests": digests})
         return pa.Table.from_pylist(rows, schema)
 
     return locate
 
 
-def _without(words: int):
-    """A column function: joined words and the first words of repeated windows
-    to the words that stay and the number of those that go."""
-
-    @F.arrow_udf("struct<kept binary, n_removed bigint>")
-    def without(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        rows = []
-        for text, first in zip(texts, starts):
-            split = text.as_py().split()
-            step = np.zeros(len(split) + 1, np.int64)
-            np.add.at(step, first.values.to_numpy(), 1)
-            np.add.at(step, first.values.to_numpy() + words, -1)
-            stays = np.cumsum(step)[:-1] == 0
-            rows.append({"kept": b" ".join(w for w, s in zip(split, stays.tolist()) if s), "n_removed": int((~stays).sum())})
-        return pa.array(rows, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64())]))
-
-    return without
+@F.arrow_udf(T.StringType())
+def kept_words(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    """The words of the texts that stand outside the removed spans, joined by
+    spaces."""
+    rows = []
+    for text, spans in zip(utf8(texts), removed.to_pylist()):
+        words = text.split()
+        for first, last in reversed(spans or []):
+            del words[first : last + 1]
+        rows.append(b" ".join(words).decode())
+    return pa.array(rows, pa.string())
 
 
 def repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed`` and
-    ``kept_sha256`` of the words that stay, joined by spaces.
+    """``docs`` with ``n_words`` and ``removed``, the spans (first and last
+    word) of repeated passages in order; ``kept_words`` gives the text without
+    them.
 
     A word goes when a window of ``words`` words around it also starts in a
     document with a smaller id. Null texts have no words. Rows without an id
@@ -142,7 +139,8 @@ def repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
     results.
     """
     texts = docs.select("doc_id", "text")
-    base = stored(texts.select("doc_id", _summary(words)("text").alias("s")).select("doc_id", "s.*"), "phrases")
+    row_key = F.xxhash64("text").alias("_key")
+    base = stored(texts.select("doc_id", row_key, _summary(words)("text").alias("s")).select("doc_id", "_key", "s.*"), "phrases")
     shards = (base.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]) // SHARD_BYTES + 1
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")
 
@@ -161,7 +159,7 @@ def repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
         .select(shard, "doc_id", "text")
         .groupBy("shard")
         .cogroup(recurring.unionByName(owners).groupBy("shard"))
-        .applyInArrow(_located(words), "doc_id bigint, sha string, words binary, starts array<bigint>, digests array<binary>"),
+        .applyInArrow(_located(words), "doc_id bigint, sha string, starts array<bigint>, digests array<binary>"),
         "located",
     )
     windows = located.select("doc_id", F.xxhash64("sha").alias("text_key"), F.explode(F.arrays_zip("starts", "digests")).alias("w")).select(
@@ -172,26 +170,31 @@ def repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
     owner = stored(windows.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").drop("last"), "owners")
     repeated = windows.join(owner, "digest").where("owner < doc_id").groupBy("doc_id", "text_key").agg(F.collect_list("start").alias("at"))
     cut = (
-        located.select("doc_id", "sha", "words", F.xxhash64("sha").alias("text_key"))
+        located.select("doc_id", "sha", F.xxhash64("sha").alias("text_key"))
         .join(repeated, ["doc_id", "text_key"])
-        .select("doc_id", "sha", _without(words)("words", "at").alias("c"))
-        .select("doc_id", "sha", "c.n_removed", F.sha2("c.kept", 256).alias("kept"))
+        .select("doc_id", "sha", merge_spans(F.transform("at", lambda a: F.array(a.cast("long"), a + F.lit(words - 1).cast("long")))).alias("spans"))
     )
     copy = (F.col("doc_id") > F.col("first_id")) & (F.col("n_words") >= words)
-    return (
-        base.select("doc_id", "sha", "n_words")
+    whole = F.array(F.array(F.lit(0).cast("long"), F.col("n_words") - 1))
+    found = (
+        base.select("doc_id", "_key", "sha", "n_words")
+        .distinct()
         .join(first, "sha", "left")
         .join(cut, ["doc_id", "sha"], "left")
-        .select(
-            "doc_id",
-            "n_words",
-            F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-            F.when(copy, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept", "sha")).alias("kept_sha256"),
-        )
+        .select(F.col("doc_id").alias("_id"), "_key", "n_words", F.when(copy, whole).otherwise(F.coalesce("spans", F.array().cast("array<array<bigint>>"))).alias("removed"))
     )
+    rest = [c for c in docs.columns if c not in ("n_words", "removed")]
+    same = F.col("doc_id").eqNullSafe(F.col("_id"))
+    return docs.select(*rest, row_key).join(found.withColumnRenamed("_key", "_of"), same & (F.col("_key") == F.col("_of"))).select(*rest, "n_words", "removed")
 
 
 def passage_dedup(spark: SparkSession, tables_root: str) -> DataFrame:
     """What every document keeps when passages of fifty words that an earlier
     document has are removed."""
-    return repeated_passages(read_table(spark, tables_root, "documents"))
+    found = repeated_passages(read_table(spark, tables_root, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.expr("aggregate(removed, 0L, (n, s) -> n + s[1] - s[0] + 1)").alias("n_removed"),
+        F.sha2(kept_words("text", "removed"), 256).alias("kept_sha256"),
+    )
