@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 import xxhash
 from tokenizers import Tokenizer
+from pyspark.sql import functions as F
 
 from tidepool.llm import bpe, contamination, language_model, licenses, lines, passages, quality, simhash, topk, warc
 from tidepool.llm.components import components, spanning_edges
@@ -182,8 +183,6 @@ def test_top_k_is_exact_with_ties_and_odd_rows(spark):
     for q in (i for i in vectors if i % 50 == 0):
         ranked = sorted((-dot(vectors[q], v), i) for i, v in vectors.items() if i != q)[:5]
         want |= {(q, r + 1, i, -s) for r, (s, i) in enumerate(ranked)}
-    from pyspark.sql import functions as F
-
     frame = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     assert {tuple(r) for r in topk.top_k(frame, F.col("vec_id") % 50 == 0).collect()} == want
 
@@ -238,3 +237,10 @@ def test_empty_tables(spark, docs):
     for out in (lines.drop_repeated_lines(none), simhash.near_duplicates(none), passages.repeated_passages(none), contamination.contamination(none, benchmark)):
         assert out.count() == 0
     assert contamination.decontaminate(docs, benchmark).count() == docs.count()
+def test_quality_sample_keeps_the_ratio_of_the_labels(spark):
+    texts = spark.range(1000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    labels = texts.select("doc_id", (F.col("doc_id") % 10 != 0).cast("int").alias("quality"))
+    voters = quality.fit(texts, labels, 200).labels
+    assert len(voters) == 200 and 0.8 < voters.mean() < 0.97
+
+

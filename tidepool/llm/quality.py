@@ -65,9 +65,10 @@ class NeighbourVote:
         return np.clip((votes * self.labels[at]).sum(1) / votes.sum(1), 0, 1)
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2000, dims: int = 64, neighbours: int = 15) -> NeighbourVote:
-    """Learn from at most ``per_class`` documents of each label (0 and 1 in
-    ``labels.quality``), chosen by the hash of their id. Ids that repeat with
+def fit(docs: DataFrame, labels: DataFrame, sample_size: int = 4000, dims: int = 64, neighbours: int = 15) -> NeighbourVote:
+    """Learn from at most ``sample_size`` labelled documents (0 and 1 in
+    ``labels.quality``), chosen by the hash of their id whatever their label, so
+    that the voters keep the ratio of the labels. Ids that repeat with
     different labels count as label 0; other labels and null ids are left out.
     Without any labelled text every score is 0.5."""
 
@@ -76,8 +77,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2000, dims: int = 6
         return pa.array([term_counts(t).astype(np.uint32).tobytes() for t in utf8(texts)], pa.binary())
 
     known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("label"))
-    picked = [known.where(F.col("label") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for c in (0, 1)]
-    sample = F.broadcast(picked[0].unionByName(picked[1]))
+    sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size))
     texts = docs.select("doc_id", "text").join(sample, "doc_id")
     rows = sorted(texts.select("label", counted("text").alias("counts")).toArrow().to_pylist(), key=lambda r: (r["label"], r["counts"]))
     if not rows:
