@@ -4,6 +4,7 @@ All texts are made up for the tests.
 """
 
 import hashlib
+import itertools
 import json
 import os
 import random
@@ -12,8 +13,8 @@ import re
 import numpy as np
 import pytest
 import xxhash
-from tokenizers import Tokenizer
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidepool.llm import bpe, contamination, language_model, licenses, lines, passages, quality, simhash, topk, warc
 from tidepool.llm.components import components, spanning_edges
@@ -173,6 +174,48 @@ def test_license_phrases_and_suppression():
     assert licenses.resolve([(2, 0, 3, "b"), (1, 0, 5, "a"), (3, 4, 8, "c")]) == [(0, 5, "a"), (4, 8, "c")]
 
 
+def examples(tree):
+    """Texts that a parsed pattern matches: each choice, optional parts with and
+    without."""
+    parts = []
+    for op, value in tree:
+        match str(op):
+            case "LITERAL":
+                parts.append([chr(value)])
+            case "NOT_LITERAL":
+                parts.append(["x"])
+            case "IN":
+                parts.append([chr(v[0] if str(kind) == "RANGE" else v) for kind, v in value])
+            case "SUBPATTERN":
+                parts.append(examples(value[3]))
+            case "BRANCH":
+                parts.append([text for branch in value[1] for text in examples(branch)])
+            case "MAX_REPEAT":
+                least, _, inner = value
+                found = examples(inner) if str(inner[0][0]) != "ANY" else [""]
+                parts.append([found[0] * least] if least else ["", *found])
+    return ["".join(choice) for choice in itertools.product(*parts)]
+
+
+def test_every_license_rule_is_tried_on_what_it_matches():
+    for keyword, rules in licenses._rules:
+        for _, label, pattern in rules:
+            texts = examples(re._parser.parse(pattern.pattern))
+            assert all(pattern.search(text) and keyword.decode() in text for text in texts), (keyword, label)
+            assert any(label in [d["label"] for d in licenses.scan(text.encode())["detections"]] for text in texts), (keyword, label)
+
+
+def test_x11_license_text():
+    text = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+    documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
+    use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+    Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall
+    be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY
+    KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+    NONINFRINGEMENT. IN NO EVENT SHALL THE X CONSORTIUM BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY."""
+    assert "x11" in [d["label"] for d in licenses.scan(text.encode())["detections"]]
+
+
 def test_top_k_is_exact_with_ties_and_odd_rows(spark):
     rng = random.Random(5)
     rows = [(i, [rng.randrange(-9, 9) for _ in range(40 - i % 3)]) for i in range(300)]
@@ -217,6 +260,13 @@ def test_quality_votes_on_held_out_texts(spark, docs):
     assert {r["s"] for r in texts.select(nothing("text").alias("s")).collect()} == {0.5}
 
 
+def test_quality_sample_keeps_the_ratio_of_the_labels(spark):
+    texts = spark.range(1000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    labels = texts.select("doc_id", (F.col("doc_id") % 10 != 0).cast("int").alias("quality"))
+    voters = quality.fit(texts, labels, 200).labels
+    assert len(voters) == 200 and 0.8 < voters.mean() < 0.97
+
+
 def test_language_model_is_normalised_and_beats_frequencies(spark, docs):
     # Every word is followed by the next of a fixed cycle of made-up words.
     cycle = [f"w{i}" for i in range(30)]
@@ -237,10 +287,3 @@ def test_empty_tables(spark, docs):
     for out in (lines.drop_repeated_lines(none), simhash.near_duplicates(none), passages.repeated_passages(none), contamination.contamination(none, benchmark)):
         assert out.count() == 0
     assert contamination.decontaminate(docs, benchmark).count() == docs.count()
-def test_quality_sample_keeps_the_ratio_of_the_labels(spark):
-    texts = spark.range(1000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
-    labels = texts.select("doc_id", (F.col("doc_id") % 10 != 0).cast("int").alias("quality"))
-    voters = quality.fit(texts, labels, 200).labels
-    assert len(voters) == 200 and 0.8 < voters.mean() < 0.97
-
-

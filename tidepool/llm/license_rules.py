@@ -55,7 +55,7 @@ apache-2.0: www apache org licenses license 2 0
 apache-2.0: apache 2 0( license)?
 apache: apache software license
 [mit]
-mit: permission is hereby granted free of charge to any person obtaining a copy of this software .{0,60}to permit persons
+mit: permission is hereby granted free of charge to any person obtaining a copy of this software .{0,300}to permit persons
 mit-0: mit no attribution( license)?
 mit: (licensed|released|distributed|available) under (the )?(terms of the )?mit( license)?
 mit: the mit license( mit)?
@@ -66,7 +66,7 @@ mit: mit licensed
 mit: permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
 boost-1.0: permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license
 unicode: permission is hereby granted free of charge to any person obtaining a copy of the unicode data files
-x11: permission is hereby granted free of charge .{0,300}x consortium
+x11: permission is hereby granted free of charge .{0,900}x consortium
 [permission to use]
 isc: permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that
 0bsd: permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software
@@ -155,7 +155,9 @@ ipl-1.0: ibm public license( version)? 1 0
 lppl-1.3: latex project public license( version)? 1 3
 lppl: latex project public license
 sspl-1.0: server side public license( version)? 1
+[public source licen]
 apsl-2.0: apple public source license( version)? 2 0
+[public licen]
 osl-3.0: open software public license( version)? 3 0
 qpl-1.0: q public license( version)? 1 0
 spl-1.0: sun public license( version)? 1 0
@@ -171,6 +173,7 @@ cddl: common development and distribution license
 artistic-2.0: artistic license (version )?2( 0)?
 artistic-1.0: artistic license (version )?1( 0)?
 artistic: artistic license
+[perl itself]
 artistic: same terms as perl itself
 [boost]
 boost-1.0: boost software license( version)?( 1 0)?
@@ -192,7 +195,6 @@ pddl-1.0: open data commons public domain dedication and licen[cs]e
 [open data]
 odbl-1.0: open (data commons )?database licen[cs]e
 odc-by-1.0: open data commons attribution licen[cs]e
-ogl-3.0: open government licen[cs]e (version |v)?3 0
 ogdl: open data licen[cs]e
 [database licen]
 odbl-1.0: open database licen[cs]e
@@ -203,6 +205,7 @@ ogl: open government licen[cs]e
 [font license]
 ofl-1.1: sil open font license( version)?( 1 1)?
 ofl-1.1: open font license
+[ubuntu font]
 ubuntu-font: ubuntu font licen[cs]e
 [python]
 psf-2.0: python software foundation license( version)?( 2)?
@@ -261,7 +264,7 @@ all-rights-reserved: alle rechte vorbehalten
 all-rights-reserved: tous droits réservés
 [derechos]
 all-rights-reserved: todos los derechos reservados
-[may not be]
+[not be]
 proprietary: (may|must) not be (reproduced|copied|redistributed|distributed) .{0,60}without (the )?(prior )?(written )?(permission|consent)
 [non commercial]
 non-commercial: for non commercial (use|purposes) only
@@ -282,7 +285,9 @@ copyleft: (is|under) (a )?copyleft( license)?
 [licen]
 unspecified: see (the )?(file )?licen[cs]e( txt| md)?( file)? for (more )?(details|information)
 unspecified: licen[cs]ed under the terms (of|found in|described in) the licen[cs]e( file)?
+[is governed by]
 unspecified: use of this (software|work|file|source code) is governed by
+[licen]
 end-user: end user licen[cs]e agreement
 dual: dual licen[cs]ed
 royalty-free: royalty free licen[cs]e
