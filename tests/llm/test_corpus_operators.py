@@ -274,13 +274,21 @@ def test_language_model_is_normalised_and_beats_frequencies(spark, docs):
     frame = spark.createDataFrame(texts, "doc_id long, text string")
     scored = language_model.score_texts(frame, frame).collect()
     assert sum(r["score"] for r in scored) > 0.8 * sum(r["base_score"] for r in scored)
-    noise = np.full(language_model.OWN_CLASSES + language_model.ENDINGS, 1.0)
-    near, far, norm = language_model.LogBilinear(noise / noise.sum()).tables()
-    assert np.allclose(np.exp(near[3] + far[8] - norm[3, 8]).sum(), 1)
+    model = language_model.LogBilinear(np.arange(1.0, 1065))
+    model.table[:] = np.random.default_rng(2).normal(0, 1, model.table.shape)
+    assert np.allclose(np.exp(model.log_chances(np.tile([3, 8], (1064, 1)), np.arange(1064))).sum(), 1)
     odd = language_model.score_texts(docs, docs.limit(0)).collect()
     assert len(odd) == docs.count() and all(r["n_known"] == 0 and r["base_score"] == 0 for r in odd)
 
 
+def test_language_model_tells_all_recurring_words_apart(spark):
+    # Made-up words with one ending; each of them is followed by a word of its own.
+    texts = [(i, " ".join(f"a{(i * 5 + j) % 1500}xx b{(i * 5 + j) % 1500}xx" for j in range(500))) for i in range(300)]
+    counts = language_model.count_words(spark.createDataFrame(texts, "doc_id long, text string"))
+    classes = language_model.vocabulary(counts).classes
+    assert len({classes[f"{side}{i}xx".encode()] for side in "ab" for i in range(1500)}) == 3000
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")

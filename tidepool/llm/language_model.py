@@ -2,13 +2,15 @@
 
 The model predicts the class of a word from the two words before it: each has
 an embedding per position, their sum is matched with the embedding of every
-class. Frequent words are classes of their own; the others share classes by
-their last bytes and are told apart inside a class by their counts. Training
-uses noise-contrastive estimation in every task on its own documents, and the
-parameters of the tasks are averaged after each slice of the corpus.
-
-With two context words the normaliser of all contexts is one matrix product,
-so every token gets a normalised probability.
+class. Every word with ``OWN_COUNT`` occurrences is a class of its own, so the
+model grows with the vocabulary; rarer words share classes by their last bytes
+and are told apart inside a class by their counts. Training uses
+noise-contrastive estimation in every task on its own documents, and the changes
+of the tasks are averaged after each slice of the corpus.
+
+Classes of similar frequency form groups with embeddings of their own. A
+probability is that of the group times that of the class in its group, so every
+token gets a normalised one without a sum over the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ from tidepool.llm.text import spaced_words, utf8
 from tidepool.session import stored
 from tidepool.sources.tables import read_table
 
-OWN_CLASSES = 1000
+OWN_COUNT = 100
+LEAST_OWN = 1000
 ENDINGS = 64
 KNOWN_WORDS = 1 << 18
 COUNTED_AT_ONCE = 500_000
@@ -37,13 +40,17 @@ RATE = 0.05
 SLICES = 3
 END = b""
 PRIOR = 0.1
+PART_ROWS = 256
+SCORED_AT_ONCE = 1 << 17
 
 
 class Classes(dict):
-    """Class of each frequent word; other words have one by their ending."""
+    """Class of each of the ``own`` words; other words have one by their ending."""
+
+    own = 0
 
     def __missing__(self, word: bytes) -> int:
-        return OWN_CLASSES + zlib.crc32(word[-2:]) % ENDINGS
+        return self.own + zlib.crc32(word[-2:]) % ENDINGS
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -79,8 +86,9 @@ class Vocabulary:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """At most ``KNOWN_WORDS`` words come to the driver: those above the count
-    that so many words reach. ``class_mass`` covers all words of the corpus."""
+    """The words that come to the driver are the ``KNOWN_WORDS`` most frequent
+    ones and all with ``OWN_COUNT`` occurrences. The latter, and at least the
+    first ``LEAST_OWN``, are classes. ``class_mass`` covers all words of the corpus."""
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     levels = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(KNOWN_WORDS).collect()
     cut, total = 1 << 62, 0
@@ -89,21 +97,24 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
         if total > KNOWN_WORDS:
             break
         cut = level["n"]
+    cut = min(cut, OWN_COUNT)
     top = sorted(((r["n"], bytes(r["word"])) for r in counts.where(F.col("n") >= cut).collect()), key=lambda r: (r[1] != END, -r[0], r[1]))
     known = {word: n for n, word in top}
-    own = [END, *(w for w in known if w != END)][:OWN_CLASSES]
-    mass = np.zeros(OWN_CLASSES + ENDINGS)
+    own = [END, *(w for w in known if w != END)]
+    own = own[: max(LEAST_OWN, sum(n >= OWN_COUNT for n in known.values()))]
+    mass = np.zeros(len(own) + ENDINGS)
     ending = F.pmod(F.crc32(F.expr("substring(word, -2, 2)")), F.lit(ENDINGS))
     for r in counts.groupBy(ending.cast("int").alias("ending")).agg(F.sum(F.col("n") + PRIOR).alias("mass")).collect():
-        mass[OWN_CLASSES + r["ending"]] = r["mass"]
+        mass[len(own) + r["ending"]] = r["mass"]
     classes = Classes()
+    classes.own = len(own)
     for i, word in enumerate(own):
         if word in known:
             mass[classes[word]] -= known[word] + PRIOR
         mass[i] = known.get(word, 0) + PRIOR
     classes.update({word: i for i, word in enumerate(own)})
     # Each ending also holds the words never seen, with the mass of one prior.
-    mass[OWN_CLASSES:] = np.maximum(mass[OWN_CLASSES:], 0) + PRIOR
+    mass[len(own) :] = np.maximum(mass[len(own) :], 0) + PRIOR
     mass = np.maximum(mass, 1e-9)
     return Vocabulary(tokens, words, known, classes, mass)
 
@@ -114,62 +125,88 @@ def row_sums(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(cells.ravel(), values.ravel(), size * values.shape[1])
 
 
+def log_shares(scores: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Log of the softmax of each row at one place; ``scores`` is used up."""
+    scores -= scores.max(1, keepdims=True)
+    picked = scores[np.arange(len(at)), at]
+    return picked - np.log(np.exp(scores, out=scores).sum(1))
+
+
 class LogBilinear:
-    """Parameters as one array: two context tables, the class table, biases."""
-
-    def __init__(self, noise: np.ndarray, flat: np.ndarray | None = None):
-        self.noise, self.mass, size = noise, np.cumsum(noise), len(noise)
-        self.odds = np.log(NOISE * noise).astype(np.float32)
-        if flat is None:
-            start = np.random.default_rng(1).normal(0, 0.1, (3, size, DIMS))
-            flat = np.concatenate([start.ravel(), np.log(noise)])
-        self.flat = flat.astype(np.float32)
-        self.near, self.far, self.out = self.flat[:-size].reshape(3, size, DIMS)
-        self.bias = self.flat[-size:]
-
-    def learn(self, context: np.ndarray, target: np.ndarray, rng: np.random.Generator, squares: np.ndarray) -> None:
-        """One step of noise-contrastive estimation, with AdaGrad rates. The
-        noise words are shared by the examples of the step."""
-        size = len(self.noise)
+    """Parameters as rows of one table: two contexts and the output of every
+    class, then the output of every group. Outputs say how much likelier than
+    by its frequency a class or group is, so zeros give plain frequencies.
+
+    Group ``i`` has ``i + 1`` classes, in the order of their mass: frequent
+    classes share theirs with few others.
+    """
+
+    def __init__(self, mass: np.ndarray, table: np.ndarray | None = None):
+        self.size, self.order = len(mass), np.argsort(-mass, kind="stable")
+        rank = np.argsort(self.order)
+        self.group = ((np.sqrt(8 * rank + 1) - 1) // 2).astype(np.int64)
+        self.place = rank - self.group * (self.group + 1) // 2
+        self.share = mass / mass.sum()
+        self.group_share = np.bincount(self.group, self.share)
+        self.mass = np.cumsum(self.share)
+        if table is None:
+            table = np.zeros((3 * self.size + len(self.group_share), DIMS), np.float32)
+            table[: 2 * self.size] = np.random.default_rng(1).normal(0, 0.1, (2 * self.size, DIMS))
+        self.table = table
+
+    def hidden(self, context: np.ndarray) -> np.ndarray:
+        return self.table.take(context[:, 0], 0) + self.table.take(self.size + context[:, 1], 0)
+
+    def learn(self, context: np.ndarray, target: np.ndarray, rng: np.random.Generator, squares: np.ndarray, steps: np.ndarray) -> None:
+        """One step of noise-contrastive estimation for classes and groups, with
+        AdaGrad rates. The noise words are shared by the examples of the step;
+        only rows that it meets change, and ``steps`` counts them."""
+        size, odds = self.size, np.float32(np.log(NOISE))
         noise = np.searchsorted(self.mass, rng.random(NOISE)).clip(0, size - 1)
-        hidden = self.near.take(context[:, 0], 0)
-        hidden += self.far.take(context[:, 1], 0)
-        real, fake, shift = self.out.take(target, 0), self.out.take(noise, 0), self.bias - self.odds
-        # Logistic errors, 1 - s(x) of the targets and -s(x) of the noise words.
-        # Large arrays are changed in place: new ones cost more than the sums.
-        up = 1 / (1 + np.exp(np.minimum(np.einsum("ij,ij->i", hidden, real) + shift[target], 80)))
-        down = hidden @ -fake.T
-        down -= shift[noise]
-        np.minimum(down, 80, out=down)
-        np.exp(down, out=down)
-        down += 1
-        np.divide(-1, down, out=down)
-        back = down @ fake
-        real *= up[:, None]
-        back += real
-        push = down.T @ hidden
-        hidden *= up[:, None]
-        rows = np.concatenate([context[:, 0], size + context[:, 1], 2 * size + target, 2 * size + noise])
-        grad = np.empty_like(self.flat)
-        grad[:-size] = row_sums(rows, np.concatenate([back, back, hidden, push]), 3 * size)
-        grad[-size:] = np.bincount(target, up, size) + np.bincount(noise, down.sum(0), size)
+        hidden = self.hidden(context)
+        back, rows, grads = np.zeros_like(hidden), [context[:, 0], size + context[:, 1]], []
+        for good, bad in ((2 * size + target, 2 * size + noise), (3 * size + self.group[target], 3 * size + self.group[noise])):
+            # Logistic errors, 1 - s(x) of the targets and -s(x) of the noise words.
+            # Large arrays are changed in place: new ones cost more than the sums.
+            real, fake = self.table.take(good, 0), self.table.take(bad, 0)
+            up = 1 / (1 + np.exp(np.minimum(np.einsum("ij,ij->i", hidden, real) - odds, 80)))
+            down = hidden @ -fake.T
+            down += odds
+            np.minimum(down, 80, out=down)
+            np.exp(down, out=down)
+            down += 1
+            np.divide(-1, down, out=down)
+            back += down @ fake
+            real *= up[:, None]
+            back += real
+            rows += [good, bad]
+            grads += [hidden * up[:, None], down.T @ hidden]
+        met, at = np.unique(np.concatenate(rows), return_inverse=True)
+        grad = row_sums(at, np.concatenate([back, back, *grads]), len(met)).reshape(-1, DIMS).astype(np.float32)
         grad /= len(target)
-        step = grad * grad
-        squares += step
-        np.add(squares, np.float32(1e-12), out=step)
-        np.sqrt(step, out=step)
-        grad *= np.float32(RATE)
-        grad /= step
-        self.flat += grad
-
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log scores of a class after the last word (with bias) and after the
-        one before it, and the log normaliser of each pair of context words."""
-        out = self.out.T.astype(float)
-        near, far = self.near @ out + self.bias, self.far @ out
-        tops = near.max(1, keepdims=True), far.max(1, keepdims=True)
-        total = np.exp(near - tops[0]) @ np.exp(far - tops[1]).T
-        return near, far, np.log(np.maximum(total, 1e-300)) + tops[0] + tops[1].T
+        total = squares[met] + grad * grad
+        squares[met] = total
+        self.table[met] += np.float32(RATE) * grad / np.sqrt(total + np.float32(1e-12))
+        steps[met] += 1
+
+    def log_chances(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Log probability of each target class after its context."""
+        out, size = np.zeros(len(target)), self.size
+        groups, group_bias = self.table[3 * size :].T, np.log(self.group_share).astype(np.float32)
+        classes, bias = self.table[2 * size : 3 * size][self.order], np.log(self.share[self.order]).astype(np.float32)
+        for start in range(0, len(target), SCORED_AT_ONCE):
+            part = slice(start, start + SCORED_AT_ONCE)
+            hidden, group, place = self.hidden(context[part]), self.group[target[part]], self.place[target[part]]
+            chance = out[part]
+            for i in range(0, len(group), BATCH):
+                chance[i : i + BATCH] = log_shares(hidden[i : i + BATCH] @ groups + group_bias, group[i : i + BATCH])
+            order = np.argsort(group, kind="stable")
+            ends = np.cumsum(np.bincount(group))
+            for g in np.unique(group).tolist():
+                at = order[ends[g - 1] if g else 0 : ends[g]]
+                own = slice(g * (g + 1) // 2, (g + 1) * (g + 2) // 2)
+                chance[at] += log_shares(hidden[at] @ classes[own].T + bias[own], place[at])
+        return out
 
 
 def sequences(texts: list[list[bytes]], classes: Classes) -> tuple[np.ndarray, np.ndarray]:
@@ -184,35 +221,55 @@ def sequences(texts: list[list[bytes]], classes: Classes) -> tuple[np.ndarray, n
     return np.concatenate(context), np.concatenate(target)
 
 
+def merge_changes(parts: pa.Table) -> pa.Table:
+    """Mean change of each row of one part of the table, by the steps of the tasks."""
+    steps, total = np.zeros((PART_ROWS, 1)), np.zeros((PART_ROWS, DIMS))
+    for rows, n, change in zip(*(parts[c].to_pylist() for c in ("rows", "steps", "change"))):
+        at, n = np.frombuffer(rows, np.int64), np.frombuffer(n, np.int64)[:, None]
+        steps[at] += n
+        total[at] += n * np.frombuffer(change, np.float16).reshape(-1, DIMS)
+    change = (total / np.maximum(steps, 1)).astype(np.float32).tobytes()
+    return pa.table({"part": parts["part"][:1], "change": pa.array([change], pa.binary())})
+
+
 def train(docs: DataFrame, vocab: Vocabulary) -> LogBilinear:
     """Fit on all texts, each seen once. Tasks start a slice from the averaged
-    parameters of the one before; averages are combined in a tree."""
+    parameters of the one before and return the rows that they changed."""
     context = docs.sparkSession.sparkContext
-    noise = vocab.class_mass / vocab.class_mass.sum()
-    model = LogBilinear(noise)
+    model = LogBilinear(vocab.class_mass)
     for i in range(SLICES):
-        shared = context.broadcast((vocab.classes, noise, model.flat))
+        shared = context.broadcast((vocab.classes, vocab.class_mass, model.table))
 
         def fit(batches):
-            classes, noise, flat = shared.value
-            own, rng, squares, seen = LogBilinear(noise, flat), np.random.default_rng(i), np.zeros_like(flat), 0
+            classes, mass, table = shared.value
+            own, rng = LogBilinear(mass, table.copy()), np.random.default_rng(i)
+            squares, steps = np.zeros_like(table), np.zeros(len(table), np.int64)
             for batch in batches:
                 pairs, target = sequences(list(map(spaced_words, utf8(batch.column(0)))), classes)
                 order = rng.permutation(len(target))
                 for at in range(0, len(order), BATCH):
                     step = order[at : at + BATCH]
-                    own.learn(pairs[step], target[step], rng, squares)
-                seen += len(target)
-            yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([own.flat.tobytes()], pa.binary())], ["seen", "flat"])
+                    own.learn(pairs[step], target[step], rng, squares, steps)
+            met = np.flatnonzero(steps)
+            for rows in np.split(met, np.flatnonzero(np.diff(met // PART_ROWS)) + 1) if len(met) else []:
+                change = (own.table[rows] - table[rows]).astype(np.float16)
+                values = [rows % PART_ROWS, steps[rows], change]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([rows[0] // PART_ROWS], pa.int32()), *(pa.array([v.tobytes()], pa.binary()) for v in values)],
+                    ["part", "rows", "steps", "change"],
+                )
 
         part = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(SLICES)) == i).select("text")
-        seen, total = (
-            part.mapInArrow(fit, "seen bigint, flat binary")
-            .rdd.map(lambda r: (r["seen"], r["seen"] * np.frombuffer(r["flat"], np.float32).astype(float)))
-            .treeAggregate((0, 0.0), lambda a, b: (a[0] + b[0], a[1] + b[1]), lambda a, b: (a[0] + b[0], a[1] + b[1]))
+        changes = (
+            part.mapInArrow(fit, "part int, rows binary, steps binary, change binary")
+            .groupBy("part")
+            .applyInArrow(merge_changes, "part int, change binary")
         )
-        if seen:
-            model = LogBilinear(noise, total / seen)
+        table = model.table.copy()
+        for r in changes.collect():
+            rows = table[r["part"] * PART_ROWS : (r["part"] + 1) * PART_ROWS]
+            rows += np.frombuffer(r["change"], np.float32).reshape(-1, DIMS)[: len(rows)]
+        model = LogBilinear(vocab.class_mass, table)
     return model
 
 
@@ -229,24 +286,24 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     vocab = vocabulary(counts)
     model = train(training, vocab)
     inside = np.log10(vocab.class_mass)
-    shared = spark.sparkContext.broadcast((vocab.counts, vocab.classes, inside, [t.astype(np.float32) for t in model.tables()]))
+    shared = spark.sparkContext.broadcast((vocab.counts, vocab.classes, inside, model))
 
     @F.arrow_udf("struct<n_tokens bigint, n_known bigint, base double, model double, rare array<binary>>")
     def parts(texts: pa.Array) -> pa.Array:
-        known, classes, inside, (near, far, norm) = shared.value
+        known, classes, inside, trained = shared.value
         rows = []
-        for text in utf8(texts):
-            words = spaced_words(text)
-            context, target = sequences([words], classes)
-            last, before = context.T
-            model = float((near[last, target] + far[before, target] - norm[last, before]).sum(dtype=float)) / np.log(10)
-            words.append(END)
-            n = np.fromiter(map(known.get, words, [0] * len(words)), np.float64, len(words))
-            frequent = np.log10(n[n > 0] + PRIOR).sum()
-            rare = [w for w, c in zip(words, n.tolist()) if not c]
+        for i in range(0, len(texts), BATCH):
+            split = list(map(spaced_words, utf8(texts[i : i + BATCH])))
+            context, target = sequences(split, classes)
             # A word's share of its class: its own mass over that of the class.
-            model += frequent - inside[target].sum()
-            rows.append({"n_tokens": len(words), "n_known": len(words) - len(rare), "base": frequent, "model": model, "rare": rare})
+            chances = trained.log_chances(context, target) / np.log(10) - inside[target]
+            of_text = np.repeat(np.arange(len(split)), [len(words) + 1 for words in split])
+            for words, model in zip(split, np.bincount(of_text, chances, len(split)).tolist()):
+                words.append(END)
+                n = np.fromiter(map(known.get, words, [0] * len(words)), np.float64, len(words))
+                frequent = np.log10(n[n > 0] + PRIOR).sum()
+                rare = [w for w, c in zip(words, n.tolist()) if not c]
+                rows.append({"n_tokens": len(words), "n_known": len(words) - len(rare), "base": frequent, "model": model + frequent, "rare": rare})
         kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("model", pa.float64()), ("rare", pa.list_(pa.binary()))])
         return pa.array(rows, kind)
 
