@@ -20,3 +20,11 @@ def test_fill_missing(spark, dataset):
     assert sorted(r["id_index"] for r in rows) == sorted(missing)
     seen = {r["category"] for r in served.where(F.col("category").isNotNull() & ~is_held_out(F.col("id_index"))).collect()}
     assert all(r["predicted_category"] in seen for r in rows)
+
+
+def test_description_decides_without_title_and_tags(spark):
+    # Made-up pins whose only text is the description.
+    pins = [(i, "art" if i % 2 else "travel", None, None, "paint and brush" if i % 2 else "train and beach") for i in range(400)]
+    pins += [(1001, None, None, None, "a brush with paint"), (1002, None, None, None, "a beach by train")]
+    served = spark.createDataFrame(pins, "id_index int, category string, title string, tag_list string, description string")
+    assert {r["id_index"]: r["predicted_category"] for r in fill_missing(served)[0].collect()} == {1001: "art", 1002: "travel"}

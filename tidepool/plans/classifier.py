@@ -3,8 +3,9 @@
 A Spark ML pipeline: the title and tag list are tokenised (words of both, plus
 each whole tag as one token), hashed into term counts, weighted by inverse
 document frequency and fed to a multinomial naive Bayes model, which trains
-in one aggregation pass. The free-text description is left out: it is mostly
-prose unrelated to the category and lowered held-out accuracy. Training and
+in one aggregation pass. The words of the description are features of their own
+with a lower weight, because most of its prose is unrelated to the category; they
+decide where a pin has neither title nor tags. Training and
 scoring are distributed Spark jobs; only the fitted model (a weight matrix
 of fixed size) lives on the driver.
 
@@ -19,7 +20,8 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, IDF, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from tidepool.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-TEXT_COLUMNS = ("title", "tag_list")
+DESCRIPTION_WEIGHT = 0.05
 
 
 def _words(c: str) -> F.Column:
@@ -37,13 +39,16 @@ def _words(c: str) -> F.Column:
 
 
 def _text(df: DataFrame) -> DataFrame:
-    """Add ``tokens``: words of the title and tags, and every whole tag."""
+    """Add ``tokens``, the words of the title and tags and every whole tag, and
+    ``prose``, the words of the description."""
     tags = F.transform(
         F.split(F.lower(F.coalesce(F.col("tag_list"), F.lit(""))), ","),
         lambda t: F.concat(F.lit("tag:"), F.trim(t)),
     )
     tokens = F.concat(_words("title"), _words("tag_list"), tags)
-    return df.withColumn("tokens", F.filter(tokens, lambda t: (t != "") & (t != "tag:")))
+    return df.withColumn("tokens", F.filter(tokens, lambda t: (t != "") & (t != "tag:"))).withColumn(
+        "prose", F.filter(_words("description"), lambda t: t != "")
+    )
 
 
 def is_held_out(key) -> F.Column:
@@ -77,7 +82,11 @@ def train(served: DataFrame, features: int = 1 << 14, smoothing: float = 0.5) ->
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
-            IDF(inputCol="tf", outputCol="features"),
+            IDF(inputCol="tf", outputCol="weighted"),
+            HashingTF(inputCol="prose", outputCol="prose_tf", numFeatures=features),
+            IDF(inputCol="prose_tf", outputCol="prose_idf"),
+            ElementwiseProduct(inputCol="prose_idf", outputCol="prose_weighted", scalingVec=Vectors.dense([DESCRIPTION_WEIGHT] * features)),
+            VectorAssembler(inputCols=["weighted", "prose_weighted"], outputCol="features"),
             NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
         ]
