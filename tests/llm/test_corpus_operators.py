@@ -79,6 +79,12 @@ def test_simhash_components_match_all_pairs(docs, monkeypatch):
     assert sorted(i for i in kept if i is not None) == sorted({*root.values()}) and kept.count(None) == 2
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    copied, other = " ".join(words_of(1, 80)), " ".join(words_of(2, 80))
+    rows = spark.createDataFrame([(1, copied), (5, copied), (5, other), (5, other)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in simhash.one_per_group(rows).collect()) == [(1, copied), (5, other)]
+
+
 def test_fingerprint_counts_bits_of_shingles():
     words = b"a b C d".lower().split()
     hashes = [xxhash.xxh64_intdigest(b" ".join(words[i : i + 3]), seed=42) for i in range(2)]

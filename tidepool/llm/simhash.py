@@ -160,19 +160,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     A row without an id gets the component of its exact copies, or null."""
     prints = stored(docs.select("doc_id", fingerprint_column(shingle)("text").alias("fingerprint")), "fingerprints")
     points = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).where("id is not null"), "points")
-    roots = components(links(points, max_bits))
-    of_print = points.join(roots, points["id"] == roots["node"], "left").select("fingerprint", F.coalesce("root", "id").alias("component_id"))
+    # Linked by fingerprint: different texts may share an id.
+    roots = components(links(points.select(F.col("fingerprint").alias("id"), "fingerprint"), max_bits))
+    rooted = stored(points.join(roots, points["fingerprint"] == roots["node"], "left").select("fingerprint", "id", F.coalesce("root", "fingerprint").alias("root")), "rooted")
+    of_print = rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("fingerprint", "component_id")
     return prints.join(of_print, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` without the near-duplicates of a document with a smaller id.
-    Of repeated rows of one id one stays; rows without an id all stay."""
+    Of rows with one id and fingerprint one stays; rows without an id all stay."""
     found = near_duplicates(docs, shingle, max_bits)
-    copies = found.where("doc_id != component_id").select("doc_id").distinct()
+    copies = found.where("doc_id != component_id").select("doc_id", F.col("fingerprint").alias("_print")).distinct()
     alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn("_alone", alone)
-    return kept.dropDuplicates(["doc_id", "_alone"]).select(*docs.columns)
+    kept = docs.withColumn("_print", fingerprint_column(shingle)("text")).join(copies, ["doc_id", "_print"], "left_anti").withColumn("_alone", alone)
+    return kept.dropDuplicates(["doc_id", "_print", "_alone"]).select(*docs.columns)
 
 
 def simhash_groups(spark: SparkSession, tables_root: str) -> DataFrame:
