@@ -172,6 +172,13 @@ def test_decontamination_finds_every_window(spark, docs, monkeypatch, group_byte
     assert "one \n four five six \n nine" in [r["text"] for r in clean.collect()]
 
 
+def test_repeated_benchmark_rows_are_searched_once(spark, docs, monkeypatch):
+    sizes, windows = [], contamination.windows
+    monkeypatch.setattr(contamination, "windows", lambda items, words: sizes.append(len(items)) or windows(items, words))
+    contamination.contamination(docs, spark.createDataFrame([(1, "one two three")] * 50, "item_id long, text string"))
+    assert sizes == [1]
+
+
 def test_license_phrases_and_suppression():
     found = licenses.scan("Under the GNU General\nPublic License, version 3. CC-BY-NC 4.0; cc  by".encode())
     assert [(p["first"], p["label"]) for p in found["phrases"]] == [(2, "gpl"), (8, "cc-by"), (13, "cc-by")]

@@ -194,7 +194,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> Dat
     further group are added to those before. Null texts have no words.
     """
     spark = docs.sparkSession
-    items = benchmark.select("item_id", "text")
+    items = benchmark.select("item_id", "text").distinct()
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     groups = total // GROUP_BYTES + 1
     out = docs
