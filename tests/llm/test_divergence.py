@@ -54,9 +54,10 @@ def test_transducer_is_minimal():
     assert divergence.Transducer([]).ordinal(b"a") is None
 
 
-@pytest.mark.parametrize("range_terms", [4, 1 << 16])
-def test_report_matches_brute_force(spark, monkeypatch, range_terms):
+@pytest.mark.parametrize("range_terms, task_bytes", [(4, 1 << 20), (4, 200), (1 << 16, 1 << 20)])
+def test_report_matches_brute_force(spark, monkeypatch, range_terms, task_bytes):
     monkeypatch.setattr(divergence, "RANGE_TERMS", range_terms)
+    monkeypatch.setattr(divergence, "TASK_BYTES", task_bytes)
     monkeypatch.setattr(divergence, "COUNTED_AT_ONCE", 20)
     rng = random.Random(4)
     words = ["Ab", "ab", "été", "ÉTÉ", "x", "it's", "日本", "zz9zz", "long" * 300, *"cdefghij"]

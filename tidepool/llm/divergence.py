@@ -21,17 +21,18 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.text import utf8
 from tidepool.session import stored
 from tidepool.sources.tables import read_table
 
-RANGE_TERMS = 1 << 16
+RANGE_TERMS = 1 << 14
+TASK_BYTES = 32 << 20
 COUNTED_AT_ONCE = 400_000
 CELLS = 1 << 20
-BILLION = 10**9
 # Lower-cases A-Z; every other ASCII byte that is no letter becomes a space.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 _FINAL = -1
@@ -87,20 +88,26 @@ class Transducer:
         return n if _FINAL in state else None
 
 
+def _prefixed(lang: bytes, found: Counter) -> list[bytes]:
+    """Keys of counted terms: the language, a zero byte and the term."""
+    return [lang + b"\0" + t for t in found]
+
+
 def _document_counts(batches):
     """``key`` and in how many texts it is, as far as the task has read."""
-    seen: Counter = Counter()
+    seen: dict[bytes, Counter] = {}
 
     def rows():
-        return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["key", "n"])
+        for lang, found in seen.items():
+            yield pa.RecordBatch.from_arrays([pa.array(_prefixed(lang, found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["key", "n"])
+        seen.clear()
 
     for batch in batches:
         for lang, text in zip(utf8(batch["lang"]), utf8(batch["text"])):
-            seen.update([lang + b"\0" + t for t in set(terms(text))])
-            if len(seen) > COUNTED_AT_ONCE:
-                yield rows()
-                seen.clear()
-    yield rows()
+            seen.setdefault(lang, Counter()).update(set(terms(text)))
+            if sum(map(len, seen.values())) > COUNTED_AT_ONCE:
+                yield from rows()
+    yield from rows()
 
 
 def kept_terms(docs: DataFrame, least_docs: int) -> DataFrame:
@@ -111,123 +118,168 @@ def kept_terms(docs: DataFrame, least_docs: int) -> DataFrame:
     return stored(kept.repartitionByRange(kept.count() // RANGE_TERMS + 1, "key").withColumn("part", F.spark_partition_id()), "term-ranges")
 
 
+def add_up(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct cells in order, each with the sum of its counts."""
+    order = np.argsort(cells, kind="stable")
+    cells = cells[order]
+    first = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]])[: len(cells)])
+    return cells[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+class RangeCounts:
+    """Occurrences of the terms of one range, found by its transducer."""
+
+    def __init__(self, keys: list[bytes]):
+        self.keys = sorted(keys)
+        self.transducer = Transducer(self.keys)
+        self.sources: dict[bytes, int] = {}
+        self.cells, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, words: pa.Table) -> None:
+        """Count ``words(key, source, n)``; a word that is no kept term passes."""
+        at = [words[c].combine_chunks().dictionary_encode() for c in ("key", "source")]
+        ordinals = np.array([-1 if (i := self.transducer.ordinal(k)) is None else i for k in at[0].dictionary.to_pylist()], np.int64)
+        sources = np.array([self.sources.setdefault(s, len(self.sources)) for s in at[1].dictionary.to_pylist()], np.int64)
+        ordinal, source = ordinals[at[0].indices.to_numpy()], sources[at[1].indices.to_numpy()]
+        known = ordinal >= 0
+        cells = (ordinal << 32 | source)[known]
+        self.cells, self.counts = add_up(np.concatenate([self.cells, cells]), np.concatenate([self.counts, words["n"].to_numpy()[known]]))
+
+    def rows(self, part: int, before: int):
+        """``part``, ``lang``, ``ordinal`` over all ranges, ``term``, ``source``, ``n``."""
+        names, split = [s.decode() for s in self.sources], [[x.decode() for x in k.rsplit(b"\0", 1)] for k in self.keys]
+        langs, words = (pa.array([k[i] for k in split], pa.string()) for i in (0, 1))
+        ordinal, source = self.cells >> 32, pa.array(self.cells & (1 << 32) - 1)
+        columns = [pa.array(np.full(len(ordinal), part, np.int32)), langs.take(pa.array(ordinal)), pa.array(ordinal + before), words.take(pa.array(ordinal))]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(names, pa.string()).take(source), pa.array(self.counts)], ["part", "lang", "ordinal", "term", "source", "n"])
+
+
 def recount(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """``lang``, ``ordinal``, ``term`` and ``counts`` (source and number of
-    occurrences) of every kept term."""
+    """``part``, ``lang``, ``ordinal``, ``term``, ``source`` and ``n``, the number of
+    occurrences, of every kept term in every source that has it.
+
+    A range whose words are many is dealt to several tasks, each with a transducer
+    of its own."""
     ranges = kept.groupBy("part").agg(F.min("key").alias("first"), F.count("*").alias("n")).orderBy("part").collect()
-    parts, firsts = [r["part"] for r in ranges], [bytes(r["first"]) for r in ranges]
-    before = dict(zip(parts, accumulate((r["n"] for r in ranges), initial=0)))
+    if not ranges:
+        return docs.sparkSession.createDataFrame([], f"part int, {USES}")
+    parts, firsts = np.array([r["part"] for r in ranges]), [bytes(r["first"]) for r in ranges]
+    before = dict(zip(parts.tolist(), accumulate((r["n"] for r in ranges), initial=0)))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    tasks = size // (len(ranges) * TASK_BYTES) + 1
 
     def words(batches):
         """Words of the texts on their way to the transducer of their range."""
-        seen: dict[bytes, Counter] = {}
+        seen: dict[tuple[bytes, bytes], Counter] = {}
+        own = TaskContext.get().partitionId() % tasks
 
         def rows():
-            for source, counts in seen.items():
-                keys = [k for k in counts if k >= firsts[0]]
-                part = [parts[bisect_right(firsts, k) - 1] for k in keys]
-                columns = [pa.array(part, pa.int32()), pa.array(keys, pa.binary()), pa.array([source] * len(keys), pa.binary()), pa.array([counts[k] for k in keys], pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "key", "source", "n"])
+            for (lang, source), found in seen.items():
+                keys = _prefixed(lang, found)
+                slots = parts[np.array([bisect_right(firsts, k, 1) - 1 for k in keys], int)] * tasks + own
+                columns = [pa.array(slots, pa.int32()), pa.array(keys, pa.binary()), pa.array([source] * len(keys), pa.binary()), pa.array(list(found.values()), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["slot", "key", "source", "n"])
+            seen.clear()
 
         for batch in batches:
             for lang, source, text in zip(utf8(batch["lang"]), utf8(batch["source"]), utf8(batch["text"])):
-                seen.setdefault(source, Counter()).update([lang + b"\0" + t for t in terms(text)])
+                seen.setdefault((lang, source), Counter()).update(terms(text))
                 if sum(map(len, seen.values())) > COUNTED_AT_ONCE:
                     yield from rows()
-                    seen.clear()
         yield from rows()
 
-    def counted(part: int, keys: list[bytes], found: dict[int, Counter]):
-        for at in range(0, len(keys), 4096):
-            split = [k.rsplit(b"\0", 1) for k in keys[at : at + 4096]]
-            rows = [
-                {"lang": lang.decode(), "ordinal": before[part] + i, "term": term.decode(), "counts": [{"source": s.decode(), "n": n} for s, n in found.get(i, {}).items()]}
-                for i, (lang, term) in enumerate(split, at)
-            ]
-            yield pa.RecordBatch.from_pylist(rows, COUNTED)
-
     def streamed(batches):
-        """Rows come by range, its kept terms first."""
-        part, keys, transducer, found = None, [], None, {}
-        for batch in batches:
-            for p, key, source, n in zip(*(c.to_pylist() for c in batch.columns)):
-                if p != part:
-                    yield from counted(part, keys, found)
-                    part, keys, transducer, found = p, [], None, {}
-                if n is None:
-                    keys.append(key)
-                    continue
-                if transducer is None:
-                    keys.sort()
-                    transducer = Transducer(keys)
-                ordinal = transducer.ordinal(key)
-                if ordinal is not None:
-                    found.setdefault(ordinal, Counter())[source] += n
-        yield from counted(part, keys, found)
-
-    if not ranges:
-        return docs.sparkSession.createDataFrame([], COUNTED_DDL)
-    text_words = docs.select("lang", "source", "text").mapInArrow(words, "part int, key binary, source binary, n bigint")
-    rows = kept.select("part", "key", F.lit(None).cast("binary").alias("source"), F.lit(None).cast("bigint").alias("n")).unionByName(text_words)
-    by_range = rows.repartition(len(ranges), "part").sortWithinPartitions("part", F.col("n").isNotNull())
-    return by_range.mapInArrow(streamed, COUNTED_DDL)
-
-
-COUNTED_DDL = "lang string, ordinal bigint, term string, counts array<struct<source string, n bigint>>"
-COUNTED = pa.schema(
-    [("lang", pa.string()), ("ordinal", pa.int64()), ("term", pa.string()), ("counts", pa.list_(pa.struct([("source", pa.string()), ("n", pa.int64())])))]
-)
+        """Rows come by slot, the kept terms of its range first."""
+        slot, keys, counts, waiting, size = None, [], None, [], 0
 
+        def count():
+            nonlocal counts, waiting, size
+            if waiting:
+                counts = counts or RangeCounts(keys)
+                counts.add(pa.Table.from_batches(waiting))
+                waiting, size = [], 0
 
-def share(count: str, size: str) -> Column:
-    """Smoothed share of a term in parts of a billion, and one; ``size`` is the
-    number of all terms and of all occurrences. Decimals hold every product."""
-    return F.expr(f"1 + cast({count} + 1 as decimal(20, 0)) * {BILLION} div {size}")
+        for batch in batches:
+            slots = batch["slot"].to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], slots[1:] != slots[:-1]])[: len(slots)]).tolist()
+            for a, b in zip(starts, [*starts[1:], len(slots)]):
+                if slots[a] != slot:
+                    count()
+                    if counts:
+                        yield counts.rows(slot // tasks, before[slot // tasks])
+                    slot, keys, counts = int(slots[a]), [], None
+                part = batch.slice(a, b - a)
+                terms_first = part["n"].null_count
+                keys += part["key"][:terms_first].to_pylist()
+                waiting.append(part.slice(terms_first))
+                size += len(waiting[-1])
+                if size > COUNTED_AT_ONCE:
+                    count()
+        count()
+        if counts:
+            yield counts.rows(slot // tasks, before[slot // tasks])
+
+    text_words = docs.select("lang", "source", "text").mapInArrow(words, "slot int, key binary, source binary, n bigint")
+    slots = F.explode(F.expr(f"sequence(part * {tasks}, part * {tasks} + {tasks - 1})"))
+    rows = kept.select(slots.alias("slot"), "key", F.lit(None).cast("binary").alias("source"), F.lit(None).cast("bigint").alias("n")).unionByName(text_words)
+    by_slot = rows.repartition(len(ranges) * tasks, "slot").sortWithinPartitions("slot", F.col("n").isNotNull())
+    found = by_slot.mapInArrow(streamed, f"part int, {USES}")
+    return found.groupBy("part", "lang", "ordinal", "term", "source").agg(F.sum("n").alias("n")) if tasks > 1 else found
+
+
+USES = "lang string, ordinal bigint, term string, source string, n bigint"
 
 
 def shares(counts: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The same for arrays, three digits at a time, so that no product overflows."""
-    left, out = counts + 1, np.zeros(counts.shape, np.int64)
-    whole, left = np.divmod(left, size)
-    out += whole
+    """Smoothed shares in parts of a billion, and one; ``size`` is the number of all
+    terms and of all occurrences. Three digits at a time, so that no product
+    overflows."""
+    out, left = np.divmod(counts + 1, size)
     for _ in range(3):
         digits, left = np.divmod(left * 1000, size)
         out = out * 1000 + digits
     return out + 1
 
 
-def pair_sums(counted: DataFrame, groups: dict[str, dict[str, int]]) -> DataFrame:
-    """``lang``, ``source``, ``item`` and the divergence of the two sources summed
-    over the kept terms that a task has; ``groups`` holds the size of every source."""
-
-    def sums(batches):
-        total = {}
-        for batch in batches:
-            by_lang: dict[str, list] = {}
-            for lang, counts in zip(batch["lang"].to_pylist(), batch["counts"].to_pylist()):
-                by_lang.setdefault(lang, []).append(counts)
-            for lang, rows in by_lang.items():
-                column = {s: i for i, s in enumerate(groups[lang])}
-                size, step = np.array(list(groups[lang].values())), CELLS // len(column) + 1
-                out = total.setdefault(lang, np.zeros((len(column), len(column)), np.int64))
-                for at in range(0, len(rows), step):
-                    table = np.zeros((len(rows[at : at + step]), len(column)), np.int64)
-                    for row, counts in zip(table, rows[at : at + step]):
-                        for c in counts:
-                            row[column[c["source"]]] = c["n"]
-                    p = shares(table, size)
-                    for own in range(len(column)):
-                        apart = p[:, own : own + 1] - p
-                        out[own] += (apart * apart // p).sum(0)
-        for lang, out in total.items():
-            names = list(groups[lang])
-            for name, row in zip(names, out):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(names)), pa.array([name] * len(names)), pa.array(names), pa.array(row)], ["lang", "source", "item", "value"]
-                )
-
-    found = counted.select("lang", "counts").mapInArrow(sums, "lang string, source string, item string, value bigint")
-    return found.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+def compare(uses: DataFrame, sizes: dict[str, dict[str, int]], all_sizes: dict[str, int], top: int) -> DataFrame:
+    """``lang``, ``source``, ``item``, ``value`` and ``ordinal``: for each range of
+    terms the divergence of every two sources (no ordinal), and the ``top`` terms of
+    every source."""
+
+    def of_range(rows: pa.Table) -> pa.Table:
+        out = []
+        langs = rows["lang"].to_numpy()
+        for lang in np.unique(langs):
+            own = rows.filter(pa.array(langs == lang))
+            names, size = list(sizes[lang]), np.array(list(sizes[lang].values()))
+            column = {s: i for i, s in enumerate(names)}
+            source = own["source"].combine_chunks().dictionary_encode()
+            source = np.array([column[s] for s in source.dictionary.to_pylist()])[source.indices.to_numpy()]
+            ordinals, first, term = np.unique(own["ordinal"].to_numpy(), return_index=True, return_inverse=True)
+            counts, words = own["n"].to_numpy(), own["term"].combine_chunks()
+            apart, best = np.zeros((len(names), len(names)), np.int64), [np.zeros((0, 2), np.int64)] * len(names)
+            step = CELLS // len(names) + 1
+            for at in range(0, len(ordinals), step):
+                here = (term >= at) & (term < at + step)
+                table = np.zeros((min(step, len(ordinals) - at), len(names)), np.int64)
+                table[term[here] - at, source[here]] = counts[here]
+                p, q = shares(table, size), shares(table.sum(1), all_sizes[lang])
+                for i in range(len(names)):
+                    d = p[:, i : i + 1] - p
+                    apart[i] += (d * d // p).sum(0)
+                    more = np.flatnonzero((table[:, i] > 0) & (p[:, i] > q))
+                    value = (p[more, i] - q[more]) ** 2 // q[more]
+                    found = np.concatenate([best[i], np.stack([value, more + at], 1)])
+                    best[i] = found[np.lexsort((found[:, 1], -found[:, 0]))[:top]]
+            for i, name in enumerate(names):
+                n, at = len(names), best[i][:, 1]
+                items = pa.concat_arrays([pa.array(names, pa.string()), words.take(pa.array(first[at]))])
+                values, places = np.concatenate([apart[i], best[i][:, 0]]), np.concatenate([np.full(n, -1), ordinals[at]])
+                fixed = [pa.array([x] * len(items), pa.string()) for x in (lang, name)]
+                out.append(pa.table([*fixed, items, pa.array(values), pa.array(places)], ["lang", "source", "item", "value", "ordinal"]))
+        return pa.concat_tables(out)
+
+    return uses.groupBy("part").applyInArrow(of_range, "lang string, source string, item string, value bigint, ordinal bigint")
 
 
 def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200) -> DataFrame:
@@ -241,30 +293,25 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200) -> D
     repeated rows count each time. The result has a row for every two sources of a
     language, so their sizes fit the driver wherever the result fits a table."""
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counted = stored(recount(docs, kept_terms(docs, least_docs)), "term-counts")
-    uses = counted.select("lang", "ordinal", "term", F.expr("aggregate(counts, 0L, (n, c) -> n + c.n)").alias("all_n"), F.inline("counts"))
+    kept = kept_terms(docs, least_docs)
+    uses = stored(recount(docs, kept), "term-counts")
     occurrences = uses.groupBy("lang", "source").agg(F.sum("n").alias("n"))
-    vocabulary = counted.groupBy("lang").agg(F.count("*").alias("terms"))
-    sizes = docs.select("lang", "source").distinct().join(occurrences, ["lang", "source"], "left").join(vocabulary, "lang", "left")
-    sizes = stored(sizes.select("lang", "source", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("terms", F.lit(0)).alias("terms")), "source-sizes")
-
-    groups: dict[str, dict[str, int]] = {}
-    for r in sizes.collect():
-        groups.setdefault(r["lang"], {})[r["source"]] = r["n"] + r["terms"]
-    others = sizes.select("lang", "source").join(sizes.select("lang", F.col("source").alias("item")), "lang").where("source != item")
-    pairs = others.join(pair_sums(counted, groups), ["lang", "source", "item"], "left").select("lang", "source", "item", F.coalesce("value", F.lit(0)).alias("value"))
+    vocabulary = uses.groupBy("lang").agg(F.count_distinct("ordinal").alias("terms"))
+    groups = stored(docs.select("lang", "source").distinct(), "sources")
+    sizes: dict[str, dict[str, int]] = {}
+    all_sizes: dict[str, int] = {}
+    for r in groups.join(occurrences, ["lang", "source"], "left").join(vocabulary, "lang", "left").orderBy("lang", "source").collect():
+        n, terms_kept = r["n"] or 0, r["terms"] or 0
+        sizes.setdefault(r["lang"], {})[r["source"]] = n + terms_kept
+        all_sizes[r["lang"]] = all_sizes.get(r["lang"], terms_kept) + n
+
+    found = stored(compare(uses, sizes, all_sizes, top), "divergences")
+    sums = found.where("ordinal < 0").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    others = groups.join(groups.withColumnRenamed("source", "item"), "lang").where("source != item")
+    pairs = others.join(sums, ["lang", "source", "item"], "left").withColumn("value", F.coalesce("value", F.lit(0)))
     in_pairs = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-
-    of_lang = sizes.groupBy("lang").agg((F.sum("n") + F.max("terms")).alias("all_size"))
-    of_group = sizes.select("lang", "source", (F.col("n") + F.col("terms")).alias("size")).join(of_lang, "lang")
-    shared = uses.join(F.broadcast(of_group), ["lang", "source"]).select("lang", "source", "ordinal", "term", share("n", "size").alias("p"), share("all_n", "all_size").alias("q"))
     in_terms = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "ordinal")
-    best = (
-        shared.where("p > q")
-        .select("lang", "source", "ordinal", F.col("term").alias("item"), F.expr("(p - q) * (p - q) div q").alias("value"))
-        .withColumn("rank", F.row_number().over(in_terms))
-        .where(F.col("rank") <= top)
-    )
+    best = found.where("ordinal >= 0").withColumn("rank", F.row_number().over(in_terms)).where(F.col("rank") <= top)
     columns = ["lang", "source", "part", "item", "value", "rank"]
     return (
         pairs.withColumn("rank", F.row_number().over(in_pairs)).withColumn("part", F.lit("pair")).select(*columns).unionByName(best.withColumn("part", F.lit("term")).select(*columns))
