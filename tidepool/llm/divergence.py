@@ -112,10 +112,19 @@ def _document_counts(batches):
 
 def kept_terms(docs: DataFrame, least_docs: int) -> DataFrame:
     """``key`` (language and term) of the terms in at least ``least_docs`` texts of
-    their language, and ``part``, the range of the sorted keys it is in."""
+    their language, and ``part``: the sorted keys are cut into parts of
+    ``RANGE_TERMS``."""
     counts = docs.select("lang", "text").mapInArrow(_document_counts, "key binary, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
     kept = stored(counts.where(F.col("n") >= least_docs).select("key"), "kept-terms")
-    return stored(kept.repartitionByRange(kept.count() // RANGE_TERMS + 1, "key").withColumn("part", F.spark_partition_id()), "term-ranges")
+    # The id has the number of the partition above 33 bits for the place in it.
+    place = F.monotonically_increasing_id().alias("place")
+    in_order = stored(kept.repartitionByRange("key").sortWithinPartitions("key").select("key", place), "terms-in-order")
+    block = F.shiftright("place", 33).alias("block")
+    blocks = in_order.groupBy(block).count().orderBy("block").collect()
+    before = list(zip((r["block"] for r in blocks), accumulate((r["count"] for r in blocks), initial=0)))
+    starts = docs.sparkSession.createDataFrame(before, "block bigint, before bigint")
+    ordinal = F.col("before") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    return in_order.select("key", "place", block).join(F.broadcast(starts), "block").select("key", F.floor(ordinal / RANGE_TERMS).cast("int").alias("part"))
 
 
 def add_up(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,12 +154,12 @@ class RangeCounts:
         cells = (ordinal << 32 | source)[known]
         self.cells, self.counts = add_up(np.concatenate([self.cells, cells]), np.concatenate([self.counts, words["n"].to_numpy()[known]]))
 
-    def rows(self, part: int, before: int):
+    def rows(self, part: int) -> pa.RecordBatch:
         """``part``, ``lang``, ``ordinal`` over all ranges, ``term``, ``source``, ``n``."""
         names, split = [s.decode() for s in self.sources], [[x.decode() for x in k.rsplit(b"\0", 1)] for k in self.keys]
         langs, words = (pa.array([k[i] for k in split], pa.string()) for i in (0, 1))
         ordinal, source = self.cells >> 32, pa.array(self.cells & (1 << 32) - 1)
-        columns = [pa.array(np.full(len(ordinal), part, np.int32)), langs.take(pa.array(ordinal)), pa.array(ordinal + before), words.take(pa.array(ordinal))]
+        columns = [pa.array(np.full(len(ordinal), part, np.int32)), langs.take(pa.array(ordinal)), pa.array(ordinal + part * RANGE_TERMS), words.take(pa.array(ordinal))]
         return pa.RecordBatch.from_arrays([*columns, pa.array(names, pa.string()).take(source), pa.array(self.counts)], ["part", "lang", "ordinal", "term", "source", "n"])
 
 
@@ -160,11 +169,10 @@ def recount(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
     A range whose words are many is dealt to several tasks, each with a transducer
     of its own."""
-    ranges = kept.groupBy("part").agg(F.min("key").alias("first"), F.count("*").alias("n")).orderBy("part").collect()
+    ranges = kept.groupBy("part").agg(F.min("key").alias("first")).orderBy("part").collect()
     if not ranges:
         return docs.sparkSession.createDataFrame([], f"part int, {USES}")
-    parts, firsts = np.array([r["part"] for r in ranges]), [bytes(r["first"]) for r in ranges]
-    before = dict(zip(parts.tolist(), accumulate((r["n"] for r in ranges), initial=0)))
+    firsts = [bytes(r["first"]) for r in ranges]
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
     tasks = size // (len(ranges) * TASK_BYTES) + 1
 
@@ -176,7 +184,7 @@ def recount(docs: DataFrame, kept: DataFrame) -> DataFrame:
         def rows():
             for (lang, source), found in seen.items():
                 keys = _prefixed(lang, found)
-                slots = parts[np.array([bisect_right(firsts, k, 1) - 1 for k in keys], int)] * tasks + own
+                slots = np.array([bisect_right(firsts, k, 1) - 1 for k in keys], int) * tasks + own
                 columns = [pa.array(slots, pa.int32()), pa.array(keys, pa.binary()), pa.array([source] * len(keys), pa.binary()), pa.array(list(found.values()), pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["slot", "key", "source", "n"])
             seen.clear()
@@ -206,7 +214,7 @@ def recount(docs: DataFrame, kept: DataFrame) -> DataFrame:
                 if slots[a] != slot:
                     count()
                     if counts:
-                        yield counts.rows(slot // tasks, before[slot // tasks])
+                        yield counts.rows(slot // tasks)
                     slot, keys, counts = int(slots[a]), [], None
                 part = batch.slice(a, b - a)
                 terms_first = part["n"].null_count
@@ -217,7 +225,7 @@ def recount(docs: DataFrame, kept: DataFrame) -> DataFrame:
                     count()
         count()
         if counts:
-            yield counts.rows(slot // tasks, before[slot // tasks])
+            yield counts.rows(slot // tasks)
 
     text_words = docs.select("lang", "source", "text").mapInArrow(words, "slot int, key binary, source binary, n bigint")
     slots = F.explode(F.expr(f"sequence(part * {tasks}, part * {tasks} + {tasks - 1})"))
