@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from tidepool.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-CHUNK_BYTES = 8 << 20
-KNOWN_WORDS = 500_000
+CHUNK_BYTES = 2 << 20
+KNOWN_WORDS = 200_000
 _NO_RANK = np.int64(1 << 40)
 
 

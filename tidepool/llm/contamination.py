@@ -24,7 +24,7 @@ from tidepool.llm.text import plain_text, utf8
 from tidepool.session import stored
 from tidepool.sources.tables import read_table
 
-SHARD_WORDS = 1 << 19
+SHARD_WORDS = 1 << 18
 SAMPLE_STEP = 16
 GROUP_BYTES = 32 << 20
 
@@ -186,8 +186,8 @@ def find_passages(spark: SparkSession, w: Windows):
     return find
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> DataFrame:
-    """``docs`` with ``found``: ``n_words``, ``spans`` and ``items``.
+def contamination(docs: DataFrame, benchmark: DataFrame, words: int = 10, name: str = "found") -> DataFrame:
+    """``docs`` with a column ``name``: ``n_words``, ``spans`` and ``items``.
 
     The benchmark is searched in groups of about ``GROUP_BYTES`` of text, so
     what is broadcast at once is bounded whatever its size; the spans of a
@@ -202,15 +202,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> Dat
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == g)
         find = find_passages(spark, windows([(r[0], (r[1] or "").encode()) for r in part.sort("item_id", "text").collect()], words))
         if not g:
-            out = out.withColumn("found", find("text"))
+            out = out.withColumn(name, find("text"))
             continue
-        both = out.withColumn("_more", find("text"))
+        more = f"{name}_more"
+        both = out.withColumn(more, find("text"))
         merged = F.struct(
-            F.col("found.n_words").alias("n_words"),
-            merge_spans(F.concat("found.spans", "_more.spans")).alias("spans"),
-            F.array_union("found.items", "_more.items").alias("items"),
+            F.col(f"{name}.n_words").alias("n_words"),
+            merge_spans(F.concat(f"{name}.spans", f"{more}.spans")).alias("spans"),
+            F.array_union(f"{name}.items", f"{more}.items").alias("items"),
         )
-        out = stored(both.withColumn("found", merged).drop("_more"), "passages")
+        out = stored(both.withColumn(name, merged).drop(more), "passages")
     return out
 
 
@@ -251,11 +252,12 @@ def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> DataFrame:
-    """``docs`` with benchmark passages cut out of ``text``; other texts are
-    passed on unchanged."""
+    """``docs`` with benchmark passages cut out of ``text``; other texts and columns of
+    any name are passed on unchanged."""
     columns = docs.columns
-    found = contamination(docs, benchmark, words)
-    cut = F.when(F.size("found.spans") > 0, cut_spans("text", "found.spans")).otherwise(F.col("text"))
+    name = "_" * max(map(len, columns)) + "found"
+    found = contamination(docs, benchmark, words, name)
+    cut = F.when(F.size(f"{name}.spans") > 0, cut_spans("text", f"{name}.spans")).otherwise(F.col("text"))
     return found.withColumn("text", cut).select(*columns)
 
 

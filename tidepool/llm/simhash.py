@@ -155,26 +155,36 @@ def links(points: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (long) and ``component_id``, the smallest id
-    that can be reached over texts at most ``max_bits`` apart, for every row.
+    """``doc_id``, ``fingerprint`` (long), ``component_id``, the smallest id that can
+    be reached over texts at most ``max_bits`` apart, and ``text_hash`` for every row.
     A row without an id gets the component of its exact copies, or null."""
-    prints = stored(docs.select("doc_id", fingerprint_column(shingle)("text").alias("fingerprint")), "fingerprints")
+    text_hash = F.xxhash64("text").alias("text_hash")
+    prints = stored(docs.select("doc_id", text_hash, fingerprint_column(shingle)("text").alias("fingerprint")), "fingerprints")
     points = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).where("id is not null"), "points")
     # Linked by fingerprint: different texts may share an id.
     roots = components(links(points.select(F.col("fingerprint").alias("id"), "fingerprint"), max_bits))
     rooted = stored(points.join(roots, points["fingerprint"] == roots["node"], "left").select("fingerprint", "id", F.coalesce("root", "fingerprint").alias("root")), "rooted")
     of_print = rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("fingerprint", "component_id")
-    return prints.join(of_print, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return prints.join(of_print, "fingerprint", "left").select("doc_id", "fingerprint", "component_id", "text_hash")
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` without the near-duplicates of a document with a smaller id.
-    Of rows with one id and fingerprint one stays; rows without an id all stay."""
-    found = near_duplicates(docs, shingle, max_bits)
-    copies = found.where("doc_id != component_id").select("doc_id", F.col("fingerprint").alias("_print")).distinct()
-    alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    kept = docs.withColumn("_print", fingerprint_column(shingle)("text")).join(copies, ["doc_id", "_print"], "left_anti").withColumn("_alone", alone)
-    return kept.dropDuplicates(["doc_id", "_print", "_alone"]).select(*docs.columns)
+    Of rows with one id and fingerprint one stays; rows without an id all stay.
+    Fingerprints are computed once; what goes is found by id and text hash, so the
+    texts that stay need no shuffle where the copies are few. Columns of any name
+    are passed on."""
+    found = stored(near_duplicates(docs, shingle, max_bits).where("doc_id is not null"), "groups")
+    first = found.groupBy("doc_id", "fingerprint").agg(F.min("text_hash").alias("first_hash"), F.count("*").alias("rows"))
+    keyed = found.join(first.where("rows > 1"), ["doc_id", "fingerprint"], "left")
+    gone = keyed.where("doc_id != component_id or text_hash != first_hash").select("doc_id", "text_hash").distinct()
+    again = keyed.where("doc_id = component_id and text_hash = first_hash").select("doc_id", "text_hash").distinct()
+
+    def among(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return rows.join(keys, (rows["doc_id"] == keys["doc_id"]) & (F.xxhash64(rows["text"]) == keys["text_hash"]), how)
+
+    kept = among(docs, gone, "left_anti")
+    return among(kept, again, "left_anti").unionByName(among(kept, again, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def simhash_groups(spark: SparkSession, tables_root: str) -> DataFrame:

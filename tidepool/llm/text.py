@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 
 # Lower-cases A-Z; every ASCII byte that is no letter or digit becomes a space.
@@ -10,9 +12,9 @@ _WORD_BYTES = bytes(
 )
 
 
-def utf8(texts: pa.Array) -> list[bytes]:
-    """The texts as UTF-8 bytes; a null text is empty."""
-    return texts.cast(pa.binary()).fill_null(b"").to_pylist()
+def utf8(texts: pa.Array) -> Iterator[bytes]:
+    """The texts as UTF-8 bytes, one at a time; a null text is empty."""
+    return (t.as_py() or b"" for t in texts.cast(pa.binary()))
 
 
 def spaced_words(text: bytes) -> list[bytes]:
