@@ -99,7 +99,10 @@ def decode(b):
 
 
 def reasons(text):
-    obj = strict_object(text)
+    return reasons_of(strict_object(text))
+
+
+def reasons_of(obj):
     if obj is None:
         return ["malformed"]
     out = set()
@@ -156,17 +159,36 @@ class _Obj:
 def body_problem(body):
     if body is None or body.strip(" \t\n\r\x0b\x0c") == "":
         return "empty"
-    if strict_object(body) is not None:
-        return None
     try:
         v = json.loads(body, object_pairs_hook=_Obj, parse_constant=_no_constants)
     except Exception:
         return "not_json"
     if isinstance(v, _Obj):
-        return "repeated_name" if len(v.keys) != len(set(v.keys)) else "not_json"
+        return "repeated_name" if len(v.keys) != len(set(v.keys)) else None
     return "not_object"
 
 
+def ascii_lower(text):
+    return "".join(c.lower() if c.isascii() else c for c in text)
+
+
+def repaired(text):
+    """The object after repair of names that differ in ASCII case, numbers in text
+    fields and booleans in integer fields."""
+    obj = strict_object(text)
+    out = dict(obj)
+    for f in FIELDS:
+        like = [k for k in obj if ascii_lower(k) == f]
+        if f not in obj and len(like) == 1:
+            out[f] = obj[like[0]]
+        v = out.get(f)
+        if f in INTS and isinstance(v, bool):
+            out[f] = int(v)
+        elif f not in INTS and isinstance(v, int) and not isinstance(v, bool):
+            out[f] = str(v)
+    return out
+
+
 def lake_assessed(lake_rows):
     """(object_key, run_id, landed_at, cleaned row, reason) per object."""
     out = []

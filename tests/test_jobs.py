@@ -133,8 +133,8 @@ def test_reads_one_object_per_file_lake(spark, tmp_path):
     for (run, n), text in bodies.items():
         (root / run).mkdir(parents=True, exist_ok=True)
         (root / run / f"{n}.json").write_text(text)
-    rows = {r["object_key"]: (r["run_id"], r["body"], r["landed_at"] is not None) for r in read_object_files(spark, str(root)).collect()}
-    assert rows == {f"pin_json/{run}/{n}.json": (run, text, True) for (run, n), text in bodies.items()}
+    rows = {r["object_key"]: (r["run_id"], int(r["number"]), r["body"]) for r in read_object_files(spark, str(root)).collect()}
+    assert rows == {f"pin_json/{run}/{n}.json": (run, n, text) for (run, n), text in bodies.items()}
 
 
 def test_publishing_twice_continues_offsets(spark, tmp_path):

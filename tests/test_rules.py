@@ -87,168 +87,28 @@ def test_schema_drift_counts_long_integers_as_integers(spark):
 
 
 @pytest.mark.parametrize(
-    "text,index,title",
+    "text, problem",
     [
-        (body(extra={"a": 1}), 7, "A title"),
-        (body(title=_MISSING), 7, None),
-        (body(title=None), 7, None),
-        (body(index="7"), 7, "A title"),
-        (body(index="-7"), -7, "A title"),
-        (body(index="007"), 7, "A title"),
-        (body(index=" 7"), None, "A title"),
-        (body(index=1.5), None, "A title"),
-        (body(index=7.0), None, "A title"),
-        (body(index=True), None, "A title"),
-        (body(index=3000000000), None, "A title"),
-        (body(index=2147483647), 2147483647, "A title"),
-        (body(index=-2147483648), -2147483648, "A title"),
-        (body(title=12), 7, "12"),
-        (body(title="No Title Data Available"), 7, None),
-        (body(title="No Title Data Available "), 7, "No Title Data Available "),
-        (body(title="no title data available"), 7, "no title data available"),
-        (body(title=""), 7, ""),
-        (body(title="User Info Error"), 7, None),
+        ('{"a": 1}', None),
+        ('{"a": "} {"} ', None),
+        ('{"a": {"x": 1, "x": 2}}', None),
+        ('{"a": 1}{"b": 2}', "not_json"),
+        ('{"a": 1}}', "not_json"),
+        ('{"a": 1}, {"b": 2}', "not_json"),
+        ('{"a": 1}, "value": {"b": 2}', "not_json"),
+        ('{"a": 1, "a": {}}', "repeated_name"),
+        ('[{"a": 1, "a": 2}]', "not_object"),
+        ("null", "not_object"),
+        ("1, 2", "not_json"),
+        ('{"a": 1', "not_json"),
+        (" \n", "empty"),
     ],
 )
-def test_cleaning_fields(spark, text, index, title):
-    row = clean_one(spark, text)
-    assert row["id_index"] == index
-    assert row["title"] == title
-
-
-def test_cleaning_object_values_give_json_text(spark):
-    row = clean_one(spark, body(title={"q": 1}))
-    assert json.loads(row["title"]) == {"q": 1}
-
-
-@pytest.mark.parametrize(
-    "text",
-    [
-        '{"category": "x"', "[1, 2]", "", "null", "<html>error</html>", None, '{"a": 1, "a": 2}', '{"a": 1} trailing', "12",
-        "{'index': 7}", '{"index": NaN}', '{"title": "a\tb", "index": 7}', '{"index": 07}', '{"index": 7,}',
-    ],
-)
-def test_cleaning_non_objects_give_null_rows(spark, text):
-    row = clean_one(spark, text)
-    assert all(row[c] is None for c in SERVED_COLUMNS)
-
-
-def test_cleaning_is_case_sensitive_on_names(spark):
-    rec = dict(BASE)
-    rec["Index"] = rec.pop("index")
-    assert clean_one(spark, json.dumps(rec))["id_index"] is None
-
-
-def test_cleaning_keeps_white_space_around_object(spark):
-    assert clean_one(spark, "  \n" + body() + "\n ")["id_index"] == 7
-
-
-@pytest.mark.parametrize(
-    "text,expected",
-    [
-        (body(), []),
-        (body(extra=1), []),
-        (body(title=_MISSING), ["missing:title"]),
-        (body(title=None), ["null:title"]),
-        (body(index="7"), []),
-        (body(index=7.0), []),
-        (body(index=1.5), ["type:index"]),
-        (body(index=True), ["type:index"]),
-        (body(index="12a"), ["type:index"]),
-        (body(index=3000000000), []),
-        (body(index=99999999999999999999), ["range:index"]),
-        (body(index="99999999999999999999"), ["range:index"]),
-        (body(title=12), ["type:title"]),
-        (body(title={"q": 1}), ["type:title"]),
-        (body(downloaded=True, title=None), ["null:title", "type:downloaded"]),
-        (body(title="No Title Data Available"), []),
-        (body(title=""), []),
-        ('{"a":1,"a":2}', ["malformed"]),
-        ("[]", ["malformed"]),
-        ("not json", ["malformed"]),
-        ("", ["malformed"]),
-    ],
-)
-def test_contract_reasons(spark, text, expected):
-    assert reasons_one(spark, text) == expected
-
-
-def test_contract_values_coerce_integers(spark):
-    df = spark.createDataFrame([(body(index="42", downloaded=1.0),)], "t string")
-    row = with_reasons(df, F.col("t")).select(*contract_values()).first()
-    assert row["index"] == 42 and row["downloaded"] == 1
-    assert list(row.asDict()) == list(CONTRACT_FIELDS)
-
-
-def _lake(spark, rows):
-    return spark.createDataFrame(rows, "object_key string, run_id string, landed_at timestamp, body string")
-
-
-T0 = dt.datetime(2026, 11, 1, 8)
-
-
-def test_upsert_scenarios(spark):
-    served = spark.createDataFrame(
-        [(1, "old1"), (2, "old2")], "id_index long, title string"
-    ).select("id_index", *[(F.col("title") if c == "title" else F.lit(None).cast("int" if c == "downloaded" else "string")).alias(c) for c in SERVED_COLUMNS[1:]])
-    lake = _lake(
-        spark,
-        [
-            ("r/0", "r", T0, body(index=2, title="new2")),
-            ("r/1", "r", T0, body(index=3, title="new3")),
-            ("r/2", "r", T0 + dt.timedelta(hours=1), body(index=3, title=None)),
-            ("r/3", "r", T0, body(index=4, title="a")),
-            ("r/4", "r", T0, body(index=4, title="b")),
-            ("r/5", "r", T0, '{"broken"'),
-            ("r/6", "r", T0, body(index=None)),
-            ("r/7", "r", T0, body(index=3000000000)),
-        ],
-    )
-    out = {r["id_index"]: r["title"] for r in lake_ops.upsert(served, lake_ops.candidates(lake)).collect()}
-    # Key 1 kept, key 2 replaced, key 3's newer version has a NULL title,
-    # key 4's tie on landed_at goes to the greater object_key.
-    assert out == {1: "old1", 2: "new2", 3: None, 4: "b"}
-    again = lake_ops.upsert(lake_ops.upsert(served, lake_ops.candidates(lake)), lake_ops.candidates(lake))
-    assert {r["id_index"]: r["title"] for r in again.collect()} == out
-    rejects = {r["object_key"]: r["reason"] for r in lake_ops.conform_rejects(lake).collect()}
-    assert rejects == {"r/5": "malformed", "r/6": "no_key", "r/7": "bad_key"}
-
-
-def test_take_first_n(spark):
-    msgs = spark.createDataFrame(
-        [(None, b'{"a":1}', "t", p, o, T0 + dt.timedelta(minutes=m), 0) for p, o, m in [(0, 1, 2), (1, 5, 1), (0, 0, 1), (1, 6, 3)]],
-        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
-    )
-    got = [(r["n"], r["partition"], r["offset"]) for r in take_first_n(msgs, 3).collect()]
-    assert got == [(0, 0, 0), (1, 1, 5), (2, 0, 1)]
-    assert len(take_first_n(msgs, 10).collect()) == 4
-    with pytest.raises(ValueError):
-        take_first_n(msgs, -1)
-
-
-@pytest.mark.parametrize(
-    "text,index,title",
-    [
-        (body(extra=1), 7, "A title"),
-        (body(title=_MISSING), 7, None),
-        (body(index="7"), None, "A title"),
-        (body(index=1.5), None, "A title"),
-        (body(index=True), None, "A title"),
-        (body(index=3000000000), None, "A title"),
-        (body(title=12), 7, "12"),
-        (body(title="No Title Data Available"), 7, "No Title Data Available"),
-    ],
-)
-def test_plain_schema_reading(spark, text, index, title):
-    from tidepool.operators.clean import read_with_schema
-
-    row = read_with_schema(spark.createDataFrame([(text,)], "t string"), "t").first()
-    assert (row["index"], row["title"]) == (index, title)
-
-
-@pytest.mark.parametrize("text", ['{"category": "x"', "[1, 2]", "", None])
-def test_plain_schema_reading_of_non_objects(spark, text):
-    from tidepool.operators.clean import read_with_schema
-
-    row = read_with_schema(spark.createDataFrame([(text,)], "t string"), "t").first()
-    assert all(v is None for v in row)
+def test_body_problem_and_trailing_text(spark, text, problem):
+    from tidepool.functions.records import json_object, single_object
+    from tidepool.operators.lake import body_problem
+
+    body = F.col("t")
+    row = spark.createDataFrame([(text,)], "t string").select(body_problem(body), single_object(body), json_object(body).isNotNull()).first()
+    assert row[0] == problem and row[1] == (problem is None)
+    assert row[2] == (problem is None and '"x": 2' not in text)

@@ -10,9 +10,12 @@ lists the reports.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import os
 import sys
 
 from tidepool.plans import classifier, intake, lake, monitoring, served, topic
+from tidepool.sources.keyed import CassandraTable, VersionedTable
 from tidepool.sources.topic import Topic
 from tidepool.streaming import jobs
 from tidepool.streaming.sinks import JdbcTable, SnapshotTable
@@ -53,6 +56,11 @@ REPORTS = {
     "lake_duplicate_bodies": lake.duplicate_bodies,
     "upsert_change_log": lake.change_log,
     "preview_first_rows": lake.preview,
+    "lake_prune_repeats": lake.pruned_objects,
+    "intake_reject_repair": intake.reject_repair,
+    "intake_delivery_audit": intake.delivery_audit,
+    "tag_trends_daily": topic.tag_trends,
+    "served_sql_by_media": served.served_sql_by_media,
     "topic_lake_reconcile": lake.topic_lake_reconcile,
     "served_sql": served.served_sql,
     "served_category_counts": served.served_category_counts,
@@ -79,12 +87,15 @@ JOBS = {
     "daily-load": (lake.run_daily_load, ["lake", "table", "rejects"]),
     "incremental-load": (lake.run_incremental_load, ["lake", "table", "rejects", "ledger"]),
     "full-rebuild": (lake.run_full_rebuild, ["lake", "table", "rejects"]),
+    "plain-load": (lake.run_plain_load, ["lake", "table", "rejects"]),
+    "prune-lake": (lake.prune_lake, ["lake", "pruned"]),
 }
 
 
 STREAMS = {
     "stream-snapshot": "Replace a table by each batch of cleaned messages.",
     "stream-history": "Append every cleaned message to a table.",
+    "stream-live": "Keep the newest row of every pin since a batch load.",
 }
 
 
@@ -94,12 +105,16 @@ def run_job(name: str, argv: list[str]) -> int:
     parser = argparse.ArgumentParser(prog=f"python -m tidepool {name}", description=job.__doc__)
     for place in places:
         parser.add_argument(place)
-    if job is lake.run_daily_load:
-        parser.add_argument("--one-file-per-record", action="store_true", help="the lake holds plain JSON files")
+    if job is lake.run_plain_load:
+        parser.add_argument("--keyspace", help="load into the Cassandra table of this keyspace")
+        parser.add_argument("--host", default="127.0.0.1", help="a Cassandra host")
     args = vars(parser.parse_args(argv))
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tidepool-{name}").getOrCreate()
+    if job is lake.run_plain_load:
+        keyspace, host = args.pop("keyspace"), args.pop("host")
+        args["table"] = CassandraTable(keyspace, args["table"], host) if keyspace else VersionedTable(spark, args["table"])
     print(job(spark, *[args.pop(place) for place in places], **args))
     return 0
 
@@ -112,25 +127,53 @@ def run_stream(name: str, argv: list[str]) -> int:
     parser.add_argument("checkpoint", help="folder that remembers what was read")
     parser.add_argument("--servers", help="Kafka bootstrap servers")
     parser.add_argument("--table", help="relational table to replace")
+    parser.add_argument("--user", help="user of the relational database")
+    parser.add_argument("--password-variable", help="environment variable that holds the user's password")
+    parser.add_argument("--since", type=dt.datetime.fromisoformat, help="moment of the batch load, with its offset from UTC")
+    parser.add_argument("--quarantine", help="folder for messages without a key")
     parser.add_argument("--once", action="store_true", help="stop when all that is there has been read")
     args = parser.parse_args(argv)
     if args.target.startswith("jdbc:") and (name != "stream-snapshot" or not args.table):
         parser.error("a jdbc: address needs stream-snapshot and --table")
+    if name == "stream-live" and not (args.since and args.since.tzinfo and args.quarantine):
+        parser.error("stream-live needs --quarantine and --since with an offset, like 2026-01-31T08:00+00:00")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tidepool-{name}").getOrCreate()
     source = Topic(args.topic, args.servers, None if args.servers else args.topic)
     trigger = {"availableNow": True} if args.once else None
-    messages = source.read_stream(spark)
-    if name == "stream-history":
+    messages = source.read_stream(spark, "earliest" if name == "stream-live" else "latest")
+    if name == "stream-live":
+        table = served.live_table(spark, args.target)
+        query = jobs.live_layer(messages, args.since, table, args.quarantine, args.checkpoint, trigger)
+    elif name == "stream-history":
         query = jobs.append_history(messages, args.target, args.checkpoint, trigger)
     else:
-        table = JdbcTable(args.target, args.table) if args.table else SnapshotTable(spark, args.target)
+        login = {"user": args.user, "password": os.environ.get(args.password_variable or "")}
+        login = {k: v for k, v in login.items() if v}
+        table = JdbcTable(args.target, args.table, login) if args.table else SnapshotTable(spark, args.target)
         query = jobs.snapshot_load(messages, table, args.checkpoint, trigger)
     query.awaitTermination()
     return 0
 
 
+def run_sql(argv: list[str]) -> int:
+    """Run a statement over the served pins, named ``pins``."""
+    parser = argparse.ArgumentParser(prog="python -m tidepool sql", description=run_sql.__doc__)
+    parser.add_argument("statement")
+    parser.add_argument("table", help="folder of the serving table")
+    parser.add_argument("--live", help="table of stream-live, to see later messages too")
+    parser.add_argument("--rows", type=int, default=20)
+    args = parser.parse_args(argv)
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.builder.appName("tidepool-sql").getOrCreate()
+    pins = served.current_pins(spark, args.table, args.live) if args.live else VersionedTable(spark, args.table).read()
+    pins.createOrReplaceTempView("pins")
+    spark.sql(args.statement).show(args.rows, truncate=80)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse arguments and run one report or job."""
     argv = sys.argv[1:] if argv is None else argv
@@ -138,6 +181,8 @@ def main(argv: list[str] | None = None) -> int:
         return run_job(argv[0], argv[1:])
     if argv and argv[0] in STREAMS:
         return run_stream(argv[0], argv[1:])
+    if argv and argv[0] == "sql":
+        return run_sql(argv[1:])
     parser = argparse.ArgumentParser(prog="python -m tidepool", description=__doc__.splitlines()[0])
     parser.add_argument("report", nargs="?")
     parser.add_argument("tables_root", nargs="?")

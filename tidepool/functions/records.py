@@ -33,6 +33,20 @@ def utf8_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def as_field(text: Column) -> Column:
+    """An object with ``text`` as the first of its two fields. Spark's JSON functions
+    stop after the first value of a text; here they must read on."""
+    return F.concat(F.lit('{"value":'), text, F.lit(',"end of value":0}'))
+
+
+def ends_after_value(text: Column) -> Column:
+    """False when something follows the object that ``text`` starts with. Only texts
+    with a closing brace before their last character need a closer look."""
+    plain = F.instr(text, "}") == F.length(F.rtrim(text, F.lit(JSON_SPACE)))
+    keys = F.json_object_keys(as_field(text))
+    return F.when(plain, F.lit(True)).otherwise(F.coalesce(keys == F.array(F.lit("value"), F.lit("end of value")), F.lit(False)))
+
+
 def json_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object with no repeated
     field name, else NULL.
@@ -41,7 +55,7 @@ def json_object(text: Column) -> Column:
     tests rule out arrays, scalars, ``null`` and text trailing the object.
     """
     ends_in_brace = F.endswith(F.rtrim(text, F.lit(JSON_SPACE)), F.lit("}"))
-    return F.when(text.rlike(_OBJECT_START) & ends_in_brace, F.try_parse_json(text))
+    return F.when(text.rlike(_OBJECT_START) & ends_in_brace & ends_after_value(text), F.try_parse_json(text))
 
 
 def field(obj: Column, name: str) -> Column:
@@ -94,7 +108,7 @@ def _valid(text: Column, parsed: Column, keys: Column) -> Column:
     single quotes), so together they accept strict JSON only."""
     braces = text.rlike(_OBJECT_START) & F.endswith(F.rtrim(text, F.lit(JSON_SPACE)), F.lit("}"))
     unique = keys.isNotNull() & (F.size(keys) == F.size(F.array_distinct(keys)))
-    return braces & parsed["_corrupt_record"].isNull() & unique
+    return braces & parsed["_corrupt_record"].isNull() & unique & ends_after_value(text)
 
 
 def single_object(text: Column) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.records import text_columns, utf8_text, with_text_record
-from tidepool.schema import STREAM_RECORD_SCHEMA
 
 
 def _records(df: DataFrame, text: Column | str, keep: tuple[str, ...], null_placeholders: bool) -> DataFrame:
@@ -42,16 +41,3 @@ def clean_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFra
 def parse_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
     """Topic messages read with the cleaning field rules, placeholders kept."""
     return parse_text(messages, utf8_text(F.col("value")), keep)
-
-
-def read_with_schema(df: DataFrame, text: Column | str, schema=STREAM_RECORD_SCHEMA, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The plain permissive reading with a fixed schema, as a stream consumer
-    does it: ``from_json`` and the parsed struct flattened into columns.
-
-    Unlike :func:`clean_text` it does not check the JSON types: a value of
-    the wrong type gives NULL for that field only (``"7"``, ``1.5``, ``true``
-    and ``3000000000`` for an integer), a number or object in a text field
-    gives its JSON text, names match exactly, and text that is not one object
-    gives a row of NULLs. No placeholder is nulled."""
-    text = F.col(text) if isinstance(text, str) else text
-    return df.select(*keep, F.from_json(text, schema).alias("_r")).select(*keep, "_r.*")

@@ -3,29 +3,33 @@ the keyed upsert of the daily load."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.records import int32_text, json_object, json_type, text_columns, with_text_record
+from tidepool.functions.records import as_field, int32_text, json_object, json_type, single_object, text_columns, with_text_record
 from tidepool.operators.pins import changed_columns
+from tidepool.operators.sequence import in_even_blocks, with_neighbors
 from tidepool.schema import CONTRACT_FIELDS, KEY, VALUE_COLUMNS
 from tidepool.session import stored
 
 
 def body_problem(body: Column) -> Column:
-    """Why a body is not one JSON object: 'empty', 'not_json', 'not_object'
-    or 'repeated_name'; NULL for a valid object."""
+    """Why a body is not one JSON object: 'empty', 'not_json', 'not_object' or
+    'repeated_name'; NULL for a valid object. Only top-level names must differ."""
     keys = F.json_object_keys(body)
+    # Any single JSON value can stand as a field of an object.
+    one_value = single_object(as_field(body)) & (F.size(F.json_object_keys(as_field(body))) == 2)
     return (
-        F.when(json_object(body).isNotNull(), F.lit(None))
+        F.when(single_object(body), F.lit(None))
         .when(body.isNull() | body.rlike(r"^\s*\z"), F.lit("empty"))
-        .when(keys.isNotNull() & (F.size(keys) != F.size(F.array_distinct(keys))), F.lit("repeated_name"))
-        .when(F.try_parse_json(body).isNotNull() & keys.isNull(), F.lit("not_object"))
+        .when(one_value & keys.isNotNull() & (F.size(keys) != F.size(F.array_distinct(keys))), F.lit("repeated_name"))
+        .when(one_value, F.lit("not_object"))
         .otherwise(F.lit("not_json"))
     )
 
 
-
 def assessed_objects(lake: DataFrame, keep=("object_key", "run_id", "landed_at")) -> DataFrame:
     """Every object cleaned, with ``reason`` NULL when it can be served,
     otherwise 'malformed', 'no_key' (index missing or JSON null) or 'bad_key'
@@ -58,11 +62,11 @@ def _values() -> Column:
     return F.struct(*[F.col(c) for c in VALUE_COLUMNS])
 
 
-def winners(cands: DataFrame) -> DataFrame:
+def winners(cands: DataFrame, order: Sequence[str] = ("landed_at", "object_key")) -> DataFrame:
     """One row per key: the candidate with the latest landed_at, ties to the
-    greatest object_key. A partial aggregate, so a hot key is combined on the
-    map side before the shuffle."""
-    best = cands.groupBy(KEY).agg(F.max_by(_values(), F.struct("landed_at", "object_key")).alias("v"))
+    greatest object_key, or the greatest by another ``order``. A partial aggregate,
+    so a hot key is combined on the map side before the shuffle."""
+    best = cands.groupBy(KEY).agg(F.max_by(_values(), F.struct(*order)).alias("v"))
     return best.select(KEY, *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS])
 
 
@@ -78,7 +82,11 @@ def upsert(served: DataFrame, cands: DataFrame) -> DataFrame:
     enough it broadcasts them and the served table streams through without a
     shuffle; otherwise both sides are hash-partitioned on the key.
     """
-    win = stored(winners(cands), "winners")
+    return replace_rows(served, stored(winners(cands), "winners"))
+
+
+def replace_rows(served: DataFrame, win: DataFrame) -> DataFrame:
+    """The served table with the rows ``win``, one per key, in place of its own."""
     current = served.select(F.col(KEY).cast("int").alias(KEY), *VALUE_COLUMNS)
     kept = current.join(win.select(KEY), KEY, "left_anti")
     return kept.unionByName(win)
@@ -146,6 +154,22 @@ def run_inventory(lake: DataFrame) -> DataFrame:
     )
 
 
+def prune_repeats(lake: DataFrame) -> DataFrame:
+    """The lake without landings that only repeat what their pin had before.
+
+    The objects of each key are taken in version order (landed_at, then object_key);
+    one whose body equals that of the object just before it goes. Objects that no
+    load accepts all stay. Bodies are compared by digest and only digests are
+    sorted, in even blocks, so that a key with very many landings is shared by many
+    tasks."""
+    order = [KEY, "landed_at", "object_key"]
+    digests = lake.select("object_key", "run_id", "landed_at", "body", F.sha2("body", 256).alias("digest"))
+    versions = assessed_objects(digests, keep=("object_key", "landed_at", "digest")).where("reason is null").select(*order, "digest")
+    ranked = with_neighbors(in_even_blocks(versions, order), [KEY], order[1:], "block", "digest", prev_name="before")
+    repeats = ranked.where(F.col("before.v") == F.col("digest")).select("object_key")
+    return lake.join(repeats, "object_key", "left_anti").select("object_key", "run_id", "landed_at", "body")
+
+
 def duplicate_bodies(lake: DataFrame) -> DataFrame:
     """Bodies held by two or more objects: copies, distinct runs and the
     first object (least landed_at, then object_key).

@@ -242,9 +242,9 @@ def _label_value(c: str) -> Column:
 
 
 def format_sample_value(v: Column) -> Column:
-    """Plain digits for whole values below 1e15 in magnitude, otherwise the
-    shortest fixed-point decimal that reads back as the same double."""
-    whole = (v == F.floor(v)) & (F.abs(v) < F.lit(1e15))
+    """The shortest fixed-point decimal that reads back as the same double; plain
+    digits for whole values."""
+    whole = (v == F.rint(v)) & (F.abs(v) < F.lit(9e18))
     shortest = None
     for digits in range(17, 0, -1):
         text = F.format_string(f"%.{digits}f", v)

@@ -8,10 +8,11 @@ so a pin key carrying a large share of the topic does not become one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.timeparts import utc_date
+from tidepool.operators.clean import clean_messages
 from tidepool.operators.sequence import in_even_blocks, with_neighbors
 from tidepool.operators.topic import ARRIVAL_ORDER
 from tidepool.schema import KEY, MARKER_HOME, MARKERS, SERVED_COLUMNS, SERVED_STRING_COLUMNS, VALUE_COLUMNS
@@ -48,6 +49,23 @@ def new_pins_per_day(records: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("new_pins"))
 
 
+def tag_trends(messages: DataFrame) -> DataFrame:
+    """Pins that carry each tag per UTC day, beside the tag's average over the seven
+    calendar days before (days without the tag count 0; NULL in the topic's first
+    seven days). ``messages`` are in Kafka layout.
+
+    Pins are counted once a day and tag before anything is compared, so the window
+    sees one row per tag and day, however often a tag is used."""
+    first_day = messages.agg(utc_date(F.min("timestamp"))).first()[0]
+    tags = clean_messages(messages, keep=("timestamp",)).where(F.col(KEY).isNotNull()).select(
+        utc_date(F.col("timestamp")).alias("day"), KEY, F.explode(F.split("tag_list", ",")).alias("tag")
+    )
+    pins = tags.withColumn("tag", F.trim("tag")).where("tag != ''").distinct().groupBy("day", "tag").agg(F.count("*").alias("pins"))
+    week_before = Window.partitionBy("tag").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    average = F.coalesce(F.sum("pins").over(week_before), F.lit(0)) / F.lit(7.0)
+    return pins.withColumn("prior_avg", F.when(F.date_diff("day", F.lit(first_day)) >= 7, average))
+
+
 def duplicate_key_versions(records: DataFrame) -> DataFrame:
     """Keys held by two or more messages: messages, distinct versions of the
     ten value columns (NULL equal to NULL), first and last timestamp."""

@@ -19,9 +19,9 @@ from tidepool.functions.records import single_object, utf8_text
 from tidepool.operators import lake as lake_ops
 from tidepool.operators.clean import clean_messages
 from tidepool.sources import fs
-from tidepool.sources.keyed import VersionedTable
+from tidepool.sources.keyed import CassandraTable, VersionedTable
 from tidepool.sources.lake import finished_runs, read_lake, read_object_files, write_run, write_runs
-from tidepool.session import fresh_dir
+from tidepool.session import fresh_dir, stored
 from tidepool.sources.tables import read_table, table_path
 from tidepool.sources.topic import Topic
 from tidepool.schema import KEY
@@ -94,16 +94,14 @@ def run_daily_load(
     table_path: str,
     quarantine_root: str,
     runs: list[str] | None = None,
-    one_file_per_record: bool = False,
 ) -> int:
     """The daily batch load: read the lake (fixed schema, only the given run
     folders when ``runs`` is set), clean every object, quarantine unparsable
     and keyless ones, and upsert the rest into the keyed table as a new
     version. Running it again on the same lake gives the same table; each load
-    writes its rejects to a new folder under ``quarantine_root``. A lake of plain
-    JSON files with one record each is read with ``one_file_per_record``.
+    writes its rejects to a new folder under ``quarantine_root``.
     Returns the committed table version."""
-    lake = read_object_files(spark, lake_root) if one_file_per_record else read_lake(spark, lake_root)
+    lake = read_lake(spark, lake_root)
     if runs is not None:
         lake = lake.where(F.col("run_id").isin(*runs))
     table = VersionedTable(spark, table_path)
@@ -118,6 +116,29 @@ def run_daily_load(
         assessed.unpersist()
 
 
+def run_plain_load(spark: SparkSession, lake_root: str, table: VersionedTable | CassandraTable, quarantine_root: str) -> int | None:
+    """Load a lake of plain JSON files, one record each, into a keyed table.
+
+    Nothing but the files is there, so versions of a pin are ordered by the name of
+    their run folder and, within a run, by file number. Files that hold no single
+    record or no key are listed with path and reason in a new folder under
+    ``quarantine_root``. Loading again changes nothing. Returns what the table's
+    upsert returns: the new version of a table of files."""
+    lake = read_object_files(spark, lake_root)
+    assessed = stored(lake_ops.assessed_objects(lake, keep=("object_key", "run_id", "number")), "assessed-files")
+    assessed.where("reason is not null").select("object_key", "run_id", "reason").write.mode("errorifexists").parquet(new_folder(quarantine_root))
+    order = ("run_id", "number", "object_key")
+    return table.upsert(stored(lake_ops.winners(assessed.where("reason is null"), order), "winners"))
+
+
+def prune_lake(spark: SparkSession, lake_root: str, pruned_root: str) -> str:
+    """Copy a lake without landings that only repeat what their pin had before. Any
+    rebuild gives the same table from the copy. The lake itself is only read, so it
+    stays in use until the copy is complete. Returns the new location."""
+    write_runs(lake_ops.prune_repeats(read_lake(spark, lake_root)), pruned_root)
+    return pruned_root
+
+
 def run_full_rebuild(spark: SparkSession, lake_root: str, table_path: str, quarantine_root: str) -> int:
     """Rebuild the keyed table from the whole lake, starting empty. The new
     version becomes visible only once completely written."""
@@ -213,6 +234,14 @@ def landing_run(spark: SparkSession, root: str) -> DataFrame:
     return landed_records(spark, lake_root)
 
 
+def pruned_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The landed objects without repeats of a pin's previous landing, written to a
+    new lake (under the session's checkpoint root) and read back."""
+    out = fresh_dir(spark, "lake-pruned")
+    write_runs(lake_ops.prune_repeats(_lake(spark, root)), out)
+    return read_lake(spark, out).select("object_key", "run_id", "landed_at", "body")
+
+
 def schema_drift(spark: SparkSession, root: str) -> DataFrame:
     """Top-level field inventory of the lake with JSON type counts, against the contract."""
     return lake_ops.schema_drift(_lake(spark, root))

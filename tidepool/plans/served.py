@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tidepool.functions.contract import encode_record
 from tidepool.operators.pins import null_profile
 from tidepool.plans.lake import served_after_load
-from tidepool.schema import CONTRACT_FIELDS, KEY
+from tidepool.schema import CONTRACT_FIELDS, KEY, VALUE_COLUMNS
 from tidepool.session import fresh_dir
+from tidepool.sources.keyed import VersionedTable
 from tidepool.sources.topic import Topic
+from tidepool.streaming.sinks import KeyedLog
 
 # The analysts' standing question: how the served pins spread over
 # categories, with distinct unique ids and downloads.
@@ -24,12 +26,45 @@ GROUP BY category
 """
 
 
+# How many pins there are of each media type, by whether they were downloaded.
+MEDIA_OVERVIEW_SQL = """
+SELECT is_image_or_video, downloaded, count(*) AS pins
+FROM {served}
+GROUP BY is_image_or_video, downloaded
+"""
+
+
 def run_sql(spark: SparkSession, served: DataFrame, query: str = CATEGORY_OVERVIEW_SQL) -> DataFrame:
     """Run ad hoc SQL over the served table, referenced as ``{served}``.
     The DataFrame is bound as a parameter, so no view is left behind."""
     return spark.sql(query, served=served)
 
 
+def merged_view(batch: DataFrame, live: DataFrame | None) -> DataFrame:
+    """One row per pin from two layers: a pin that the stream has brought since the
+    batch load takes that row whole (``layer`` is ``stream``), any other its batch
+    row (``batch``). ``live`` is None before the first message.
+
+    Only the keys of the stream layer meet the batch table, which streams through
+    unshuffled while they are few enough to broadcast."""
+    columns = [F.col(KEY).cast("int").alias(KEY), F.lit("batch").alias("layer"), *VALUE_COLUMNS]
+    if live is None:
+        return batch.select(*columns)
+    columns[1] = F.lit("stream").alias("layer")
+    return batch.join(live.select(KEY), KEY, "left_anti").select(KEY, F.lit("batch").alias("layer"), *VALUE_COLUMNS).unionByName(live.select(*columns))
+
+
+def current_pins(spark: SparkSession, table_path: str, live_path: str) -> DataFrame:
+    """The merged view over a stored serving table and the table that the stream
+    keeps of later messages (``python -m tidepool stream-live``)."""
+    return merged_view(VersionedTable(spark, table_path).read(), live_table(spark, live_path).read())
+
+
+def live_table(spark: SparkSession, path: str) -> KeyedLog:
+    """The stream layer: the newest row of every pin since the batch load."""
+    return KeyedLog(spark, path, [KEY], VALUE_COLUMNS)
+
+
 def category_counts(served: DataFrame) -> DataFrame:
     """Served pins per category value (NULL is its own group)."""
     return served.groupBy("category").agg(F.count(F.lit(1)).alias("pins"))
@@ -61,6 +96,11 @@ def served_sql(spark: SparkSession, root: str) -> DataFrame:
     return run_sql(spark, served_after_load(spark, root))
 
 
+def served_sql_by_media(spark: SparkSession, root: str) -> DataFrame:
+    """Pins per media type and download flag after the daily load."""
+    return run_sql(spark, served_after_load(spark, root), MEDIA_OVERVIEW_SQL)
+
+
 def served_category_counts(spark: SparkSession, root: str) -> DataFrame:
     """Served pins per category after the daily load."""
     return category_counts(served_after_load(spark, root))

@@ -134,3 +134,8 @@ def approx_distinct_per_category(spark: SparkSession, root: str) -> DataFrame:
 def version_history(spark: SparkSession, root: str) -> DataFrame:
     """Every version of every pin with its validity interval, which the keyed table cannot keep."""
     return pins.version_history(cleaned(spark, root))
+
+
+def tag_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Pins per tag and UTC day, against the week before."""
+    return pins.tag_trends(messages(spark, root))

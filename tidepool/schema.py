@@ -80,24 +80,6 @@ def contract_name(column: str) -> str:
     return "index" if column == KEY else column
 
 
-# The stream consumer's fixed record schema: every field nullable, the two
-# integers as 32-bit, fields in the order the consumer declares them.
-STREAM_RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("index", T.IntegerType(), True),
-        T.StructField("unique_id", T.StringType(), True),
-        T.StructField("title", T.StringType(), True),
-        T.StructField("description", T.StringType(), True),
-        T.StructField("follower_count", T.StringType(), True),
-        T.StructField("tag_list", T.StringType(), True),
-        T.StructField("is_image_or_video", T.StringType(), True),
-        T.StructField("image_src", T.StringType(), True),
-        T.StructField("downloaded", T.IntegerType(), True),
-        T.StructField("save_location", T.StringType(), True),
-        T.StructField("category", T.StringType(), True),
-    ]
-)
-
 # The Kafka message layout that stream and batch topic sources return.
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -110,14 +92,3 @@ MESSAGE_SCHEMA = T.StructType(
         T.StructField("timestampType", T.IntegerType(), True),
     ]
 )
-
-# One landed lake object: where it lives, which landing run wrote it, when,
-# and its raw text.
-LAKE_OBJECT_SCHEMA = T.StructType(
-    [
-        T.StructField("object_key", T.StringType(), True),
-        T.StructField("run_id", T.StringType(), True),
-        T.StructField("landed_at", T.TimestampType(), True),
-        T.StructField("body", T.StringType(), True),
-    ]
-)

@@ -15,6 +15,8 @@ committed batch.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -74,6 +76,16 @@ def keyed_upsert(
     return _start(cleaned.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
 
+def live_layer(
+    messages: DataFrame, since: dt.datetime, table: KeyedLog, quarantine: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep the newest row of every pin among messages stamped at or after ``since``,
+    the moment up to which the batch load has read. With the serving table it makes
+    the merged view (:func:`tidepool.plans.served.merged_view`). After a later batch
+    load, start it anew with that load's moment, a new table and a new checkpoint."""
+    return keyed_upsert(messages.where(F.col("timestamp") >= F.lit(since)), table, quarantine, checkpoint, trigger)
+
+
 def append_history(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append every cleaned message, with its partition, offset and timestamp,
     to a history table. The file sink commits each batch in its metadata log,
