@@ -38,6 +38,8 @@ BATCH = 1024
 NOISE = 128
 RATE = 0.05
 SLICES = 3
+WIDTH = 4
+TASK_TOKENS = 4_000_000
 END = b""
 PRIOR = 0.1
 PART_ROWS = 256
@@ -119,10 +121,12 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(tokens, words, known, classes, mass)
 
 
-def row_sums(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Table of ``size`` rows with the sum of the ``values`` of each row number."""
-    cells = rows[:, None] * values.shape[1] + np.arange(values.shape[1])
-    return np.bincount(cells.ravel(), values.ravel(), size * values.shape[1])
+def row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct row numbers in order, each with the sum of its ``values``."""
+    order = np.argsort(rows)
+    rows = rows[order]
+    first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+    return rows[first], np.add.reduceat(values[order], first, axis=0)
 
 
 def log_shares(scores: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -137,15 +141,17 @@ class LogBilinear:
     class, then the output of every group. Outputs say how much likelier than
     by its frequency a class or group is, so zeros give plain frequencies.
 
-    Group ``i`` has ``i + 1`` classes, in the order of their mass: frequent
-    classes share theirs with few others.
+    Group ``i`` has ``i + 1`` times ``WIDTH`` classes, in the order of their mass:
+    frequent classes share theirs with few others. The width balances the number of
+    groups with their size, as a token is compared with all of one and then with all
+    of the other.
     """
 
     def __init__(self, mass: np.ndarray, table: np.ndarray | None = None):
         self.size, self.order = len(mass), np.argsort(-mass, kind="stable")
         rank = np.argsort(self.order)
-        self.group = ((np.sqrt(8 * rank + 1) - 1) // 2).astype(np.int64)
-        self.place = rank - self.group * (self.group + 1) // 2
+        self.group = ((np.sqrt(8 * (rank // WIDTH) + 1) - 1) // 2).astype(np.int64)
+        self.place = rank - WIDTH * (self.group * (self.group + 1) // 2)
         self.share = mass / mass.sum()
         self.group_share = np.bincount(self.group, self.share)
         self.mass = np.cumsum(self.share)
@@ -181,8 +187,7 @@ class LogBilinear:
             back += real
             rows += [good, bad]
             grads += [hidden * up[:, None], down.T @ hidden]
-        met, at = np.unique(np.concatenate(rows), return_inverse=True)
-        grad = row_sums(at, np.concatenate([back, back, *grads]), len(met)).reshape(-1, DIMS).astype(np.float32)
+        met, grad = row_sums(np.concatenate(rows), np.concatenate([back, back, *grads]))
         grad /= len(target)
         total = squares[met] + grad * grad
         squares[met] = total
@@ -204,7 +209,7 @@ class LogBilinear:
             ends = np.cumsum(np.bincount(group))
             for g in np.unique(group).tolist():
                 at = order[ends[g - 1] if g else 0 : ends[g]]
-                own = slice(g * (g + 1) // 2, (g + 1) * (g + 2) // 2)
+                own = slice(WIDTH * (g * (g + 1) // 2), WIDTH * ((g + 1) * (g + 2) // 2))
                 chance[at] += log_shares(hidden[at] @ classes[own].T + bias[own], place[at])
         return out
 
@@ -234,7 +239,10 @@ def merge_changes(parts: pa.Table) -> pa.Table:
 
 def train(docs: DataFrame, vocab: Vocabulary) -> LogBilinear:
     """Fit on all texts, each seen once. Tasks start a slice from the averaged
-    parameters of the one before and return the rows that they changed."""
+    parameters of the one before and return the rows that they changed. A task learns
+    from about ``TASK_TOKENS`` tokens, so that what it returns stays small beside what
+    it read."""
+    tasks = vocab.tokens // (SLICES * TASK_TOKENS) + 1
     context = docs.sparkSession.sparkContext
     model = LogBilinear(vocab.class_mass)
     for i in range(SLICES):
@@ -261,7 +269,7 @@ def train(docs: DataFrame, vocab: Vocabulary) -> LogBilinear:
 
         part = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(SLICES)) == i).select("text")
         changes = (
-            part.mapInArrow(fit, "part int, rows binary, steps binary, change binary")
+            part.coalesce(tasks).mapInArrow(fit, "part int, rows binary, steps binary, change binary")
             .groupBy("part")
             .applyInArrow(merge_changes, "part int, change binary")
         )
