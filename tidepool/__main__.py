@@ -14,7 +14,7 @@ import datetime as dt
 import os
 import sys
 
-from tidepool.plans import classifier, intake, lake, monitoring, served, topic
+from tidepool.plans import classifier, intake, lake, landing, monitoring, served, topic, upkeep
 from tidepool.sources.keyed import CassandraTable, VersionedTable
 from tidepool.sources.topic import Topic
 from tidepool.streaming import jobs
@@ -79,6 +79,13 @@ REPORTS = {
     "table_growth_daily": monitoring.growth_daily,
     "failover_events": monitoring.failovers,
     "metrics_exposition": monitoring.exposition,
+    "topic_resumed_landing": landing.resumed_landing,
+    "served_catch_up": upkeep.catch_up,
+    "served_pin_lookup": upkeep.pin_lookup,
+    "lake_run_retraction": upkeep.run_retracted,
+    "served_gap_fill": upkeep.gap_fill,
+    "metrics_daily_rollup": monitoring.daily_rollup,
+    "follower_growth_daily": topic.follower_growth,
 }
 
 

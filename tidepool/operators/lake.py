@@ -197,3 +197,29 @@ def preview(lake: DataFrame, n: int = 20) -> DataFrame:
     staged = with_text_record(lake, F.col("body"), ["object_key"]).where(F.col("_record").isNotNull())
     rows = staged.select("object_key", *text_columns(F.col("_record")))
     return rows.orderBy(F.col(KEY).asc_nulls_last(), F.col("object_key")).limit(n)
+
+
+def filled_gaps(served: DataFrame, cands: DataFrame) -> DataFrame:
+    """The served table after upserting candidates, each NULL replaced by the last
+    value that the column is known to have had: the newest one among the key's
+    candidates, else the one in ``served``. ``filled_columns`` names what was filled."""
+    order = F.struct("landed_at", "object_key")
+    known = [F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(f"known_{c}") for c in VALUE_COLUMNS]
+    newest = cands.groupBy(KEY).agg(F.max_by(_values(), order).alias("new"), *known)
+    old = served.select(F.col(KEY).cast("int").alias(KEY), _values().alias("old"))
+    now = {c: F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")) for c in VALUE_COLUMNS}
+    healed = {c: F.coalesce(now[c], f"known_{c}", f"old.{c}") for c in VALUE_COLUMNS}
+    names = F.array_compact(F.array(*[F.when(now[c].isNull() & healed[c].isNotNull(), F.lit(c)) for c in VALUE_COLUMNS]))
+    return newest.join(old, KEY, "full_outer").select(KEY, *[healed[c].alias(c) for c in VALUE_COLUMNS], names.alias("filled_columns"))
+
+
+def restored_rows(served: DataFrame, cands: DataFrame, retracted: Column) -> DataFrame:
+    """For each key whose winning candidate is ``retracted``: the row that the upsert
+    gives without the retracted candidates, and where it comes from (``lake``,
+    ``served``, or ``none`` if nothing is left of the key)."""
+    order = F.struct("landed_at", "object_key")
+    best = cands.groupBy(KEY).agg(F.max_by(retracted, order).alias("hit"), F.max_by(_values(), F.when(~retracted, order)).alias("other")).where("hit")
+    old = served.select(F.col(KEY).cast("int").alias(KEY), _values().alias("old"))
+    source = F.when(F.col("other").isNotNull(), "lake").when(F.col("old").isNotNull(), "served").otherwise("none")
+    row = F.coalesce("other", "old")
+    return best.join(old, KEY, "left").select(KEY, source.alias("restored_from"), *[row[c].alias(c) for c in VALUE_COLUMNS])

@@ -264,3 +264,30 @@ def exposition(stats: DataFrame) -> DataFrame:
         F.lit('"} '),
     )
     return samples.select(*TABLE, "metric", F.concat(F.col("metric"), labels, format_sample_value(F.col("value"))).alias("line"))
+
+
+def daily_rollup(stats: DataFrame, status: DataFrame) -> DataFrame:
+    """One row per metric series and UTC date: number, range, mean and last of its
+    samples, and for counters how much they grew since the sample before the day's
+    first. A counter below its previous value was reset and counts from zero.
+
+    A series has one sample a scrape, so its window stays small however many tables
+    and instances there are."""
+    tables = metric_samples(stats).withColumnRenamed("snapshot_at", "at").withColumn("instance", F.lit(None).cast("string"))
+    lags = replica_lag_metrics(status).withColumnRenamed("as_of", "at")
+    samples = tables.unionByName(lags, allowMissingColumns=True).where("value is not null")
+    series = ["metric", *LABELS, "instance"]
+    before = F.lag("value").over(Window.partitionBy(*series).orderBy("at", "value"))
+    growth = F.when(before.isNull(), 0.0).when(F.col("value") < before, F.col("value")).otherwise(F.col("value") - before)
+    return (
+        samples.withColumn("growth", F.when(F.col("kind") == "counter", growth))
+        .groupBy(*series, utc_date(F.col("at")).alias("day"), "kind")
+        .agg(
+            F.count("*").alias("samples"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean_value"),
+            F.max_by("value", F.struct("at", "value")).alias("last_value"),
+            F.sum("growth").alias("increase"),
+        )
+    )

@@ -66,6 +66,19 @@ def tag_trends(messages: DataFrame) -> DataFrame:
     return pins.withColumn("prior_avg", F.when(F.date_diff("day", F.lit(first_day)) >= 7, average))
 
 
+def follower_growth(records: DataFrame) -> DataFrame:
+    """Followers of each pin at the end of every UTC day that has a readable count
+    (``950``, ``12k``, ``3M``), and the change since the last such day before.
+
+    Days are reduced to one row per pin first, so the window holds days, not messages."""
+    count = F.col("follower_count")
+    unit = F.when(count.endswith("k"), 1_000).when(count.endswith("M"), 1_000_000).otherwise(1)
+    digits = F.when(count.rlike(r"^[0-9]+[kM]?\z"), F.regexp_extract(count, "^0*([0-9]+)", 1)).try_cast("decimal(20,0)")
+    readable = keyed(records).withColumn("followers", (digits * unit).try_cast("bigint")).where("followers is not null")
+    days = readable.groupBy(KEY, utc_date(F.col("timestamp")).alias("day")).agg(F.max_by("followers", _order()).alias("followers"))
+    return days.withColumn("change", F.col("followers") - F.lag("followers").over(Window.partitionBy(KEY).orderBy("day")))
+
+
 def duplicate_key_versions(records: DataFrame) -> DataFrame:
     """Keys held by two or more messages: messages, distinct versions of the
     ten value columns (NULL equal to NULL), first and last timestamp."""

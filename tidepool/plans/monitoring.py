@@ -70,3 +70,8 @@ def failovers(spark: SparkSession, root: str) -> DataFrame:
 def exposition(spark: SparkSession, root: str) -> DataFrame:
     """Exposition text lines of each table's latest metric samples, as an exporter serves them."""
     return m.exposition(_stats(spark, root))
+
+
+def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Daily summary of every metric series, counters as increases, for long-term storage."""
+    return m.daily_rollup(_stats(spark, root), _status(spark, root))

@@ -139,3 +139,8 @@ def version_history(spark: SparkSession, root: str) -> DataFrame:
 def tag_trends(spark: SparkSession, root: str) -> DataFrame:
     """Pins per tag and UTC day, against the week before."""
     return pins.tag_trends(messages(spark, root))
+
+
+def follower_growth(spark: SparkSession, root: str) -> DataFrame:
+    """How each pin's follower count moves from day to day."""
+    return pins.follower_growth(cleaned(spark, root))

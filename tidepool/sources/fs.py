@@ -25,6 +25,15 @@ def touch(spark: SparkSession, path: str) -> None:
         fs.create(p).close()
 
 
+def move_into_place(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder that the caller has just written. ``target`` must not exist."""
+    fs, p = _fs(spark, source)
+    goal = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(goal.getParent())
+    if fs.exists(goal) or not fs.rename(p, goal):
+        raise FileExistsError(f"cannot move {source} to {target}")
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller wrote, with what is in it."""
     fs, p = _fs(spark, path)
