@@ -210,6 +210,23 @@ def examples(tree):
     return ["".join(choice) for choice in itertools.product(*parts)]
 
 
+def test_suppression_against_all_pairs():
+    draw = random.Random(3)
+    for _ in range(500):
+        found = [(draw.randrange(5), a := draw.randrange(25), a + draw.randrange(10), "x") for _ in range(draw.randrange(20))]
+        kept = []
+        for _, first, last, label in sorted(found):
+            if not any(a <= first and last <= b for a, b, _ in kept):
+                kept.append((first, last, label))
+        assert licenses.resolve(found) == sorted(kept)
+
+
+def test_very_many_licenses_in_one_text():
+    n = 100_000
+    found = licenses.scan(b"cc by 4 0 " * n)
+    assert len(found["phrases"]) == n and len(found["detections"]) == n
+
+
 def test_every_license_rule_is_tried_on_what_it_matches():
     for keyword, rules in licenses._rules:
         for _, label, pattern in rules:

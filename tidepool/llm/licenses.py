@@ -10,7 +10,7 @@ labels are never suppressed.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +42,18 @@ _families = [(name.encode(), label, re.compile(f"(?<![^ ]){name}(?![^ ])")) for
 
 def resolve(found: list[tuple[int, int, int, str]]) -> list[tuple[int, int, str]]:
     """Detections ``(priority, first, last, label)`` without those inside one
-    of an earlier rule, by place."""
+    of an earlier rule, by place. Both ends of the outermost ones rise together, so
+    one search tells whether any of them holds a detection."""
     kept: list[tuple[int, int, str]] = []
+    firsts: list[int] = []
+    lasts: list[int] = []
     for _, first, last, label in sorted(found):
-        if not any(a <= first and last <= b for a, b, _ in kept):
-            kept.append((first, last, label))
+        before = bisect_right(firsts, first)
+        if before and lasts[before - 1] >= last:
+            continue
+        kept.append((first, last, label))
+        inside = slice(bisect_left(firsts, first), bisect_right(lasts, last))
+        firsts[inside], lasts[inside] = [first], [last]
     return sorted(kept)
 
 
