@@ -11,6 +11,7 @@ import pytest
 
 import brute
 from helpers import DATASETS, data_root, spark_rows, table_rows
+from tidepool.__main__ import main
 from tidepool.plans import landing, monitoring, topic, upkeep
 from tidepool.plans.lake import compact
 from tidepool.schema import KEY, MESSAGE_SCHEMA, SERVED_SCHEMA
@@ -239,3 +240,14 @@ def test_follower_growth(spark, ds):
         before[k] = n
     got = spark_rows(topic.follower_growth(spark, root))
     assert len(got) == len(want) and {r[:2]: r[2:] for r in got} == want
+
+
+def test_commands_from_topic_to_table(spark, tmp_path):
+    # Made-up messages.
+    values = [(None, json.dumps({"index": o, "title": f"pin {o}"}).encode(), "pins", 0, o, NOON, 0) for o in range(3)]
+    spark.createDataFrame(values, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "topic"))
+    at = lambda name: str(tmp_path / name)
+    for _ in range(2):
+        assert main(["land-new", at("topic"), at("lake"), at("rejects"), at("positions")]) == 0
+        assert main(["catch-up", at("lake"), at("table"), at("quarantine")]) == 0
+    assert titles(BucketedTable(spark, at("table")).read()) == {o: f"pin {o}" for o in range(3)}

@@ -15,6 +15,7 @@ import os
 import sys
 
 from tidepool.plans import classifier, intake, lake, landing, monitoring, served, topic, upkeep
+from tidepool.sources.buckets import BucketedTable
 from tidepool.sources.keyed import CassandraTable, VersionedTable
 from tidepool.sources.topic import Topic
 from tidepool.streaming import jobs
@@ -96,6 +97,8 @@ JOBS = {
     "full-rebuild": (lake.run_full_rebuild, ["lake", "table", "rejects"]),
     "plain-load": (lake.run_plain_load, ["lake", "table", "rejects"]),
     "prune-lake": (lake.prune_lake, ["lake", "pruned"]),
+    "land-new": (landing.land_new, ["topic", "lake", "rejects", "positions"]),
+    "catch-up": (upkeep.run_catch_up, ["lake", "table", "rejects"]),
 }
 
 
@@ -115,10 +118,17 @@ def run_job(name: str, argv: list[str]) -> int:
     if job is lake.run_plain_load:
         parser.add_argument("--keyspace", help="load into the Cassandra table of this keyspace")
         parser.add_argument("--host", default="127.0.0.1", help="a Cassandra host")
+    if job is landing.land_new:
+        parser.add_argument("--servers", help="Kafka bootstrap servers; without them the topic is a folder of message files")
     args = vars(parser.parse_args(argv))
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tidepool-{name}").getOrCreate()
+    if job is landing.land_new:
+        servers = args.pop("servers")
+        args["topic"] = Topic(args["topic"], servers, None if servers else args["topic"])
+    if job is upkeep.run_catch_up:
+        args["table"] = BucketedTable(spark, args["table"])
     if job is lake.run_plain_load:
         keyspace, host = args.pop("keyspace"), args.pop("host")
         args["table"] = CassandraTable(keyspace, args["table"], host) if keyspace else VersionedTable(spark, args["table"])
