@@ -188,3 +188,18 @@ def test_work_folder_must_be_shared_on_a_cluster():
     session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: default), sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(session)
+
+
+def test_object_files_are_read_in_groups_of_runs(spark, tmp_path, monkeypatch):
+    from tidepool.sources import lake
+
+    # Made-up objects, one of them empty.
+    bodies = {(run, n): f'{{"index": {n}}}' if n else "" for run in ("a", "b", "c") for n in range(3)}
+    for (run, n), text in bodies.items():
+        (tmp_path / "pins" / run).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "pins" / run / f"{n}.json").write_text(text)
+    monkeypatch.setattr(lake, "FILES_PER_READ", 6)
+    assert list(lake._grouped_runs(spark, str(tmp_path / "pins"))) == [["a", "b"], ["c"]]
+    objects = lake.read_object_files(spark, str(tmp_path / "pins"))
+    assert not any(f.endswith(".json") for f in objects.inputFiles())
+    assert {(r["run_id"], int(r["number"])): r["body"] for r in objects.collect()} == bodies
