@@ -251,3 +251,15 @@ def test_commands_from_topic_to_table(spark, tmp_path):
         assert main(["land-new", at("topic"), at("lake"), at("rejects"), at("positions")]) == 0
         assert main(["catch-up", at("lake"), at("table"), at("quarantine")]) == 0
     assert titles(BucketedTable(spark, at("table")).read()) == {o: f"pin {o}" for o in range(3)}
+
+
+def test_replaced_buckets_are_removed_after_the_next_load(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "t"), buckets=1)
+    table.upsert(pin_rows(spark, {1: "a"}), "other")
+    table = BucketedTable(spark, str(tmp_path / "t"))
+    for title in "bcde":
+        reader = table.read()
+        table.upsert(pin_rows(spark, {1: title}), title)
+        assert titles(reader) == {1: chr(ord(title) - 1)}
+    # The first is another object's, the last two are the current one and that before.
+    assert len(list((tmp_path / "t").glob("load-*/bucket=0"))) == 3
