@@ -263,3 +263,9 @@ def test_replaced_buckets_are_removed_after_the_next_load(spark, tmp_path):
         assert titles(reader) == {1: chr(ord(title) - 1)}
     # The first is another object's, the last two are the current one and that before.
     assert len(list((tmp_path / "t").glob("load-*/bucket=0"))) == 3
+
+
+def test_rollup_sorts_scrapes_and_not_samples(spark):
+    root = str(data_root() / DATASETS[0])
+    plan = monitoring.daily_rollup(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Window")

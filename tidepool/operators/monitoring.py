@@ -86,13 +86,19 @@ def _sample_value(c: str) -> Column:
 def metric_samples(stats: DataFrame) -> DataFrame:
     """19 labelled samples per distinct scrape: counters and gauges as
     doubles, maintenance times as epoch seconds (0 when never run)."""
-    report = stats_report(distinct_stats(stats))
+    return stats_samples(stats_report(distinct_stats(stats)))
+
+
+def stats_samples(report: DataFrame, growth: dict[str, Column] | None = None) -> DataFrame:
+    """The samples of each row of a report; with ``growth``, also that of each counter
+    (NULL for gauges)."""
     samples = F.array(
         *[
             F.struct(
                 F.lit(STATS_PREFIX + c).alias("metric"),
                 F.lit("counter" if c in COUNTERS else "gauge").alias("kind"),
                 _sample_value(c).alias("value"),
+                *([] if growth is None else [growth.get(c, F.lit(None).cast("double")).alias("growth")]),
             )
             for c in SAMPLE_COLUMNS
         ]
@@ -271,23 +277,30 @@ def daily_rollup(stats: DataFrame, status: DataFrame) -> DataFrame:
     samples, and for counters how much they grew since the sample before the day's
     first. A counter below its previous value was reset and counts from zero.
 
-    A series has one sample a scrape, so its window stays small however many tables
-    and instances there are."""
-    tables = metric_samples(stats).withColumnRenamed("snapshot_at", "at").withColumn("instance", F.lit(None).cast("string"))
+    Growth is found on whole scrapes, before they are split into samples, so a
+    nineteenth of the rows is sorted. A table has one row a scrape, so its window stays
+    small however many tables there are."""
+    scrapes = stats_report(distinct_stats(stats))
+    earlier = Window.partitionBy(*TABLE).orderBy("snapshot_at", *COUNTERS).rowsBetween(Window.unboundedPreceding, -1)
+    known = scrapes.select("*", *[F.last(c, ignorenulls=True).over(earlier).alias(f"prev_{c}") for c in COUNTERS])
+    growth = {c: F.coalesce(_delta(c).cast("double"), F.lit(0.0)) for c in COUNTERS}
+    tables = stats_samples(known, growth).withColumnRenamed("snapshot_at", "at").withColumn("instance", F.lit(None).cast("string"))
     lags = replica_lag_metrics(status).withColumnRenamed("as_of", "at")
-    samples = tables.unionByName(lags, allowMissingColumns=True).where("value is not null")
-    series = ["metric", *LABELS, "instance"]
-    before = F.lag("value").over(Window.partitionBy(*series).orderBy("at", "value"))
-    growth = F.when(before.isNull(), 0.0).when(F.col("value") < before, F.col("value")).otherwise(F.col("value") - before)
+    lags = lags.withColumns({c: F.lit(None).cast("string") for c in LABELS}).withColumn("growth", F.lit(None).cast("double"))
+    return _by_day(tables).unionByName(_by_day(lags))
+
+
+def _by_day(samples: DataFrame) -> DataFrame:
+    """Samples with their ``growth`` summed up per series and UTC date."""
     return (
-        samples.withColumn("growth", F.when(F.col("kind") == "counter", growth))
-        .groupBy(*series, utc_date(F.col("at")).alias("day"), "kind")
+        samples.where("value is not null")
+        .groupBy("metric", *LABELS, "instance", utc_date(F.col("at")).alias("day"), "kind")
         .agg(
             F.count("*").alias("samples"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             F.avg("value").alias("mean_value"),
-            F.max_by("value", F.struct("at", "value")).alias("last_value"),
+            F.max_by("value", "at").alias("last_value"),
             F.sum("growth").alias("increase"),
         )
     )
