@@ -12,6 +12,7 @@ import pytest
 import brute
 from helpers import DATASETS, data_root, spark_rows, table_rows
 from tidepool.__main__ import main
+from tidepool.operators import monitoring as rollup
 from tidepool.plans import landing, monitoring, topic, upkeep
 from tidepool.plans.lake import compact
 from tidepool.schema import KEY, MESSAGE_SCHEMA, SERVED_SCHEMA
@@ -266,6 +267,11 @@ def test_replaced_buckets_are_removed_after_the_next_load(spark, tmp_path):
 
 
 def test_rollup_sorts_scrapes_and_not_samples(spark):
-    root = str(data_root() / DATASETS[0])
-    plan = monitoring.daily_rollup(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    # One made-up scrape.
+    times = ("snapshot_at", *rollup.MAINTENANCE_TIMES)
+    kinds = {c: "string" if c in rollup.TABLE else "timestamp" if c in times else "bigint" for c in rollup.STATS_COLUMNS}
+    values = {"string": "a", "timestamp": NOON, "bigint": 1}
+    stats = spark.createDataFrame([tuple(values[k] for k in kinds.values())], ", ".join(f"{c} {k}" for c, k in kinds.items()))
+    status = spark.createDataFrame([("db", False, NOON, None)], "instance string, in_recovery boolean, as_of timestamp, last_replay timestamp")
+    plan = rollup.daily_rollup(stats, status)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < plan.index("Window")
