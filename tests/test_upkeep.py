@@ -7,6 +7,7 @@ import json
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 import brute
@@ -14,7 +15,7 @@ from helpers import DATASETS, data_root, spark_rows, table_rows
 from tidepool.__main__ import main
 from tidepool.operators import monitoring as rollup
 from tidepool.plans import landing, monitoring, topic, upkeep
-from tidepool.plans.lake import compact
+from tidepool.plans.lake import compact, landable
 from tidepool.schema import KEY, MESSAGE_SCHEMA, SERVED_SCHEMA
 from tidepool.sources.buckets import BucketedTable
 from tidepool.sources.lake import finished_runs, read_lake
@@ -104,6 +105,17 @@ def test_landing_goes_on_after_a_failure(spark, tmp_path, monkeypatch):
     assert len(finished_runs(spark, places[0])) == 3
 
 
+def test_a_run_reads_and_parses_its_own_messages_once(spark, tmp_path):
+    values = [(None, b"{}", "pins", o % 3, o * 7919 % 3000, NOON, 0) for o in range(3000)]
+    spark.createDataFrame(values, MESSAGE_SCHEMA).repartition(4).write.parquet(str(tmp_path / "topic"))
+    source = Topic("pins", path=str(tmp_path / "topic")).in_offset_order(spark, str(tmp_path / "ordered"))
+    files = [pq.read_table(f, columns=["partition", "offset"]).to_pylist() for f in (tmp_path / "ordered").glob("*.parquet")]
+    places = [[(r["partition"], r["offset"]) for r in rows] for rows in files if rows]
+    assert sum(sorted(places), []) == sorted((v[3], v[4]) for v in values)
+    plan = landable(source.read(spark)).where("landed")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_a_load_touches_only_the_buckets_of_its_keys(spark, tmp_path):
     table = BucketedTable(spark, str(tmp_path / "t"), buckets=8)
     assert titles(table.read()) == {} and table.journal().count() == 0
