@@ -11,6 +11,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -311,6 +312,13 @@ def test_language_model_is_normalised_and_beats_frequencies(spark, docs):
     assert len(odd) == docs.count() and all(r["n_known"] == 0 and r["base_score"] == 0 for r in odd)
 
 
+def test_language_model_splits_few_texts_at_once():
+    batches = [pa.record_batch({"text": [str(i) for i in range(n)]}) for n in (0, 3000, 5)]
+    pieces = list(language_model.few_texts(batches))
+    assert max(map(len, pieces)) <= language_model.BATCH
+    assert [t for p in pieces for t in p.to_pylist()] == [t for b in batches for t in b["text"].to_pylist()]
+
+
 def test_language_model_tells_all_recurring_words_apart(spark):
     # Made-up words with one ending; each of them is followed by a word of its own.
     texts = [(i, " ".join(f"a{(i * 5 + j) % 1500}xx b{(i * 5 + j) % 1500}xx" for j in range(500))) for i in range(300)]

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -226,6 +227,14 @@ def sequences(texts: list[list[bytes]], classes: Classes) -> tuple[np.ndarray, n
     return np.concatenate(context), np.concatenate(target)
 
 
+def few_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The first column in pieces of at most ``BATCH`` texts: split into words, a text
+    takes many times its own memory."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, BATCH):
+            yield batch.column(0)[i : i + BATCH]
+
+
 def merge_changes(parts: pa.Table) -> pa.Table:
     """Mean change of each row of one part of the table, by the steps of the tasks."""
     steps, total = np.zeros((PART_ROWS, 1)), np.zeros((PART_ROWS, DIMS))
@@ -252,8 +261,8 @@ def train(docs: DataFrame, vocab: Vocabulary) -> LogBilinear:
             classes, mass, table = shared.value
             own, rng = LogBilinear(mass, table.copy()), np.random.default_rng(i)
             squares, steps = np.zeros_like(table), np.zeros(len(table), np.int64)
-            for batch in batches:
-                pairs, target = sequences(list(map(spaced_words, utf8(batch.column(0)))), classes)
+            for texts in few_texts(batches):
+                pairs, target = sequences(list(map(spaced_words, utf8(texts))), classes)
                 order = rng.permutation(len(target))
                 for at in range(0, len(order), BATCH):
                     step = order[at : at + BATCH]
