@@ -319,6 +319,13 @@ def test_language_model_splits_few_texts_at_once():
     assert [t for p in pieces for t in p.to_pylist()] == [t for b in batches for t in b["text"].to_pylist()]
 
 
+def test_language_model_returns_no_more_than_it_reads():
+    # Each task returns up to three rows of the model for every class, of 2 bytes a number.
+    for tokens, classes in ((10**8, 10**5), (10**9, 10**6), (10**10, 10**7)):
+        tasks = language_model.SLICES * (language_model.training_tasks(tokens, classes) - 1)
+        assert tasks * 3 * classes * 2 * language_model.DIMS < 2 * tokens
+
+
 def test_language_model_tells_all_recurring_words_apart(spark):
     # Made-up words with one ending; each of them is followed by a word of its own.
     texts = [(i, " ".join(f"a{(i * 5 + j) % 1500}xx b{(i * 5 + j) % 1500}xx" for j in range(500))) for i in range(300)]

@@ -41,6 +41,7 @@ RATE = 0.05
 SLICES = 3
 WIDTH = 4
 TASK_TOKENS = 4_000_000
+CLASS_TOKENS = 150
 END = b""
 PRIOR = 0.1
 PART_ROWS = 256
@@ -123,11 +124,12 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct row numbers in order, each with the sum of its ``values``."""
+    """Distinct row numbers in order, each with the sum of its ``values``, which are
+    added in pairs, as complex numbers: that takes half the time."""
     order = np.argsort(rows)
     rows = rows[order]
     first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-    return rows[first], np.add.reduceat(values[order], first, axis=0)
+    return rows[first], np.add.reduceat(values.take(order, 0).view(np.complex64), first, axis=0).view(np.float32)
 
 
 def log_shares(scores: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -170,29 +172,36 @@ class LogBilinear:
         only rows that it meets change, and ``steps`` counts them."""
         size, odds = self.size, np.float32(np.log(NOISE))
         noise = np.searchsorted(self.mass, rng.random(NOISE)).clip(0, size - 1)
+        # Frequent classes and groups are drawn many times: each is compared once.
+        bad, drawn = np.unique(np.concatenate([2 * size + noise, 3 * size + self.group[noise]]), return_counts=True)
+        fake, drawn = self.table.take(bad, 0), drawn.astype(np.float32)[:, None]
         hidden = self.hidden(context)
-        back, rows, grads = np.zeros_like(hidden), [context[:, 0], size + context[:, 1]], []
-        for good, bad in ((2 * size + target, 2 * size + noise), (3 * size + self.group[target], 3 * size + self.group[noise])):
-            # Logistic errors, 1 - s(x) of the targets and -s(x) of the noise words.
-            # Large arrays are changed in place: new ones cost more than the sums.
-            real, fake = self.table.take(good, 0), self.table.take(bad, 0)
-            up = 1 / (1 + np.exp(np.minimum(np.einsum("ij,ij->i", hidden, real) - odds, 80)))
-            down = hidden @ -fake.T
-            down += odds
-            np.minimum(down, 80, out=down)
-            np.exp(down, out=down)
-            down += 1
-            np.divide(-1, down, out=down)
-            back += down @ fake
-            real *= up[:, None]
+        # Logistic errors, -s(x) of the noise words and 1 - s(x) of the targets, where
+        # 2 s(x) = 1 + tanh(x / 2). Large arrays are changed in place: new ones cost more.
+        down = fake @ (hidden * np.float32(0.5)).T
+        down -= odds / 2
+        np.tanh(down, out=down)
+        down += 1
+        drawn *= -0.5
+        back = down.T @ (fake * drawn)
+        rows, grads = [context[:, 0], size + context[:, 1], bad], [down @ hidden * drawn]
+        for good in (2 * size + target, 3 * size + self.group[target]):
+            real = self.table.take(good, 0)
+            up = (1 - np.tanh((np.einsum("ij,ij->i", hidden, real) - odds) / 2))[:, None] / 2
+            real *= up
             back += real
-            rows += [good, bad]
-            grads += [hidden * up[:, None], down.T @ hidden]
+            rows.append(good)
+            grads.append(hidden * up)
         met, grad = row_sums(np.concatenate(rows), np.concatenate([back, back, *grads]))
         grad /= len(target)
-        total = squares[met] + grad * grad
+        total = grad * grad
+        total += squares.take(met, 0)
         squares[met] = total
-        self.table[met] += np.float32(RATE) * grad / np.sqrt(total + np.float32(1e-12))
+        total += np.float32(1e-12)
+        grad *= np.float32(RATE)
+        grad /= np.sqrt(total, out=total)
+        grad += self.table.take(met, 0)
+        self.table[met] = grad
         steps[met] += 1
 
     def log_chances(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -239,19 +248,24 @@ def merge_changes(parts: pa.Table) -> pa.Table:
     """Mean change of each row of one part of the table, by the steps of the tasks."""
     steps, total = np.zeros((PART_ROWS, 1)), np.zeros((PART_ROWS, DIMS))
     for rows, n, change in zip(*(parts[c].to_pylist() for c in ("rows", "steps", "change"))):
-        at, n = np.frombuffer(rows, np.int64), np.frombuffer(n, np.int64)[:, None]
+        at, n = np.frombuffer(rows, np.uint8), np.frombuffer(n, np.int32)[:, None]
         steps[at] += n
         total[at] += n * np.frombuffer(change, np.float16).reshape(-1, DIMS)
     change = (total / np.maximum(steps, 1)).astype(np.float32).tobytes()
     return pa.table({"part": parts["part"][:1], "change": pa.array([change], pa.binary())})
 
 
+def training_tasks(tokens: int, classes: int) -> int:
+    """Tasks of a slice. Each returns up to the whole model, so it learns from
+    ``CLASS_TOKENS`` tokens or more for every class: what all tasks return then grows
+    no faster than what they read, however large the vocabulary is."""
+    return tokens // (SLICES * max(TASK_TOKENS, CLASS_TOKENS * classes)) + 1
+
+
 def train(docs: DataFrame, vocab: Vocabulary) -> LogBilinear:
     """Fit on all texts, each seen once. Tasks start a slice from the averaged
-    parameters of the one before and return the rows that they changed. A task learns
-    from about ``TASK_TOKENS`` tokens, so that what it returns stays small beside what
-    it read."""
-    tasks = vocab.tokens // (SLICES * TASK_TOKENS) + 1
+    parameters of the one before and return the rows that they changed."""
+    tasks = training_tasks(vocab.tokens, len(vocab.class_mass))
     context = docs.sparkSession.sparkContext
     model = LogBilinear(vocab.class_mass)
     for i in range(SLICES):
@@ -260,7 +274,7 @@ def train(docs: DataFrame, vocab: Vocabulary) -> LogBilinear:
         def fit(batches):
             classes, mass, table = shared.value
             own, rng = LogBilinear(mass, table.copy()), np.random.default_rng(i)
-            squares, steps = np.zeros_like(table), np.zeros(len(table), np.int64)
+            squares, steps = np.zeros_like(table), np.zeros(len(table), np.int32)
             for texts in few_texts(batches):
                 pairs, target = sequences(list(map(spaced_words, utf8(texts))), classes)
                 order = rng.permutation(len(target))
@@ -270,7 +284,7 @@ def train(docs: DataFrame, vocab: Vocabulary) -> LogBilinear:
             met = np.flatnonzero(steps)
             for rows in np.split(met, np.flatnonzero(np.diff(met // PART_ROWS)) + 1) if len(met) else []:
                 change = (own.table[rows] - table[rows]).astype(np.float16)
-                values = [rows % PART_ROWS, steps[rows], change]
+                values = [(rows % PART_ROWS).astype(np.uint8), steps[rows], change]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([rows[0] // PART_ROWS], pa.int32()), *(pa.array([v.tobytes()], pa.binary()) for v in values)],
                     ["part", "rows", "steps", "change"],
@@ -303,23 +317,28 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     vocab = vocabulary(counts)
     model = train(training, vocab)
     inside = np.log10(vocab.class_mass)
-    shared = spark.sparkContext.broadcast((vocab.counts, vocab.classes, inside, model))
+    own = np.array([vocab.counts.get(word, 0) for word in vocab.classes])
+    shared = spark.sparkContext.broadcast((vocab.counts, vocab.classes, own, inside, model))
 
     @F.arrow_udf("struct<n_tokens bigint, n_known bigint, base double, model double, rare array<binary>>")
     def parts(texts: pa.Array) -> pa.Array:
-        known, classes, inside, trained = shared.value
+        known, classes, own, inside, trained = shared.value
         rows = []
         for i in range(0, len(texts), BATCH):
             split = list(map(spaced_words, utf8(texts[i : i + BATCH])))
             context, target = sequences(split, classes)
             # A word's share of its class: its own mass over that of the class.
             chances = trained.log_chances(context, target) / np.log(10) - inside[target]
-            of_text = np.repeat(np.arange(len(split)), [len(words) + 1 for words in split])
-            for words, model in zip(split, np.bincount(of_text, chances, len(split)).tolist()):
+            ends = np.cumsum([len(words) + 1 for words in split])
+            for words, end in zip(split, ends.tolist()):
                 words.append(END)
-                n = np.fromiter(map(known.get, words, [0] * len(words)), np.float64, len(words))
-                frequent = np.log10(n[n > 0] + PRIOR).sum()
-                rare = [w for w, c in zip(words, n.tolist()) if not c]
+                at = slice(end - len(words), end)
+                # Only words without a class of their own are looked up again.
+                n = own.take(target[at], mode="clip")
+                for place in np.flatnonzero(target[at] >= len(own)).tolist():
+                    n[place] = known.get(words[place], 0)
+                frequent, model = np.log10(n[n > 0] + PRIOR).sum(), chances[at].sum()
+                rare = [words[place] for place in np.flatnonzero(n == 0).tolist()]
                 rows.append({"n_tokens": len(words), "n_known": len(words) - len(rare), "base": frequent, "model": model + frequent, "rare": rare})
         kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("model", pa.float64()), ("rare", pa.list_(pa.binary()))])
         return pa.array(rows, kind)
